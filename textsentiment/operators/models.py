@@ -17,13 +17,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textsentiment.operators.features import (NGRAM_ORDERS, NUM_HASHED_FEATURES,
+from textsentiment.operators.features import (HASHED_MIN_DOC_FREQ, NGRAM_MIN_DOC_FREQ,
+                                              NGRAM_ORDERS, NUM_HASHED_FEATURES,
                                               VOCABULARY_SIZE, count_vectorizer, fit_idf,
                                               gram_rows, gram_totals, hashing_tf, top_grams,
                                               vocabulary_lists)
 
-NGRAM_MIN_DOC_FREQ = 6
-HASHED_MIN_DOC_FREQ = 5
 MAX_ITER = 100
 
 
