@@ -70,8 +70,10 @@ def fit_ngram_model(train: DataFrame, text_col: str = "text", label_col: str = "
         lr = LogisticRegression(labelCol=label_col, featuresCol="features",
                                 maxIter=MAX_ITER, regParam=reg_param)
         classifier = lr.fit(idf.transform(counted))
+        seen = {int(r[0]) for r in prepared.select(label_col).distinct().collect()}
     finally:
         prepared.unpersist()
+    restrict_to_seen_labels(classifier, seen)
     model = PipelineModel(stages=[*front.stages, *vectorizers, assembler, idf, classifier])
     return NgramModelFit(model=model, vocabulary=vocab)
 
@@ -99,6 +101,20 @@ def fit_hashed_model(train: DataFrame, text_col: str = "text", label_col: str =
     return PipelineModel(stages=[tokenizer, hashed, idf, indexer, classifier, to_label])
 
 
+def restrict_to_seen_labels(classifier, seen: set[int]) -> None:
+    """Let the classifier predict only labels present in training.
+
+    Labels 0 and 4 give five classes, three of them never seen; an unregularised fit
+    can still leave one of those on top for an unusual text. A class threshold scales
+    each class's probability before the arg-max, so a huge threshold on unseen classes
+    keeps them out of the prediction while their probabilities are reported as fitted.
+    The thresholds are part of the saved model.
+    """
+    k = classifier.numClasses
+    if k > 2 and len(seen) < k:
+        classifier.setThresholds([1.0 if c in seen else 1e300 for c in range(k)])
+
+
 def class_probability(probability: Column | str, class_index: int) -> Column:
     """Probability of one class from a probability vector (a handful of classes)."""
     p = F.col(probability) if isinstance(probability, str) else probability

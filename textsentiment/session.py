@@ -6,7 +6,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job of this library runs well with; applied by ``recommended_session``
 # and documented in the README for cluster deployments.
@@ -82,5 +82,16 @@ def input_identity(spark: SparkSession, path: str) -> str:
     return f"{fs.makeQualified(hadoop_path).toString()}:{summary.getLength()}:{status.getModificationTime()}"
 
 
-__all__ = ["RECOMMENDED_CONF", "recommended_session", "shared_dir", "fresh_dir",
-           "stable_dir", "path_exists", "input_identity"]
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer partitions than the cluster has cores over all cores.
+
+    A large table already arrives in many file splits and is returned unchanged; only a
+    small input (for example one small file) pays for the round-robin shuffle, so
+    CPU-heavy work on it (cleaning, model fitting) uses every core.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df

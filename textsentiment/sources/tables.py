@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from textsentiment.session import spread
+
 LABELLED_POSTS = T.StructType([
     T.StructField("post_id", T.LongType(), True),
     T.StructField("polarity", T.StringType(), True),
@@ -67,6 +69,9 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str,
                columns: Sequence[str] | None = None) -> DataFrame:
-    """Read one table with its declared schema, keeping only ``columns`` if given."""
+    """Read one table with its declared schema, keeping only ``columns`` if given.
+
+    The column selection reaches the Parquet scan, so other columns are never read.
+    """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
-    return df.select(*columns) if columns else df
+    return spread(df.select(*columns) if columns else df)
