@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textsentiment.functions.json import json_path_or_empty
+from textsentiment.operators.merge import merge_into, read_merged
 from textsentiment.operators.ranking import positional_index
 from textsentiment.plans.sqltext import CLEAN_SOCIAL, sql
 from textsentiment.session import fresh_dir
@@ -267,3 +268,27 @@ RESPONSE_NEXT_TOKENS_SQL = (
 EXPORT_COMMENTS_CSV_SQL = ("SELECT response_id, row_index, text, target FROM ("
                            + INGEST_THREAD_COMMENTS_SQL + ")")
 
+
+
+# Keyed merge of newly landed responses -------------------------------------------------
+
+COMMENT_KEY = ("source", "response_id", "row_index")
+
+
+def merge_response_batch(spark: SparkSession, table_dir: str, search_batch: DataFrame,
+                         thread_batch: DataFrame, buckets: int = 16) -> None:
+    """Merge the comments of newly landed responses into the persistent comments table
+    keyed by (source, response_id, row_index). A response landed again, or a batch run
+    again, replaces its rows with equal ones instead of adding copies."""
+    parts = []
+    for shape, batch in ((SEARCH, search_batch), (THREADS, thread_batch)):
+        comments = comment_rows_from_responses(distinct_responses(batch), shape)
+        parts.append(comments.select(F.lit(shape.platform).alias("source"), "response_id",
+                                     "row_index", "text", "target"))
+    merge_into(spark, table_dir, parts[0].unionByName(parts[1]), COMMENT_KEY, "source",
+               buckets)
+
+
+def read_comments_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The persistent comments table: source, response_id, row_index, text, target."""
+    return read_merged(spark, table_dir).select(*COMMENT_KEY, "text", "target")

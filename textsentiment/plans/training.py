@@ -8,17 +8,18 @@ saved instead of fitting again.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from textsentiment.functions.text import clean_light
+from textsentiment.functions.text import clean_full, clean_light
 from textsentiment.operators.metrics import accuracy_expr, roc_auc
 from textsentiment.operators.models import (baseline_labels, class_probability,
                                             fit_hashed_model, fit_ngram_model)
 from textsentiment.operators.split import keyed_split
 from textsentiment.plans.corpus import SPLIT_SEED, TRAIN_TEST_WEIGHTS, split_keys
-from textsentiment.session import input_identity, stable_dir
+from textsentiment.session import fresh_dir, input_identity, stable_dir
 from textsentiment.sources.corpus import labelled_rows
 from textsentiment.sources.models import load_model, model_exists, save_model
 from textsentiment.sources.tables import read_table, table_path
@@ -255,3 +256,25 @@ def compare_baseline_and_ngram(spark: SparkSession, tables_dir: str) -> DataFram
     return spark.createDataFrame([
         ("hashed", counts["n_train"], counts["n_test"], hashed_acc),
         ("ngram", counts["n_train"], counts["n_test"], ngram_acc)], schema)
+
+
+def model_save_load_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the all-rows model, save it, reload it from storage and score every comment
+    with both: n_scored, n_equal, max_probability_diff."""
+    fitted = fit_ngram_model(_cleaned(labelled_rows(spark, tables_dir))).model
+    path = fresh_dir(spark, "roundtrip-model")
+    save_model(fitted, path)
+    reloaded = load_model(path)
+    rows = read_table(spark, tables_dir, "comment_rows", ["text"]).select(
+        clean_full("text").alias("text"))
+    first = fitted.transform(rows).select(
+        "text", F.col("prediction").alias("p1"),
+        F.col("probability").alias("prob1"))
+    both = reloaded.transform(first).select(
+        "p1", "prediction", vector_to_array("prob1").alias("a"),
+        vector_to_array("probability").alias("b"))
+    diff = F.array_max(F.transform(F.arrays_zip("a", "b"),
+                                   lambda e: F.abs(e["a"] - e["b"])))
+    return both.agg(F.count(F.lit(1)).alias("n_scored"),
+                    F.count_if(F.col("p1") == F.col("prediction")).alias("n_equal"),
+                    F.coalesce(F.max(diff), F.lit(0.0)).alias("max_probability_diff"))
