@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from textsentiment.operators.features import (HASHED_MIN_DOC_FREQ, NGRAM_MIN_DOC_FREQ,
                                               NGRAM_ORDERS, NUM_HASHED_FEATURES,
                                               VOCABULARY_SIZE, count_vectorizer, fit_idf,
-                                              gram_rows, gram_totals, hashing_tf, top_grams,
+                                              gram_totals, hashing_tf, top_grams,
                                               vocabulary_lists)
 
 MAX_ITER = 100
@@ -56,8 +56,13 @@ def fit_ngram_model(train: DataFrame, text_col: str = "text", label_col: str = "
     front = PipelineModel(stages=ngram_stages(text_col, orders))
     prepared = front.transform(train.select(text_col, label_col)).persist(
         StorageLevel.MEMORY_AND_DISK)
+    features = None
     try:
-        grams = gram_rows(prepared, "words", orders)
+        # The NGram stages' arrays are cached with the rows, so the vocabulary counts
+        # read them instead of forming the grams again.
+        per_order = F.array(*[F.struct(F.lit(n).alias("n"), F.col(f"grams_{n}").alias("grams"))
+                              for n in orders])
+        grams = prepared.select(F.inline(per_order)).select("n", F.explode("grams").alias("gram"))
         vocab = vocabulary_lists(top_grams(gram_totals(grams), vocab_size, orders), orders)
         vectorizers = [count_vectorizer(vocab[n], f"grams_{n}", f"tf_{n}")
                        for n in orders if vocab[n]]
@@ -67,12 +72,17 @@ def fit_ngram_model(train: DataFrame, text_col: str = "text", label_col: str = "
                                     outputCol="tf")
         counted = assembler.transform(PipelineModel(stages=vectorizers).transform(prepared))
         idf = fit_idf(counted, "tf", "features", min_doc_freq)
+        # Only the two columns the classifier reads are kept for its iterations.
+        features = idf.transform(counted).select("features", label_col).persist(
+            StorageLevel.MEMORY_AND_DISK)
         lr = LogisticRegression(labelCol=label_col, featuresCol="features",
                                 maxIter=MAX_ITER, regParam=reg_param)
-        classifier = lr.fit(idf.transform(counted))
-        seen = {int(r[0]) for r in prepared.select(label_col).distinct().collect()}
+        classifier = lr.fit(features)
+        seen = {int(r[0]) for r in features.select(label_col).distinct().collect()}
     finally:
         prepared.unpersist()
+        if features is not None:
+            features.unpersist()
     restrict_to_seen_labels(classifier, seen)
     model = PipelineModel(stages=[*front.stages, *vectorizers, assembler, idf, classifier])
     return NgramModelFit(model=model, vocabulary=vocab)
@@ -87,15 +97,21 @@ def fit_hashed_model(train: DataFrame, text_col: str = "text", label_col: str =
     tokenizer = Tokenizer(inputCol=text_col, outputCol="words")
     hashed = hashing_tf("words", "tf", num_features)
     base = train.select(text_col, label_col)
-    counted = hashed.transform(tokenizer.transform(base)).persist(StorageLevel.MEMORY_AND_DISK)
+    counted = hashed.transform(tokenizer.transform(base)).select("tf", label_col).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    features = None
     try:
         idf = fit_idf(counted, "tf", "features", min_doc_freq)
         indexer = StringIndexer(inputCol=label_col, outputCol="label").fit(counted)
+        features = indexer.transform(idf.transform(counted)).select("features", "label").persist(
+            StorageLevel.MEMORY_AND_DISK)
         lr = LogisticRegression(maxIter=MAX_ITER, regParam=reg_param,
                                 featuresCol="features", labelCol="label")
-        classifier = lr.fit(indexer.transform(idf.transform(counted)))
+        classifier = lr.fit(features)
     finally:
         counted.unpersist()
+        if features is not None:
+            features.unpersist()
     to_label = IndexToString(inputCol="prediction", outputCol="predicted_label",
                              labels=indexer.labels)
     return PipelineModel(stages=[tokenizer, hashed, idf, indexer, classifier, to_label])

@@ -7,6 +7,7 @@ saved instead of fitting again.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -49,19 +50,33 @@ def _cleaned(df: DataFrame) -> DataFrame:
     return df.withColumn("text", clean_light("text"))
 
 
-def fit_ngram_holdout(spark: SparkSession, tables_dir: str):
-    """Fit the n-gram model on the train side and save it; returns (fit, split rows)."""
-    split = training_split(spark, tables_dir)
-    fit = fit_ngram_model(_cleaned(split.where(F.col("split") == "train")))
+def fit_ngram_holdout(spark: SparkSession, tables_dir: str, split: DataFrame | None = None):
+    """Fit the n-gram model on the train side and save it; returns (fit, split rows).
+
+    ``split`` may pass already-cleaned split rows (see ``cleaned_training_split``).
+    """
+    split = split if split is not None else cleaned_training_split(spark, tables_dir)
+    fit = fit_ngram_model(split.where(F.col("split") == "train"))
     save_model(fit.model, ngram_model_path(spark, tables_dir, holdout=True))
     return fit, split
 
 
-def fit_ngram_all_rows(spark: SparkSession, tables_dir: str):
-    """Fit the n-gram model on every labelled row and save it; returns the fit."""
-    fit = fit_ngram_model(_cleaned(labelled_rows(spark, tables_dir)))
+def cleaned_training_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 80/20 split rows with the text cleaned for training."""
+    return _cleaned(training_split(spark, tables_dir))
+
+
+def fit_ngram_all_rows(spark: SparkSession, tables_dir: str, with_count: bool = False):
+    """Fit the n-gram model on every labelled row and save it; returns the fit (and the
+    number of rows used when ``with_count``)."""
+    rows = _cleaned(labelled_rows(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fit = fit_ngram_model(rows)
+        n_rows = rows.count() if with_count else None
+    finally:
+        rows.unpersist()
     save_model(fit.model, ngram_model_path(spark, tables_dir, holdout=False))
-    return fit
+    return (fit, n_rows) if with_count else fit
 
 
 def saved_ngram_model(spark: SparkSession, tables_dir: str, holdout: bool) -> PipelineModel:
@@ -125,13 +140,21 @@ def approx_roc_auc_binned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_ngram_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit on 80% of the labelled rows, save the model, report hold-out accuracy."""
-    fit, split = fit_ngram_holdout(spark, tables_dir)
-    counts = split.agg(F.count(F.lit(1)).alias("n_labelled"),
-                       F.count_if(F.col("split") == "train").alias("n_train"),
-                       F.count_if(F.col("split") == "test").alias("n_test")).first()
-    scored = fit.model.transform(_cleaned(split.where(F.col("split") == "test")))
-    accuracy = scored.agg(accuracy_expr(F.col("target"), F.col("prediction"))).first()[0]
+    """Fit on 80% of the labelled rows, save the model, report hold-out accuracy.
+
+    The cleaned split rows are persisted for the job, so the input is read and cleaned
+    once for counting, fitting and evaluation.
+    """
+    split = cleaned_training_split(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fit, _ = fit_ngram_holdout(spark, tables_dir, split)
+        counts = split.agg(F.count(F.lit(1)).alias("n_labelled"),
+                           F.count_if(F.col("split") == "train").alias("n_train"),
+                           F.count_if(F.col("split") == "test").alias("n_test")).first()
+        scored = fit.model.transform(split.where(F.col("split") == "test"))
+        accuracy = scored.agg(accuracy_expr(F.col("target"), F.col("prediction"))).first()[0]
+    finally:
+        split.unpersist()
     schema = T.StructType([T.StructField("n_labelled", T.LongType()),
                            T.StructField("n_train", T.LongType()),
                            T.StructField("n_test", T.LongType()),
@@ -142,8 +165,7 @@ def train_ngram_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_ngram_all_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on every labelled row, save the model, report the vocabulary sizes."""
-    fit = fit_ngram_all_rows(spark, tables_dir)
-    n_train = labelled_rows(spark, tables_dir).count()
+    fit, n_train = fit_ngram_all_rows(spark, tables_dir, with_count=True)
     sizes = fit.vocabulary_sizes
     schema = T.StructType([T.StructField("n_train", T.LongType()),
                            T.StructField("n_unigrams", T.IntegerType()),
