@@ -14,6 +14,8 @@ CASES = [
     (c.tokenize_posts, c.TOKENIZE_POSTS_SQL),
     (c.post_ngrams, c.POST_NGRAMS_SQL),
     (c.top_terms_by_label, c.TOP_TERMS_BY_LABEL_SQL),
+    (c.conflicting_label_posts, c.CONFLICTING_LABEL_POSTS_SQL),
+    (c.prolific_authors, c.PROLIFIC_AUTHORS_SQL),
 ]
 
 

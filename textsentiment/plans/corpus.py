@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from textsentiment.functions.text import clean_light
 from textsentiment.functions.tokens import tokenize
 from textsentiment.operators.features import gram_rows
-from textsentiment.operators.ranking import group_top_k
+from textsentiment.operators.ranking import group_top_k, top_k
 from textsentiment.operators.split import keyed_split
 from textsentiment.plans.sqltext import CLEAN_LIGHT, LOWER, sql
 from textsentiment.session import fresh_dir
@@ -167,3 +167,48 @@ TOP_TERMS_BY_LABEL_SQL = (
     f"SELECT target, gram AS term, count(*) AS count FROM ({TRAINING_GRAMS_SQL}) "
     "WHERE n = 1 GROUP BY target, gram)) WHERE rank <= 20"
 )
+
+
+# Corpus quality ------------------------------------------------------------------------
+
+def conflicting_label_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts landed more than once with different usable labels, which contradict each
+    other in training: post_id, n_rows, labels (distinct labels, comma-separated)."""
+    rows = labelled_rows(spark, tables_dir)
+    per_post = rows.groupBy("post_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sort_array(F.collect_set("polarity")).alias("labels"))
+    return (per_post.where(F.size("labels") > 1)
+            .select("post_id", "n_rows", F.array_join("labels", ",").alias("labels")))
+
+
+def prolific_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 authors with the most corpus rows, with their positive rows, rows holding
+    links and share of the corpus, to spot accounts that dominate the training data:
+    rank, user_name, n_posts, n_positive, n_with_links, share_of_corpus."""
+    posts = read_table(spark, tables_dir, "labelled_posts", ["user_name", "polarity", "text"])
+    total = posts.count()
+    per_user = posts.groupBy("user_name").agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.count_if(F.col("polarity").rlike(r"^[+-]?[0-9]+\z")
+                   & (F.col("polarity").try_cast("int") == 4)).alias("n_positive"),
+        F.count_if(F.col("text").rlike("https?://")).alias("n_with_links"))
+    top = top_k(per_user, 20, [F.desc("n_posts"), "user_name"])
+    return top.select("rank", "user_name", "n_posts", "n_positive", "n_with_links",
+                      (F.col("n_posts") / F.lit(float(max(total, 1)))).alias("share_of_corpus"))
+
+
+CONFLICTING_LABEL_POSTS_SQL = (
+    "SELECT post_id, count(*) AS n_rows, array_to_string(list_sort(list_distinct(list(polarity))), "
+    f"',') AS labels FROM labelled_posts WHERE ({_INTEGER_LABEL}) IS NOT NULL GROUP BY post_id "
+    "HAVING count(DISTINCT polarity) > 1"
+)
+
+PROLIFIC_AUTHORS_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY n_posts DESC, user_name) AS INTEGER) AS rank, "
+    "user_name, n_posts, n_positive, n_with_links, n_posts / (SELECT count(*) FROM "
+    "labelled_posts) AS share_of_corpus FROM (SELECT user_name, count(*) AS n_posts, "
+    f"count(*) FILTER (WHERE ({_INTEGER_LABEL}) = 4) AS n_positive, count(*) FILTER "
+    "(WHERE regexp_matches(text, 'https?://')) AS n_with_links FROM labelled_posts "
+    "GROUP BY user_name) ORDER BY n_posts DESC, user_name LIMIT 20"
+)

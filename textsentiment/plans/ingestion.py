@@ -186,7 +186,8 @@ def export_comments_by_request(spark: SparkSession, tables_dir: str) -> DataFram
     out_dir = fresh_dir(spark, "export-by-request")
     write_comments_csv(numbered.select("request_id", F.col("index").alias("row_index"),
                                        "text", "target", "response_id"),
-                       out_dir, extra=("response_id",), partition_by=("request_id",))
+                       out_dir, extra=("response_id",), partition_by=("request_id",),
+                       order_by=("request_id", "index"))
     schema = T.StructType([T.StructField("index", T.LongType()),
                            T.StructField("text", T.StringType()),
                            T.StructField("target", T.IntegerType()),

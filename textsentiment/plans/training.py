@@ -28,6 +28,8 @@ from textsentiment.sources.tables import read_table, table_path
 BASELINE_WEIGHTS = (0.98, 0.01, 0.01)
 BASELINE_SIDES = ("train", "validation", "test")
 POSITIVE = 4
+# Part of a saved model's folder name; change it when the fitted stages change.
+MODEL_FORMAT = "ngram-lr-v2"
 
 
 def _corpus_identity(spark: SparkSession, tables_dir: str) -> str:
@@ -37,7 +39,7 @@ def _corpus_identity(spark: SparkSession, tables_dir: str) -> str:
 def ngram_model_path(spark: SparkSession, tables_dir: str, holdout: bool) -> str:
     """Where the n-gram model fitted on this corpus is saved."""
     purpose = "ngram-model-holdout" if holdout else "ngram-model-all-rows"
-    return stable_dir(spark, purpose, _corpus_identity(spark, tables_dir))
+    return stable_dir(spark, purpose, MODEL_FORMAT, _corpus_identity(spark, tables_dir))
 
 
 def training_split(spark: SparkSession, tables_dir: str) -> DataFrame:

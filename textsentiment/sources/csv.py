@@ -61,15 +61,17 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructTy
 
 
 def write_comments_csv(comments: DataFrame, path: str, extra: Sequence[str] = ("response_id",),
-                       partition_by: Sequence[str] = ()) -> None:
+                       partition_by: Sequence[str] = (),
+                       order_by: Sequence[str] | None = None) -> None:
     """Write comments with header index,text,target (then ``extra`` columns).
 
-    ``comments`` has row_index, text, target; rows are written in (partition, index)
-    order so each file reads top to bottom.
+    ``comments`` has row_index, text, target. Each task writes its rows sorted by
+    ``order_by`` (default: partition columns, then extra columns, then index), so a
+    file reads top to bottom in that order.
     """
     cols = [F.col("row_index").alias("index"), "text", "target", *extra, *partition_by]
     out = comments.select(*cols)
-    order = [*partition_by, *[c for c in extra if c != "index"], "index"]
+    order = list(order_by) if order_by is not None else [*partition_by, *extra, "index"]
     write_csv(out.sortWithinPartitions(*order), path, partition_by)
 
 
