@@ -106,10 +106,9 @@ def response_next_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     response_id, next_token."""
     out = None
     for shape in (SEARCH, THREADS):
-        part = read_responses(spark, tables_dir, shape, ["response_id", "payload"])
-        part = part.select(F.lit(shape.platform).alias("platform"), "response_id",
-                           json_path_or_empty("payload", shape.next_token_path)
-                           .alias("next_token")).dropDuplicates(["platform", "response_id"])
+        part = responses(spark, tables_dir, shape).select(
+            F.lit(shape.platform).alias("platform"), "response_id",
+            json_path_or_empty("payload", shape.next_token_path).alias("next_token"))
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -258,13 +257,18 @@ def _failures_sql(platform: str, table: str, array_key: str) -> str:
 VALIDATE_PAYLOADS_SQL = (_failures_sql("search", "search_responses", "data") + " UNION ALL "
                          + _failures_sql("threads", "thread_responses", "items"))
 
-RESPONSE_NEXT_TOKENS_SQL = (
-    "SELECT DISTINCT 'search' AS platform, response_id, coalesce(CASE WHEN json_valid(payload) "
-    "THEN json_extract_string(payload, '$.meta.next_token') END, '') AS next_token "
-    "FROM search_responses UNION ALL SELECT DISTINCT 'threads', response_id, "
-    "coalesce(CASE WHEN json_valid(payload) THEN json_extract_string(payload, "
-    "'$.nextPageToken') END, '') FROM thread_responses"
-)
+def _next_token_sql(platform: str, table: str, path: str) -> str:
+    return (
+        f"SELECT '{platform}' AS platform, response_id, coalesce(CASE WHEN json_valid(payload) "
+        f"THEN json_extract_string(payload, '{path}') END, '') AS next_token FROM ("
+        "SELECT response_id, first(payload ORDER BY landed_at, payload) AS payload "
+        f"FROM {table} GROUP BY response_id)"
+    )
+
+
+RESPONSE_NEXT_TOKENS_SQL = (_next_token_sql("search", "search_responses", "$.meta.next_token")
+                            + " UNION ALL "
+                            + _next_token_sql("threads", "thread_responses", "$.nextPageToken"))
 
 EXPORT_COMMENTS_CSV_SQL = ("SELECT response_id, row_index, text, target FROM ("
                            + INGEST_THREAD_COMMENTS_SQL + ")")

@@ -251,7 +251,9 @@ def baseline_lr_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     null): slot, coefficient."""
     model, _ = fit_baseline(spark, tables_dir)
     lr = model.stages[4]
-    coefficients = lr.coefficients.toSparse()
+    coefficients = lr.coefficients
+    if hasattr(coefficients, "toSparse"):
+        coefficients = coefficients.toSparse()
     rows = [(None, float(lr.intercept))]
     rows += [(int(i), float(v)) for i, v in zip(coefficients.indices, coefficients.values)
              if v != 0.0]
