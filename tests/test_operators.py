@@ -26,7 +26,8 @@ def test_split_is_disjoint_complete_and_layout_independent(spark):
 def test_positional_index_matches_brute_force_with_a_hot_group(spark):
     rng = random.Random(7)
     # One group holds a third of the rows; ties on the order column are frequent.
-    rows = [("hot" if i % 3 == 0 else f"g{i % 17}", rng.randint(0, 5), i) for i in range(3000)]
+    rows = [("hot" if i % 3 == 0 else (None if i % 29 == 0 else f"g{i % 17}"),
+             rng.randint(0, 5), i) for i in range(3000)]
     df = spark.createDataFrame(rows, "g string, score int, i long")
     out = positional_index(df, ["g"], [F.desc("score"), "i"], "pos", num_partitions=7)
     got = {(r["g"], r["i"]): r["pos"] for r in out.collect()}

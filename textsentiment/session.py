@@ -42,10 +42,12 @@ def shared_dir(spark: SparkSession) -> str:
     fresh local folder created and registered as the checkpoint folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
+    context_dir = spark.sparkContext.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
+        base = context_dir
     if not base:
         base = tempfile.mkdtemp(prefix="textsentiment-")
+    if not context_dir:
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 

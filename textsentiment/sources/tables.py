@@ -63,6 +63,12 @@ SCHEMAS = {
 }
 
 
+# Tables read by long narrow pipelines (cleaning, tokenising, fitting) with no early
+# shuffle; a small copy of them is spread over all cores. The response tables are
+# shuffled by response id straight away and fetch_requests is a small lookup table.
+SPREAD_TABLES = {"labelled_posts", "comment_rows"}
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -74,4 +80,5 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     The column selection reaches the Parquet scan, so other columns are never read.
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
-    return spread(df.select(*columns) if columns else df)
+    df = df.select(*columns) if columns else df
+    return spread(df) if name in SPREAD_TABLES else df
