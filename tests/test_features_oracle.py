@@ -27,7 +27,10 @@ def test_matches_reference_sql(spark, tables_dir, query, reference):
 def murmur3_x86_32(data: bytes, seed: int = 42) -> int:
     """Plain MurmurHash3 x86_32, signed, as a test-side statement of the slot rule."""
     c1, c2, h = 0xCC9E2D51, 0x1B873593, seed & 0xFFFFFFFF
-    rotl = lambda x, r: ((x << r) | (x >> (32 - r))) & 0xFFFFFFFF
+
+    def rotl(x, r):
+        return ((x << r) | (x >> (32 - r))) & 0xFFFFFFFF
+
     n = len(data) - len(data) % 4
     for i in range(0, n, 4):
         k = int.from_bytes(data[i:i + 4], "little")

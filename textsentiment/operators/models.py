@@ -43,6 +43,58 @@ def ngram_stages(text_col: str = "text", orders=NGRAM_ORDERS):
     return stages
 
 
+@dataclass
+class NgramFeatures:
+    """The fitted feature stages of the n-gram model and the vocabulary they use."""
+    front: PipelineModel
+    vectorizers: list
+    assembler: VectorAssembler
+    idf: object
+    vocabulary: dict[int, list[str]]
+
+    @property
+    def stages(self) -> list:
+        return [*self.front.stages, *self.vectorizers, self.assembler, self.idf]
+
+    def offsets(self) -> dict[int, int]:
+        """Where each order's slots start in the assembled vector."""
+        out, at = {}, 0
+        for n, terms in self.vocabulary.items():
+            if terms:
+                out[n] = at
+                at += len(terms)
+        return out
+
+
+def fit_ngram_features(prepared: DataFrame, vocab_size: int = VOCABULARY_SIZE,
+                       min_doc_freq: int = NGRAM_MIN_DOC_FREQ, orders=NGRAM_ORDERS,
+                       text_col: str = "text", with_idf: bool = True
+                       ) -> tuple[NgramFeatures, DataFrame]:
+    """Fit vocabularies and IDF on rows that already carry the NGram stages' arrays
+    (``prepared``, best persisted). Returns the fitted stages and the rows with their
+    count vectors in ``tf``; ``with_idf=False`` skips the IDF pass (``idf`` is None)."""
+    # The grams come from the cached NGram arrays, not formed again.
+    per_order = F.array(*[F.struct(F.lit(n).alias("n"), F.col(f"grams_{n}").alias("grams"))
+                          for n in orders])
+    grams = prepared.select(F.inline(per_order)).select("n", F.explode("grams").alias("gram"))
+    vocab = vocabulary_lists(top_grams(gram_totals(grams), vocab_size, orders), orders)
+    vectorizers = [count_vectorizer(vocab[n], f"grams_{n}", f"tf_{n}")
+                   for n in orders if vocab[n]]
+    if not vectorizers:
+        raise ValueError("the training texts hold no grams")
+    assembler = VectorAssembler(inputCols=[v.getOutputCol() for v in vectorizers],
+                                outputCol="tf")
+    counted = assembler.transform(PipelineModel(stages=vectorizers).transform(prepared))
+    idf = fit_idf(counted, "tf", "features", min_doc_freq) if with_idf else None
+    front = PipelineModel(stages=ngram_stages(text_col, orders))
+    return NgramFeatures(front, vectorizers, assembler, idf, vocab), counted
+
+
+def prepare_ngrams(rows: DataFrame, text_col: str = "text", orders=NGRAM_ORDERS) -> DataFrame:
+    """Rows with the tokenizer's words and the NGram stages' arrays added."""
+    return PipelineModel(stages=ngram_stages(text_col, orders)).transform(rows)
+
+
 def fit_ngram_model(train: DataFrame, text_col: str = "text", label_col: str = "target",
                     vocab_size: int = VOCABULARY_SIZE, min_doc_freq: int = NGRAM_MIN_DOC_FREQ,
                     orders=NGRAM_ORDERS, reg_param: float = 0.0) -> NgramModelFit:
@@ -53,27 +105,14 @@ def fit_ngram_model(train: DataFrame, text_col: str = "text", label_col: str = "
     is 0.0 or 4.0. IDF is fitted once over the concatenated count vectors, which gives
     the same weights as one IDF per order in a single pass.
     """
-    front = PipelineModel(stages=ngram_stages(text_col, orders))
-    prepared = front.transform(train.select(text_col, label_col)).persist(
+    prepared = prepare_ngrams(train.select(text_col, label_col), text_col, orders).persist(
         StorageLevel.MEMORY_AND_DISK)
     features = None
     try:
-        # The NGram stages' arrays are cached with the rows, so the vocabulary counts
-        # read them instead of forming the grams again.
-        per_order = F.array(*[F.struct(F.lit(n).alias("n"), F.col(f"grams_{n}").alias("grams"))
-                              for n in orders])
-        grams = prepared.select(F.inline(per_order)).select("n", F.explode("grams").alias("gram"))
-        vocab = vocabulary_lists(top_grams(gram_totals(grams), vocab_size, orders), orders)
-        vectorizers = [count_vectorizer(vocab[n], f"grams_{n}", f"tf_{n}")
-                       for n in orders if vocab[n]]
-        if not vectorizers:
-            raise ValueError("the training texts hold no grams")
-        assembler = VectorAssembler(inputCols=[v.getOutputCol() for v in vectorizers],
-                                    outputCol="tf")
-        counted = assembler.transform(PipelineModel(stages=vectorizers).transform(prepared))
-        idf = fit_idf(counted, "tf", "features", min_doc_freq)
+        fitted, counted = fit_ngram_features(prepared, vocab_size, min_doc_freq, orders,
+                                             text_col)
         # Only the two columns the classifier reads are kept for its iterations.
-        features = idf.transform(counted).select("features", label_col).persist(
+        features = fitted.idf.transform(counted).select("features", label_col).persist(
             StorageLevel.MEMORY_AND_DISK)
         lr = LogisticRegression(labelCol=label_col, featuresCol="features",
                                 maxIter=MAX_ITER, regParam=reg_param)
@@ -84,8 +123,8 @@ def fit_ngram_model(train: DataFrame, text_col: str = "text", label_col: str = "
         if features is not None:
             features.unpersist()
     restrict_to_seen_labels(classifier, seen)
-    model = PipelineModel(stages=[*front.stages, *vectorizers, assembler, idf, classifier])
-    return NgramModelFit(model=model, vocabulary=vocab)
+    model = PipelineModel(stages=[*fitted.stages, classifier])
+    return NgramModelFit(model=model, vocabulary=fitted.vocabulary)
 
 
 def fit_hashed_model(train: DataFrame, text_col: str = "text", label_col: str = "polarity",

@@ -4,19 +4,16 @@ and approximate gram statistics used to size the vocabulary."""
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textsentiment.functions.text import clean_light
 from textsentiment.functions.tokens import tokenize
-from textsentiment.functions.tokens import ngrams
-from textsentiment.operators.features import (HASHED_MIN_DOC_FREQ, NGRAM_MIN_DOC_FREQ,
-                                              NGRAM_ORDERS, VOCABULARY_SIZE, count_vectorizer,
-                                              fit_idf, gram_rows, gram_totals, hashing_tf,
-                                              top_grams, vector_long_form, vocabulary_lists)
+from textsentiment.operators.features import (HASHED_MIN_DOC_FREQ, VOCABULARY_SIZE, fit_idf,
+                                              gram_rows, gram_totals, hashing_tf, top_grams,
+                                              vector_long_form)
+from textsentiment.operators.models import fit_ngram_features, prepare_ngrams
 from textsentiment.plans.corpus import TRAINING_GRAMS_SQL, _INTEGER_LABEL
 from textsentiment.sources.corpus import labelled_rows
 from textsentiment.sources.tables import read_table
@@ -34,10 +31,10 @@ def ngram_vocabulary_table(tokens: DataFrame, size: int = VOCABULARY_SIZE) -> Da
     return top_grams(gram_totals(gram_rows(tokens, "tokens")), size)
 
 
-def _with_grams(tokens: DataFrame) -> DataFrame:
-    for n in NGRAM_ORDERS:
-        tokens = tokens.withColumn(f"grams_{n}", ngrams("tokens", n))
-    return tokens
+def _prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training rows (post_id, cleaned text) with the model's tokens and n-gram arrays."""
+    rows = labelled_rows(spark, tables_dir).select("post_id", clean_light("text").alias("text"))
+    return prepare_ngrams(rows)
 
 
 def ngram_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,40 +42,32 @@ def ngram_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ngram_vocabulary_table(training_tokens(spark, tables_dir))
 
 
+def _fit(spark: SparkSession, tables_dir: str, with_idf: bool = True):
+    """Fit the n-gram feature stages on the training rows. The prepared rows are cached
+    for the fitting passes only; the returned count rows are recomputed when used."""
+    prepared = _prepared(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted, counted = fit_ngram_features(prepared, with_idf=with_idf)
+    finally:
+        prepared.unpersist()
+    return fitted, counted
+
+
 def count_vectorize_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each vocabulary gram occurs in each labelled row: post_id, n, slot, count."""
-    tokens = training_tokens(spark, tables_dir)
-    vocab = vocabulary_lists(ngram_vocabulary_table(tokens))
-    rows = _with_grams(tokens)
-    parts = []
-    for n in NGRAM_ORDERS:
-        if not vocab[n]:
-            continue
-        counted = count_vectorizer(vocab[n], f"grams_{n}", f"tf_{n}").transform(rows)
-        parts.append(vector_long_form(counted, f"tf_{n}", ["post_id"], "slot", "count")
-                     .select("post_id", F.lit(n).alias("n"), "slot",
-                             F.col("count").cast("bigint").alias("count")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _fit(spark: SparkSession, tables_dir: str):
-    tokens = training_tokens(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = _with_grams(tokens)
-    vocab = vocabulary_lists(ngram_vocabulary_table(tokens))
-    stages, offsets, offset = [], {}, 0
-    for n in NGRAM_ORDERS:
-        if vocab[n]:
-            stages.append(count_vectorizer(vocab[n], f"grams_{n}", f"tf_{n}"))
-            offsets[n] = offset
-            offset += len(vocab[n])
-    stages.append(VectorAssembler(inputCols=[s.getOutputCol() for s in stages], outputCol="tf"))
-    counted = PipelineModel(stages=stages).transform(rows)
-    idf = fit_idf(counted, "tf", "features", NGRAM_MIN_DOC_FREQ)
-    tokens.unpersist()
-    return counted, vocab, offsets, idf
+    fitted, counted = _fit(spark, tables_dir, with_idf=False)
+    offsets = fitted.offsets()
+    entries = vector_long_form(counted, "tf", ["post_id"], "feature", "count")
+    # The feature index of the assembled vector maps back to (order, slot).
+    n_col = F.lit(None).cast("int")
+    for n in sorted(offsets):
+        n_col = F.when(F.col("feature") >= offsets[n], F.lit(n)).otherwise(n_col)
+    start = F.lit(0)
+    for n in sorted(offsets):
+        start = F.when(F.col("feature") >= offsets[n], F.lit(offsets[n])).otherwise(start)
+    return entries.select("post_id", n_col.alias("n"),
+                          (F.col("feature") - start).cast("int").alias("slot"),
+                          F.col("count").cast("bigint").alias("count"))
 
 
 def ngram_idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,11 +77,11 @@ def ngram_idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     Weights come from the fitted IDF stage. Document frequencies are counted from the
     count vectors, since the fitted stage reports 0 for grams under the threshold.
     """
-    counted, vocab, offsets, idf = _fit(spark, tables_dir)
-    weights = idf.idf.toArray().tolist()
+    fitted, counted = _fit(spark, tables_dir)
+    weights = fitted.idf.idf.toArray().tolist()
     rows = []
-    for n, offset in offsets.items():
-        for slot, gram in enumerate(vocab[n]):
+    for n, offset in fitted.offsets().items():
+        for slot, gram in enumerate(fitted.vocabulary[n]):
             rows.append((n, slot, gram, offset + slot, float(weights[offset + slot])))
     schema = T.StructType([
         T.StructField("n", T.IntegerType(), False),
@@ -111,8 +100,9 @@ def ngram_idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ngram_tfidf_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each labelled row's assembled TF-IDF vector in long form: post_id, feature, value."""
-    counted, _, _, idf = _fit(spark, tables_dir)
-    return vector_long_form(idf.transform(counted), "features", ["post_id"], "feature", "value")
+    fitted, counted = _fit(spark, tables_dir)
+    return vector_long_form(fitted.idf.transform(counted), "features", ["post_id"],
+                            "feature", "value")
 
 
 def _hashed_counts(rows: DataFrame) -> DataFrame:
