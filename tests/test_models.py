@@ -137,3 +137,29 @@ def test_hashed_model_learns_plain_phrases(spark, with_not):
 def test_saved_model_reloads_and_scores_equally(spark, tables_dir):
     row = training.model_save_load_roundtrip(spark, tables_dir).first()
     assert row["n_equal"] == row["n_scored"] and row["max_probability_diff"] == 0.0
+
+
+def test_score_comment_csv_files(spark, tables_dir, scratch_dir):
+    import os
+
+    from textsentiment.plans.scoring import score_comment_csv_files
+
+    training.saved_ngram_model(spark, tables_dir, holdout=False)
+    model_path = training.ngram_model_path(spark, tables_dir, holdout=False)
+    os.makedirs(f"{scratch_dir}/in")
+    # Invented comment files, made up for the test: quoted commas, doubled quotes, a line
+    # break inside a field and an empty field.
+    with open(f"{scratch_dir}/in/a.csv", "w", encoding="utf-8") as fh:
+        fh.write('index,text,target\n0,"say ""hi"" now",0\n1,"a ""b, c"" d",0\n2,,0\n'
+                 '3,"x\ny",0\n')
+    with open(f"{scratch_dir}/in/b.csv", "w", encoding="utf-8") as fh:
+        fh.write("index,text,target\n0,great day,0\n1,awful rain,0\n")
+    table = score_comment_csv_files(spark, f"{scratch_dir}/in/*.csv", model_path,
+                                    f"{scratch_dir}/out").collect()
+    by_file = defaultdict(list)
+    for r in table:
+        by_file[r["file_name"]].append(r)
+    assert sorted(by_file) == ["a.csv", "b.csv"]
+    assert sorted(r["ordinal"] for r in by_file["a.csv"]) == [0, 1, 2, 3]
+    texts = {r["row_index"]: r["text"] for r in by_file["a.csv"]}
+    assert texts == {0: "say hi now", 1: "a b c d", 2: "", 3: "x y"}

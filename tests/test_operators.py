@@ -56,6 +56,7 @@ def test_top_k_and_group_top_k(spark):
 
 
 def test_payload_shapes(spark):
+    # Invented API pages, made up for the test, including a truncated one.
     search = spark.createDataFrame([
         (1, '{"data":[{"text":"a"},{"id":1}]}'), (2, '{"meta":{}}'),
         (3, '{"data":[{"text":null}]}'), (4, "{bad"), (5, '{"data":[]}')],
@@ -77,3 +78,19 @@ def test_exact_auc_is_the_rank_sum(spark):
     n_pos, n_neg, auc = roc_auc(df, "score", F.col("label") == 1, 0)
     assert (n_pos, n_neg) == (4, 4) and abs(auc - 0.9375) < 1e-12
     assert roc_auc(df.where("label = 1"), "score", F.col("label") == 1)[2] is None
+
+
+def test_raw_corpus_csv(spark, scratch_dir):
+    from textsentiment.sources.corpus import read_labelled_csv
+
+    # Invented corpus lines, made up for the test.
+    lines = ['"4","1","d","q","amy","@bo lovely day, really http://example.com/a"',
+             '"0","2","d","q","bo","can\'t stand this rain"',
+             '"x","3","d","q","cy","a bad label becomes null"']
+    path = f"{scratch_dir}/corpus.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    rows = sorted(tuple(r) for r in read_labelled_csv(spark, path).collect())
+    assert rows == [(1, "@bo lovely day, really http://example.com/a", "4", 4),
+                    (2, "can't stand this rain", "0", 0),
+                    (3, "a bad label becomes null", "x", None)]

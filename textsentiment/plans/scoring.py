@@ -16,8 +16,9 @@ from textsentiment.operators.models import class_probability
 from textsentiment.operators.ranking import positional_index, top_k
 from textsentiment.plans.ingestion import all_platform_comments, platform_comments
 from textsentiment.plans.training import POSITIVE, saved_ngram_model
-from textsentiment.session import fresh_dir
-from textsentiment.sources.csv import read_csv, write_csv
+from textsentiment.session import fresh_dir, spread
+from textsentiment.sources.csv import read_comments_csv, read_csv, write_csv
+from textsentiment.sources.models import load_model
 from textsentiment.sources.responses import THREADS
 from textsentiment.sources.tables import read_table
 
@@ -45,11 +46,13 @@ def sentiment_aggregates(prediction: str = "prediction"):
             F.try_divide(4.0 * pos, n).alias("mean_sentiment")]
 
 
-def _results(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
-    scored = scored_comment_rows(spark, tables_dir)
+def write_scored_files(spark: SparkSession, scored: DataFrame, out_dir: str) -> DataFrame:
+    """Number each file's scored rows by prediction (highest first, then row_index),
+    store them as a table and write one results folder per file (ordinal, text,
+    prediction). Returns the stored table: file_name, ordinal, row_index, text,
+    prediction."""
     ranked = positional_index(scored, ["file_name"], [F.desc("prediction"), "row_index"],
                               "ordinal")
-    out_dir = fresh_dir(spark, "score-comment-files")
     ranked.select("file_name", "ordinal", "row_index", "text", "prediction") \
         .write.mode("overwrite").parquet(f"{out_dir}/table")
     table = spark.read.parquet(f"{out_dir}/table")
@@ -57,6 +60,23 @@ def _results(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
                .repartitionByRange("file_name", "ordinal")
                .sortWithinPartitions("file_name", "ordinal"))
     write_csv(results, f"{out_dir}/results", partition_by=["file_name"])
+    return table
+
+
+def score_comment_csv_files(spark: SparkSession, csv_paths: str, model_path: str,
+                            out_dir: str) -> DataFrame:
+    """Score comment CSV files (header index,text,target) with a saved model and write
+    one results folder per file under ``out_dir``; returns the stored results table."""
+    model = load_model(model_path)
+    rows = read_comments_csv(spark, csv_paths).select("file_name", "row_index", "text")
+    scored = model.transform(spread(rows).withColumn("text", clean_full("text")))
+    return write_scored_files(spark, scored.select("file_name", "row_index", "text",
+                                                   "prediction"), out_dir)
+
+
+def _results(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
+    out_dir = fresh_dir(spark, "score-comment-files")
+    table = write_scored_files(spark, scored_comment_rows(spark, tables_dir), out_dir)
     return table, f"{out_dir}/results"
 
 

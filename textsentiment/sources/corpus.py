@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from textsentiment.sources.tables import read_table
 
@@ -35,3 +36,30 @@ def bad_label_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows whose label cannot be used: post_id, polarity, user_name."""
     posts = read_table(spark, tables_dir, "labelled_posts", ["post_id", "polarity", "user_name"])
     return posts.where(integer_label("polarity").isNull())
+
+
+# The raw corpus as a headerless CSV file: label, id, date, query, user, text.
+RAW_CORPUS_CSV_SCHEMA = T.StructType([
+    T.StructField("polarity", T.StringType(), True),
+    T.StructField("post_id", T.StringType(), True),
+    T.StructField("date", T.StringType(), True),
+    T.StructField("query", T.StringType(), True),
+    T.StructField("user_name", T.StringType(), True),
+    T.StructField("text", T.StringType(), True),
+])
+
+
+def read_labelled_csv(spark: SparkSession, paths: str | list[str],
+                      encoding: str = "UTF-8", multi_line: bool = False) -> DataFrame:
+    """Read a headerless six-field corpus CSV into (post_id, text, polarity, target).
+
+    Every field is read as text with a declared schema; the label is then parsed like the
+    Parquet corpus's. ``multi_line`` allows line breaks inside quoted fields, at the cost
+    of reading each file in one piece.
+    """
+    df = (spark.read.schema(RAW_CORPUS_CSV_SCHEMA)
+          .options(header="false", quote='"', escape='"', encoding=encoding,
+                   multiLine=str(multi_line).lower(), mode="PERMISSIVE")
+          .csv(paths))
+    return df.select(F.col("post_id").try_cast("bigint").alias("post_id"), "text",
+                     "polarity", integer_label("polarity").alias("target"))
