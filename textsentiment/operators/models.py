@@ -112,8 +112,8 @@ def fit_ngram_model(train: DataFrame, text_col: str = "text", label_col: str = "
         fitted, counted = fit_ngram_features(prepared, vocab_size, min_doc_freq, orders,
                                              text_col)
         # Only the two columns the classifier reads are kept for its iterations.
-        features = fitted.idf.transform(counted).select("features", label_col).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        features = sized_for_iterations(
+            fitted.idf.transform(counted).select("features", label_col))
         lr = LogisticRegression(labelCol=label_col, featuresCol="features",
                                 maxIter=MAX_ITER, regParam=reg_param)
         classifier = lr.fit(features)
@@ -142,8 +142,8 @@ def fit_hashed_model(train: DataFrame, text_col: str = "text", label_col: str =
     try:
         idf = fit_idf(counted, "tf", "features", min_doc_freq)
         indexer = StringIndexer(inputCol=label_col, outputCol="label").fit(counted)
-        features = indexer.transform(idf.transform(counted)).select("features", "label").persist(
-            StorageLevel.MEMORY_AND_DISK)
+        features = sized_for_iterations(
+            indexer.transform(idf.transform(counted)).select("features", "label"))
         lr = LogisticRegression(maxIter=MAX_ITER, regParam=reg_param,
                                 featuresCol="features", labelCol="label")
         classifier = lr.fit(features)
@@ -170,6 +170,29 @@ def restrict_to_seen_labels(classifier, seen: set[int]) -> None:
         classifier.setThresholds([1.0 if c in seen else 1e300 for c in range(k)])
 
 
+ROWS_PER_FIT_PARTITION = 20000
+
+
+def sized_for_iterations(features: DataFrame, rows_per_partition: int = ROWS_PER_FIT_PARTITION
+                         ) -> DataFrame:
+    """Cache the classifier's input with enough rows in each partition.
+
+    Every optimiser iteration is one pass with a per-task cost and a tree merge of the
+    per-task gradients; a small input split over many partitions pays those costs for
+    little work. Partitions are merged without a shuffle until each holds about
+    ``rows_per_partition`` rows; a large input keeps its partitioning.
+    """
+    cached = features.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = cached.count()
+    target = max(1, -(-rows // rows_per_partition))
+    if target >= cached.rdd.getNumPartitions():
+        return cached
+    merged = cached.coalesce(target).persist(StorageLevel.MEMORY_AND_DISK)
+    merged.count()
+    cached.unpersist()
+    return merged
+
+
 def class_probability(probability: Column | str, class_index: int) -> Column:
     """Probability of one class from a probability vector (a handful of classes)."""
     p = F.col(probability) if isinstance(probability, str) else probability
