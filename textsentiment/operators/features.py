@@ -12,9 +12,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import CountVectorizerModel, HashingTF, IDF, IDFModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from textsentiment.functions.tokens import ngrams
 from textsentiment.functions.vectors import vector_entries
@@ -92,19 +91,6 @@ def fit_idf(df: DataFrame, input_col: str, output_col: str, min_doc_freq: int) -
     return IDF(minDocFreq=min_doc_freq, inputCol=input_col, outputCol=output_col).fit(df)
 
 
-def idf_table(spark: SparkSession, model: IDFModel) -> DataFrame:
-    """The fitted weights as rows: feature, doc_freq, weight (size of the feature space)."""
-    idf = model.idf.toArray().tolist()
-    doc_freq = list(model.docFreq)
-    rows = [(i, int(doc_freq[i]), float(idf[i])) for i in range(len(idf))]
-    schema = T.StructType([
-        T.StructField("feature", T.IntegerType(), False),
-        T.StructField("doc_freq", T.LongType(), False),
-        T.StructField("weight", T.DoubleType(), False),
-    ])
-    return spark.createDataFrame(rows, schema)
-
-
 def vector_long_form(df: DataFrame, vector_col: str, keep: Sequence[str],
                      index_name: str, value_name: str, drop_zeros: bool = True) -> DataFrame:
     """One row per stored entry of a vector column: ``keep`` columns, index, value."""
