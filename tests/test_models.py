@@ -163,3 +163,11 @@ def test_score_comment_csv_files(spark, tables_dir, scratch_dir):
     assert sorted(r["ordinal"] for r in by_file["a.csv"]) == [0, 1, 2, 3]
     texts = {r["row_index"]: r["text"] for r in by_file["a.csv"]}
     assert texts == {0: "say hi now", 1: "a b c d", 2: "", 3: "x y"}
+
+
+def test_vocabulary_coverage_matches_reference_sql(spark, tables_dir):
+    from textsentiment.plans.features import VOCABULARY_COVERAGE_SQL
+    from tests.oracle import assert_same
+
+    assert_same(scoring.vocabulary_coverage(spark, tables_dir), tables_dir,
+                VOCABULARY_COVERAGE_SQL)

@@ -14,7 +14,8 @@ from textsentiment.operators.features import (HASHED_MIN_DOC_FREQ, VOCABULARY_SI
                                               gram_rows, gram_totals, hashing_tf, top_grams,
                                               vector_long_form)
 from textsentiment.operators.models import fit_ngram_features, prepare_ngrams
-from textsentiment.plans.corpus import TRAINING_GRAMS_SQL, _INTEGER_LABEL
+from textsentiment.plans.corpus import _INTEGER_LABEL, _TOKENS, TRAINING_GRAMS_SQL
+from textsentiment.plans.sqltext import CLEAN_FULL, sql
 from textsentiment.sources.corpus import labelled_rows
 from textsentiment.sources.tables import read_table
 
@@ -207,3 +208,24 @@ NGRAM_TFIDF_FEATURES_SQL = (
     "SELECT c.post_id, CAST(o.offset + c.slot AS INTEGER) AS feature, c.cnt * w.weight AS value "
     "FROM c JOIN w ON c.n = w.n AND c.slot = w.slot JOIN offs o ON c.n = o.n WHERE w.weight <> 0"
 )
+
+
+def _comment_grams_sql() -> str:
+    """(file_name, n, gram) of the scoring-cleaned comment texts, as the model forms them."""
+    return (
+        "SELECT file_name, n, array_to_string(tokens[pos + 1 : pos + n], ' ') AS gram FROM ("
+        "SELECT file_name, tokens, n, unnest(generate_series(0, len(tokens) - n)) AS pos FROM ("
+        f"SELECT file_name, {_TOKENS.replace('{x}', 'ct')} AS tokens FROM ("
+        f"SELECT file_name, {sql(CLEAN_FULL, 'text')} AS ct FROM comment_rows)), "
+        "(VALUES (1), (2), (3)) AS orders(n) WHERE len(tokens) >= n)"
+    )
+
+
+VOCABULARY_COVERAGE_SQL = (
+    "SELECT f.file_name, coalesce(g.n_grams, 0) AS n_grams, coalesce(g.n_known, 0) AS n_known, "
+    "CASE WHEN coalesce(g.n_grams, 0) = 0 THEN NULL ELSE g.n_known / g.n_grams END AS coverage "
+    "FROM (SELECT DISTINCT file_name FROM comment_rows) f LEFT JOIN ("
+    "SELECT c.file_name, count(*) AS n_grams, count(v.gram) AS n_known "
+    "FROM (" + "{grams}" + ") c LEFT JOIN (" + _VOCAB + ") v ON c.n = v.n AND c.gram = v.gram "
+    "GROUP BY c.file_name) g ON f.file_name = g.file_name"
+).replace("{grams}", _comment_grams_sql())

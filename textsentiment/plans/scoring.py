@@ -7,11 +7,14 @@ Texts are cleaned with the scoring cleaner before the model sees them. Predictio
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, NGram, Tokenizer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textsentiment.functions.text import clean_full
+from textsentiment.functions.vectors import vector_entries
 from textsentiment.operators.models import class_probability
 from textsentiment.operators.ranking import positional_index, top_k
 from textsentiment.plans.ingestion import all_platform_comments, platform_comments
@@ -154,3 +157,26 @@ def daily_sentiment_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     day = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int"))
     return scored.groupBy(F.col("source").alias("platform"), day.alias("day")).agg(
         *sentiment_aggregates())
+
+
+def vocabulary_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each comment file the saved n-gram model can see: file_name,
+    n_grams (1-, 2- and 3-grams of the scoring-cleaned texts), n_known (those in the
+    model's vocabulary) and coverage = n_known / n_grams (null without grams). A falling
+    coverage says the model's vocabulary no longer fits the incoming comments."""
+    model = saved_ngram_model(spark, tables_dir, holdout=False)
+    rows = read_table(spark, tables_dir, "comment_rows", ["file_name", "text"])
+    # Apply the model's stages up to the count vectors; IDF and the classifier are not
+    # needed.
+    counting = PipelineModel(stages=[s for s in model.stages if isinstance(
+        s, (Tokenizer, NGram, CountVectorizerModel, VectorAssembler))])
+    counted = counting.transform(rows.withColumn("text", clean_full("text")))
+    grams = [c for c in counted.columns if c.startswith("grams_")]
+    total = sum((F.size(c) for c in grams), F.lit(0))
+    known = F.aggregate(vector_entries("tf").getField("value"), F.lit(0.0),
+                        lambda acc, v: acc + v)
+    per_row = counted.select("file_name", total.alias("_total"), known.alias("_known"))
+    agg = per_row.groupBy("file_name").agg(F.sum("_total").cast("bigint").alias("n_grams"),
+                                           F.sum("_known").cast("bigint").alias("n_known"))
+    return agg.withColumn("coverage", F.try_divide(F.col("n_known").cast("double"),
+                                                   F.col("n_grams")))
