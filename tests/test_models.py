@@ -171,3 +171,22 @@ def test_vocabulary_coverage_matches_reference_sql(spark, tables_dir):
 
     assert_same(scoring.vocabulary_coverage(spark, tables_dir), tables_dir,
                 VOCABULARY_COVERAGE_SQL)
+
+
+def test_sentiment_drift_brute_force(spark, tables_dir):
+    daily = {(r["platform"], r["day"]): (r["n_comments"], r["n_positive"])
+             for r in scoring.daily_sentiment_trend(spark, tables_dir).collect()}
+    import datetime
+
+    for r in scoring.sentiment_drift(spark, tables_dir).collect():
+        n = pos = 0
+        for k in range(1, 8):
+            prev = daily.get((r["platform"], r["day"] - datetime.timedelta(days=k)))
+            if prev:
+                n, pos = n + prev[0], pos + prev[1]
+        assert r["trailing_comments"] == n
+        if n == 0:
+            assert r["trailing_mean"] is None and r["drift"] is None
+        else:
+            assert abs(r["trailing_mean"] - 4 * pos / n) < 1e-12
+            assert abs(r["drift"] - (r["mean_sentiment"] - 4 * pos / n)) < 1e-12

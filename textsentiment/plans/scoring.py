@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, NGram, Tokenizer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -180,3 +180,24 @@ def vocabulary_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
                                            F.sum("_known").cast("bigint").alias("n_known"))
     return agg.withColumn("coverage", F.try_divide(F.col("n_known").cast("double"),
                                                    F.col("n_grams")))
+
+
+TRAILING_DAYS = 7
+
+
+def sentiment_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily mean sentiment of gathered comments per platform against the pooled mean of
+    the previous seven days: platform, day, n_comments, mean_sentiment, trailing_comments,
+    trailing_mean (null without earlier comments) and drift = mean_sentiment -
+    trailing_mean. A large drift flags a shift in what comes in."""
+    daily = daily_sentiment_trend(spark, tables_dir).withColumn(
+        "_day", F.unix_date("day"))
+    # One row per platform and day, so each window partition holds a few hundred rows.
+    before = (Window.partitionBy("platform").orderBy("_day")
+              .rangeBetween(-TRAILING_DAYS, -1))
+    trailing_n = F.sum("n_comments").over(before)
+    trailing_pos = F.sum("n_positive").over(before)
+    out = daily.select("platform", "day", "n_comments", "mean_sentiment",
+                       F.coalesce(trailing_n, F.lit(0)).cast("bigint").alias("trailing_comments"),
+                       F.try_divide(4.0 * trailing_pos, trailing_n).alias("trailing_mean"))
+    return out.withColumn("drift", F.col("mean_sentiment") - F.col("trailing_mean"))
