@@ -14,6 +14,8 @@ CASES = [
     (i.validate_payloads, i.VALIDATE_PAYLOADS_SQL),
     (i.response_next_tokens, i.RESPONSE_NEXT_TOKENS_SQL),
     (i.export_comments_csv, i.EXPORT_COMMENTS_CSV_SQL),
+    (i.request_fetch_summary, i.REQUEST_FETCH_SUMMARY_SQL),
+    (i.export_comments_by_request, i.EXPORT_COMMENTS_BY_REQUEST_SQL),
 ]
 
 

@@ -297,3 +297,45 @@ def merge_response_batch(spark: SparkSession, table_dir: str, search_batch: Data
 def read_comments_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The persistent comments table: source, response_id, row_index, text, target."""
     return read_merged(spark, table_dir).select(*COMMENT_KEY, "text", "target")
+
+
+def _first_copies_sql(platform: str, table: str, array_key: str) -> str:
+    """One row per response id (the earliest-landed copy) with its array key."""
+    return (
+        f"SELECT '{platform}' AS platform, response_id, "
+        "first(request_id ORDER BY landed_at, payload) AS request_id, "
+        "first(fetched_at ORDER BY landed_at, payload) AS fetched_at, "
+        "first(payload ORDER BY landed_at, payload) AS payload, "
+        f"'{array_key}' AS k FROM {table} GROUP BY response_id"
+    )
+
+
+_FIRST_COPIES_SQL = (_first_copies_sql("search", "search_responses", "data") + " UNION ALL "
+                     + _first_copies_sql("threads", "thread_responses", "items"))
+
+REQUEST_FETCH_SUMMARY_SQL = (
+    f"WITH r AS (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS vp FROM ("
+    f"{_FIRST_COPIES_SQL})), f AS (SELECT platform, request_id, count(*) AS n_responses, "
+    "CAST(coalesce(sum(CASE WHEN json_type(vp, '$.' || k) = 'ARRAY' "
+    "THEN json_array_length(vp, '$.' || k) END), 0) AS BIGINT) AS n_comments, "
+    "count(*) FILTER (WHERE coalesce(json_type(vp, '$.' || k), '') <> 'ARRAY') AS n_invalid, "
+    "min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at "
+    "FROM r WHERE request_id IS NOT NULL GROUP BY platform, request_id) "
+    "SELECT q.request_id, q.platform, coalesce(f.n_responses, 0) AS n_responses, "
+    "coalesce(f.n_comments, 0) AS n_comments, coalesce(f.n_invalid, 0) AS n_invalid, "
+    "f.first_fetched_at, f.last_fetched_at FROM fetch_requests q LEFT JOIN f "
+    "ON q.request_id = f.request_id AND q.platform = f.platform"
+)
+
+EXPORT_COMMENTS_BY_REQUEST_SQL = (
+    f"WITH r AS ({_FIRST_COPIES_SQL}), c AS ("
+    "SELECT r.request_id, r.fetched_at, c.response_id, c.row_index, c.text, c.target "
+    f"FROM ({INGEST_SEARCH_COMMENTS_SQL}) c JOIN r ON r.platform = 'search' "
+    "AND r.response_id = c.response_id UNION ALL "
+    "SELECT r.request_id, r.fetched_at, c.response_id, c.row_index, c.text, c.target "
+    f"FROM ({INGEST_THREAD_COMMENTS_SQL}) c JOIN r ON r.platform = 'threads' "
+    "AND r.response_id = c.response_id) "
+    "SELECT request_id, row_number() OVER (PARTITION BY request_id "
+    "ORDER BY fetched_at, response_id, row_index) - 1 AS index, response_id, row_index, "
+    "text, target FROM c WHERE request_id IN (SELECT request_id FROM fetch_requests)"
+)
