@@ -75,15 +75,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def input_identity(spark: SparkSession, path: str) -> str:
-    """A string that changes when the files under ``path`` change (length and time)."""
+    """A string that changes when the files under ``path`` change: total length, file
+    count and modification time, read from the file system's metadata only."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     summary = fs.getContentSummary(hadoop_path)
     status = fs.getFileStatus(hadoop_path)
-    return f"{fs.makeQualified(hadoop_path).toString()}:{summary.getLength()}:{status.getModificationTime()}"
-
-
+    return (f"{fs.makeQualified(hadoop_path).toString()}:{summary.getLength()}:"
+            f"{summary.getFileCount()}:{status.getModificationTime()}")
 
 
 def spread(df: DataFrame) -> DataFrame:
