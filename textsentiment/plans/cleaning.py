@@ -35,28 +35,34 @@ def clean_social_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def strip_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every '@' with the non-whitespace run after it deleted from every corpus text."""
     return _posts(spark, tables_dir).select("post_id", tx.strip_mentions("text").alias("text"))
 
 
 def strip_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every lower-case 'http' run deleted from every corpus text (case-sensitive)."""
     return _posts(spark, tables_dir).select("post_id", tx.strip_urls("text").alias("text"))
 
 
 def lowercase_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every corpus text lower-cased with full Unicode case mapping."""
     return _posts(spark, tables_dir).select("post_id", tx.lowercase("text").alias("text"))
 
 
 def strip_punct_digits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ASCII punctuation marks and digits deleted from every corpus text."""
     return _posts(spark, tables_dir).select("post_id",
                                             tx.strip_punct_digits("text").alias("text"))
 
 
 def squeeze_whitespace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whitespace runs collapsed to one space and trimmed, for every corpus text."""
     return _posts(spark, tables_dir).select("post_id",
                                             tx.squeeze_whitespace("text").alias("text"))
 
 
 def null_to_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing comment texts replaced by the empty string."""
     return _comments(spark, tables_dir).select("file_name", "row_index",
                                                tx.null_to_empty("text").alias("text"))
 
