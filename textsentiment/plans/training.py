@@ -212,9 +212,20 @@ def _baseline_scored(model: PipelineModel, rows: DataFrame) -> DataFrame:
                          probability.alias("probability_positive"))
 
 
-def fit_baseline(spark: SparkSession, tables_dir: str):
+def baseline_model_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where the baseline fitted on this corpus's train side is saved."""
+    return stable_dir(spark, "hashed-model", MODEL_FORMAT, _corpus_identity(spark, tables_dir))
+
+
+def fit_baseline(spark: SparkSession, tables_dir: str, refit: bool = False):
+    """The baseline fitted on the 98% train side and the split rows. A baseline saved for
+    this corpus is loaded unless ``refit``; a fresh fit is saved for later reports."""
     split = _baseline_split(spark, tables_dir)
+    path = baseline_model_path(spark, tables_dir)
+    if not refit and model_exists(spark, path):
+        return load_model(path), split
     model = fit_hashed_model(split.where(F.col("split") == "train"))
+    save_model(model, path)
     return model, split
 
 
@@ -222,7 +233,7 @@ def train_hashed_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the baseline on the 98% train side; report split sizes and validation
     accuracy and ROC-AUC."""
     n_rows = read_table(spark, tables_dir, "labelled_posts", ["post_id"]).count()
-    model, split = fit_baseline(spark, tables_dir)
+    model, split = fit_baseline(spark, tables_dir, refit=True)
     counts = split.agg(F.count(F.lit(1)).alias("n_labelled"),
                        *[F.count_if(F.col("split") == s).alias(f"n_{s}")
                          for s in BASELINE_SIDES]).first()
