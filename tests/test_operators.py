@@ -94,3 +94,17 @@ def test_raw_corpus_csv(spark, scratch_dir):
     assert rows == [(1, "@bo lovely day, really http://example.com/a", "4", 4),
                     (2, "can't stand this rain", "0", 0),
                     (3, "a bad label becomes null", "x", None)]
+
+
+def test_vector_entries_sparse_dense_and_empty(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from textsentiment.functions.vectors import vector_entries
+
+    df = spark.createDataFrame([(1, Vectors.sparse(5, [1, 3], [2.0, 0.0])),
+                                (2, Vectors.dense([0.5, 0.0, 1.5])),
+                                (3, Vectors.sparse(4, [], [])),
+                                (4, Vectors.dense([]))], ["id", "v"])
+    got = {r["id"]: [(e["index"], e["value"]) for e in r["e"]]
+           for r in df.select("id", vector_entries("v").alias("e")).collect()}
+    assert got == {1: [(1, 2.0), (3, 0.0)], 2: [(0, 0.5), (1, 0.0), (2, 1.5)], 3: [], 4: []}
