@@ -108,3 +108,17 @@ def test_vector_entries_sparse_dense_and_empty(spark):
     got = {r["id"]: [(e["index"], e["value"]) for e in r["e"]]
            for r in df.select("id", vector_entries("v").alias("e")).collect()}
     assert got == {1: [(1, 2.0), (3, 0.0)], 2: [(0, 0.5), (1, 0.0), (2, 1.5)], 3: [], 4: []}
+
+
+def test_comment_csv_reader_fails_on_missing_column_or_path(spark, scratch_dir):
+    import pytest
+
+    from textsentiment.sources.csv import read_comments_csv
+
+    # An invented comment file, made up for the test, without its target column.
+    with open(f"{scratch_dir}/broken.csv", "w", encoding="utf-8") as fh:
+        fh.write("index,text\n0,hello\n")
+    with pytest.raises(Exception):
+        read_comments_csv(spark, f"{scratch_dir}/broken.csv").collect()
+    with pytest.raises(Exception):
+        read_comments_csv(spark, f"{scratch_dir}/missing/*.csv").collect()
