@@ -34,3 +34,14 @@ def test_quarantine_filter_reaches_the_scan(spark, tables_dir):
 
     plan = _plan(labelled_rows(spark, tables_dir))
     assert "PushedFilters" in plan
+
+
+def test_command_line_finds_reports():
+    import pytest
+
+    from textsentiment.__main__ import find_report
+
+    assert find_report("label_index") is corpus.label_index
+    assert find_report("score_comment_files") is scoring.score_comment_files
+    with pytest.raises(SystemExit):
+        find_report("no_such_report")
