@@ -40,6 +40,7 @@ SHAPES = {SEARCH.platform: SEARCH, THREADS.platform: THREADS}
 
 def read_responses(spark: SparkSession, tables_dir: str, shape: PayloadShape,
                    columns: Sequence[str]) -> DataFrame:
+    """The given columns of one platform's stored responses."""
     return read_table(spark, tables_dir, shape.table, columns)
 
 
@@ -52,7 +53,8 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     cols = [c for c in responses.columns if c != "response_id"]
     if "landed_at" not in cols:
         return responses.dropDuplicates(["response_id"])
-    first = F.min_by(F.struct(*cols), F.struct("landed_at", "payload")).alias("_first")
+    order = [c for c in ("landed_at", "payload") if c in cols]
+    first = F.min_by(F.struct(*cols), F.struct(*order)).alias("_first")
     return responses.groupBy("response_id").agg(first).select("response_id", "_first.*")
 
 
