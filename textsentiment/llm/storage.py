@@ -46,3 +46,16 @@ def stored(df: DataFrame, purpose: str, codec: str = "zstd") -> DataFrame:
 def read_corpus(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
     """One corpus table, reading only the named columns."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").select(*columns)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """`name`, with underscores added until the table has no such column."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def same_columns(df: DataFrame, like: DataFrame) -> DataFrame:
+    """The columns of `like`, in its order."""
+    return df.select(*[f"`{column}`" for column in like.columns])
