@@ -131,9 +131,10 @@ def encoder(vocabulary: str) -> TextEncoder:
     return TextEncoder(vocabulary)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, list[str]]]:
+def text_slices(batches: Iterable[pa.RecordBatch], most_chars: int = SLICE_CHARS
+                ) -> Iterator[tuple[list, list[str]]]:
     """(doc ids, texts) of the batches' doc_id and text columns in runs of about
-    SLICE_CHARS characters; a null text is empty."""
+    `most_chars` characters; a null text is empty."""
     for batch in batches:
         keys = batch.column("doc_id").to_pylist()
         column = batch.column("text")
@@ -142,7 +143,7 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, list[
             text = column[i].as_py() or ""
             texts.append(text)
             held += len(text)
-            if held >= SLICE_CHARS:
+            if held >= most_chars:
                 yield keys[first:i + 1], texts
                 first, held, texts = i + 1, 0, []
         if texts:
