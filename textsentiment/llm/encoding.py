@@ -61,6 +61,22 @@ def gather(pool: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
     return pool[np.arange(total) + np.repeat(starts - (ends - lengths), lengths)]
 
 
+class Pool:
+    """An array that grows at its end; `held` may have unused room behind `size` values."""
+
+    def __init__(self, kind: type):
+        self.held, self.size = np.zeros(1024, kind), 0
+
+    def extend(self, values) -> None:
+        end = self.size + len(values)
+        if end > len(self.held):
+            grown = np.zeros(2 * end, self.held.dtype)
+            grown[:self.size] = self.held[:self.size]
+            self.held = grown
+        self.held[self.size:end] = values
+        self.size = end
+
+
 class TextEncoder(dict):
     """Maps a cut to its number; `encode` turns texts into ids.
 
@@ -78,8 +94,10 @@ class TextEncoder(dict):
     def forget(self) -> None:
         self.clear()
         self[None] = 0
-        self.pool = np.array([END_ID], np.uint32)
-        self.starts, self.lengths = np.zeros(1, np.int64), np.ones(1, np.int64)
+        self.pool, self.starts, self.lengths = Pool(np.uint32), Pool(np.int64), Pool(np.int64)
+        self.pool.extend([END_ID])
+        self.starts.extend([0])
+        self.lengths.extend([1])
         self.new: list[str] = []
         self.held = 0
 
@@ -94,10 +112,9 @@ class TextEncoder(dict):
             return
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(self.new, add_special_tokens=False)]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum()))
-        self.pool = np.concatenate([self.pool, flat])
+        self.starts.extend(self.pool.size + np.cumsum(lengths) - lengths)
+        self.lengths.extend(lengths)
+        self.pool.extend(np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())))
         self.held += sum(map(len, self.new))
         self.new = []
 
@@ -118,8 +135,8 @@ class TextEncoder(dict):
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each closed by END_ID, and the id count of each text."""
         found, sizes = self.numbers(texts, end=True)
-        lengths = self.lengths[found]
-        ids = gather(self.pool, self.starts[found], lengths)
+        lengths = self.lengths.held[found]
+        ids = gather(self.pool.held, self.starts.held[found], lengths)
         sums = np.concatenate([[0], np.cumsum(lengths)])
         ends = np.cumsum(sizes)
         return ids, sums[ends] - sums[ends - sizes]
