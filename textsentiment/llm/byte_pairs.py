@@ -18,63 +18,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from textsentiment.llm.encoding import MEMO_CHARS, gather, text_slices, tokenizer_file
+from textsentiment.llm.encoding import MEMO_CHARS, text_slices, tokenizer_file
+from textsentiment.llm.merges import NO_RANK, PairTable, gather
 from textsentiment.llm.storage import read_corpus
 
 PRE_TOKEN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
              r"|\s+(?!\S)|\s+")
-NO_RANK = np.int32(2**31 - 1)
 MATRIX_BYTES = 512
-MATRIX_CELLS = 1 << 21
 
 ENCODED = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
-class PairTable:
-    """Rank of two adjacent tokens' joined bytes: open addressing in two arrays."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        pairs = {}
-        for token, rank in ranks.items():
-            for cut in range(1, len(token)):
-                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
-                if left is not None and right is not None:
-                    pairs[left << 32 | right] = rank
-        self.bits = max(4, (4 * len(pairs)).bit_length())
-        self.keys = np.full(1 << self.bits, -1, np.int64)
-        self.ranks = np.full(1 << self.bits, NO_RANK, np.int32)
-        keys = np.fromiter(pairs, np.int64, len(pairs))
-        values = np.fromiter(pairs.values(), np.int32, len(pairs))
-        slots = self.slots(keys)
-        while len(keys):
-            free = self.keys[slots] == -1
-            self.keys[slots[free]] = keys[free]
-            placed = self.keys[slots] == keys
-            self.ranks[slots[placed]] = values[placed]
-            keys, values = keys[~placed], values[~placed]
-            slots = (slots[~placed] + 1) & ((1 << self.bits) - 1)
-
-    def slots(self, keys: np.ndarray) -> np.ndarray:
-        mixed = keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        return (mixed >> np.uint64(64 - self.bits)).astype(np.int64)
-
-    def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Rank of each pair, NO_RANK where the joined bytes are no token or a cell is -1."""
-        keys = left.astype(np.int64) << 32 | right.astype(np.int64)
-        slots = self.slots(keys)
-        found = self.ranks[slots]
-        held = self.keys[slots]
-        astray = np.flatnonzero((held != keys) & (held != -1))
-        found[held != keys] = NO_RANK
-        while len(astray):
-            slots[astray] = (slots[astray] + 1) & ((1 << self.bits) - 1)
-            held = self.keys[slots[astray]]
-            hit = held == keys[astray]
-            found[astray[hit]] = self.ranks[slots[astray[hit]]]
-            astray = astray[~hit & (held != -1)]
-        return found
-
-
 class BytePairs:
     """Encodes and decodes with mergeable ranks given as lines `base64 rank`.
 
@@ -89,7 +43,7 @@ class BytePairs:
         self.ranks = {base64.b64decode(token): int(rank)
                       for token, rank in (line.split() for line in lines.splitlines() if line)}
         self.bytes_to_id = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
-        self.pairs = PairTable(self.ranks)
+        self.pairs = PairTable(_pairs(self.ranks))
         size = max(self.ranks.values()) + 1
         tokens, decimals = [b""] * size, [b"%d " % i for i in range(size)]
         for token, rank in self.ranks.items():
@@ -104,40 +58,6 @@ class BytePairs:
         self.starts = self.lengths = np.zeros(0, np.int64)
         self.held = 0
 
-    def merge_rows(self, cells: np.ndarray, widths: np.ndarray) -> np.ndarray:
-        """Merge every row of a matrix padded with -1 to the end; the same matrix, closed up."""
-        done = np.full(cells.shape, -1, np.int32)
-        rows = np.arange(len(cells))
-        ranks = np.full((len(cells), cells.shape[1]), NO_RANK, np.int32)
-        inside = np.arange(1, cells.shape[1]) < widths[:, None]
-        ranks[:, :-1][inside] = self.pairs.find(cells[:, :-1][inside], cells[:, 1:][inside])
-        while len(cells):
-            at = ranks.argmin(axis=1)
-            lowest = ranks[np.arange(len(cells)), at]
-            over = lowest == NO_RANK
-            if over.any():
-                done[rows[over], :cells.shape[1]] = cells[over]
-                keep = ~over
-                cells, ranks, rows, at, lowest = (x[keep] for x in (cells, ranks, rows, at, lowest))
-                if not len(cells):
-                    break
-            line, width = np.arange(len(cells)), cells.shape[1]
-            cells[line, at] = lowest
-            stay = np.arange(width) != at[:, None] + 1
-            cells = cells[stay].reshape(-1, width - 1)
-            ranks = ranks[stay].reshape(-1, width - 1)
-            for shift in (-1, 0):
-                left = at + shift
-                fits = (left >= 0) & (left < width - 2)
-                i, j = line[fits], left[fits]
-                right = cells[i, j + 1]
-                some = right >= 0
-                ranks[i[~some], j[~some]] = NO_RANK
-                i, j = i[some], j[some]
-                ranks[i, j] = self.pairs.find(cells[i, j], cells[i, j + 1])
-            ranks[line[at >= width - 2], -1] = NO_RANK
-        return done
-
     def merge_long(self, token: bytes) -> list[int]:
         """The same merges for one long pre-token: lowest rank first, then leftmost."""
         ids = self.bytes_to_id[np.frombuffer(token, np.uint8)]
@@ -183,20 +103,9 @@ class BytePairs:
             counts[i] = len(merged)
             ids[at[i]:at[i] + len(merged)] = merged
         rest = rest[sizes[rest] <= MATRIX_BYTES]
-        rest = rest[np.argsort(sizes[rest], kind="stable")]
         flat = self.bytes_to_id[np.frombuffer(b"".join(raw), np.uint8)]
-        while len(rest):
-            width = int(sizes[rest[0]]) * 5 // 4 + 2
-            bucket = rest[:max(1, MATRIX_CELLS // width)]
-            bucket = bucket[sizes[bucket] <= width]
-            rest = rest[len(bucket):]
-            inside = np.arange(width) < sizes[bucket][:, None]
-            cells = np.full((len(bucket), width), -1, np.int32)
-            cells[inside] = gather(flat, at[bucket], sizes[bucket])
-            merged = self.merge_rows(cells, sizes[bucket])
-            some = merged >= 0
-            counts[bucket] = some.sum(axis=1)
-            ids[gather(np.arange(len(ids)), at[bucket], counts[bucket])] = merged[some]
+        merged, counts[rest] = self.pairs.merge(gather(flat, at[rest], sizes[rest]), sizes[rest])
+        ids[gather(np.arange(len(ids)), at[rest], counts[rest])] = merged
         self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(counts) - counts])
         self.lengths = np.concatenate([self.lengths, counts])
         self.pool = np.concatenate([self.pool, gather(ids, at, counts)])
@@ -229,6 +138,17 @@ class BytePairs:
         return joined[:-1].tobytes()
 
 
+def _pairs(ranks: dict[bytes, int]) -> dict[int, int]:
+    """All ways to join two tokens to a third."""
+    pairs = {}
+    for token, rank in ranks.items():
+        for cut in range(1, len(token)):
+            left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+            if left is not None and right is not None:
+                pairs[left << 32 | right] = rank
+    return pairs
+
+
 def _pool(items: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     lengths = np.fromiter(map(len, items), np.int64, len(items))
     return np.frombuffer(b"".join(items), np.uint8), np.cumsum(lengths) - lengths, lengths

@@ -9,6 +9,7 @@ cut once and looks the rest up.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -18,10 +19,14 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
+from textsentiment.llm.merges import PairTable, gather
+
 END_ID = 2
-SLICE_CHARS = 4_000_000
-MEMO_CHARS = 48_000_000
+SLICE_CHARS = 2_000_000
+MEMO_CHARS = 8_000_000
 
+# A word of Latin letters and the marks after it: two pre-tokens in either vocabulary kind.
+_PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]{1,60})([.,;:!?]*)")
 _OPEN_SPACE = re.compile(r" (?=\s|\Z)")
 
 
@@ -54,13 +59,6 @@ def cuts(text: str) -> list:
     return parts
 
 
-def gather(pool: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The pool's runs [start, start + length), one after the other."""
-    ends = np.cumsum(lengths)
-    total = int(ends[-1]) if len(ends) else 0
-    return pool[np.arange(total) + np.repeat(starts - (ends - lengths), lengths)]
-
-
 class Pool:
     """An array that grows at its end; `held` may have unused room behind `size` values."""
 
@@ -77,6 +75,46 @@ class Pool:
         self.size = end
 
 
+def byte_characters() -> list[str]:
+    """The character that stands for each byte in a vocabulary file: printable ones stand for
+    themselves, the others for those from U+0100 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
+
+
+class PlainWords:
+    """Merges of ordinary words, many at once, with the merge list of a vocabulary.
+
+    A vocabulary with a suffix for word ends has lower-case words without their space.
+    """
+
+    def __init__(self, model: dict):
+        ids, self.suffix = model["vocab"], model.get("end_of_word_suffix") or ""
+        merges = [merge if isinstance(merge, list) else merge.split(" ")
+                  for merge in model["merges"]]
+        merged = [ids[left + right] for left, right in merges]
+        if merged != sorted(merged):
+            raise ValueError("the vocabulary's ids do not follow its merges")
+        self.pairs = PairTable({ids[left] << 32 | ids[right]: to for (left, right), to
+                                in zip(merges, merged, strict=True)})
+        self.inner = np.array([ids[c] for c in byte_characters()], np.int32)
+        self.last = np.array([ids[c + self.suffix] for c in byte_characters()], np.int32)
+
+    def encode(self, matches: list[re.Match]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all matches of _PLAIN, and the id count of each."""
+        parts = list(chain.from_iterable(match.groups() for match in matches))
+        if self.suffix:
+            parts = [part.lstrip(" ").lower() for part in parts]
+        raw = [part.encode() for part in parts]
+        sizes = np.fromiter(map(len, raw), np.int64, len(raw))
+        data = np.frombuffer(b"".join(raw), np.uint8)
+        ids, ends = self.inner[data], np.cumsum(sizes)[sizes > 0] - 1
+        ids[ends] = self.last[data[ends]]
+        merged, counts = self.pairs.merge(ids, sizes)
+        return merged, counts.reshape(-1, 2).sum(axis=1)
+
+
 class TextEncoder(dict):
     """Maps a cut to its number; `encode` turns texts into ids.
 
@@ -89,6 +127,7 @@ class TextEncoder(dict):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
+        self.plain = PlainWords(json.loads(vocabulary)["model"])
         self.forget()
 
     def forget(self) -> None:
@@ -110,11 +149,19 @@ class TextEncoder(dict):
         """Encode the cuts met for the first time."""
         if not self.new:
             return
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(self.new, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        matches = list(map(_PLAIN.fullmatch, self.new))
+        rest = [cut for cut, match in zip(self.new, matches, strict=True) if not match]
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
+        merged, sizes = self.plain.encode([match for match in matches if match])
+        lengths, plain = np.zeros(len(matches), np.int64), np.array([m is not None for m in matches])
+        lengths[plain], lengths[~plain] = sizes, np.fromiter(map(len, ids), np.int64, len(ids))
+        flat = np.zeros(int(lengths.sum()), np.uint32)
+        is_plain = np.repeat(plain, lengths)
+        flat[is_plain] = merged
+        flat[~is_plain] = np.fromiter(chain.from_iterable(ids), np.uint32)
         self.starts.extend(self.pool.size + np.cumsum(lengths) - lengths)
         self.lengths.extend(lengths)
-        self.pool.extend(np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())))
+        self.pool.extend(flat)
         self.held += sum(map(len, self.new))
         self.new = []
 
