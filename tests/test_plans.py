@@ -33,7 +33,17 @@ def test_quarantine_filter_reaches_the_scan(spark, tables_dir):
     from textsentiment.sources.corpus import labelled_rows
 
     plan = _plan(labelled_rows(spark, tables_dir))
-    assert "PushedFilters" in plan
+    pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
+    assert pushed and "IsNotNull(polarity)" in pushed[0]
+
+
+def test_payloads_are_not_shuffled(spark, tables_dir):
+    for job in (ingestion.response_next_tokens, ingestion.request_fetch_summary,
+                ingestion.ingest_all_platforms):
+        plan = job(spark, tables_dir)._jdf.queryExecution().optimizedPlan().toString()
+        for line in plan.splitlines():
+            if "Aggregate" in line or "Join" in line:
+                assert " payload#" not in line and "(payload#" not in line, line
 
 
 def test_command_line_finds_reports():
@@ -45,3 +55,20 @@ def test_command_line_finds_reports():
     assert find_report("score_comment_files") is scoring.score_comment_files
     with pytest.raises(SystemExit):
         find_report("no_such_report")
+    with pytest.raises(SystemExit):
+        find_report("read_table")
+
+
+def test_command_line_scores_csv_files(spark, scratch_dir):
+    from textsentiment.__main__ import main
+    from textsentiment.operators.models import fit_ngram_model
+
+    # Texts made up for the test.
+    rows = spark.createDataFrame([("good day", 4), ("bad day", 0)] * 8, "text string, target int")
+    fit_ngram_model(rows, min_doc_freq=1).model.save(f"{scratch_dir}/model")
+    with open(f"{scratch_dir}/one.csv", "w", encoding="utf-8") as file:
+        file.write("index,text,target\n0,a bad one,0\n1,good good,0\n")
+    assert main(["score-csv", f"{scratch_dir}/one.csv", f"{scratch_dir}/model",
+                 f"{scratch_dir}/out"]) == 0
+    scored = spark.read.parquet(f"{scratch_dir}/out/table").orderBy("ordinal").collect()
+    assert [(r.text, r.prediction) for r in scored] == [("good good", 4.0), ("a bad one", 0.0)]

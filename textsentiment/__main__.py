@@ -6,6 +6,9 @@
 or, locally, ``python -m textsentiment <name> <tables_dir> [--output PATH] [--show N]``.
 The name is any report of ``textsentiment.plans`` (see the README). With ``--output``
 the result is written as Parquet, overwriting PATH; otherwise the first rows are shown.
+
+``python -m textsentiment score-csv <csv_paths> <model_path> <out_dir>`` scores comment CSV
+files with a saved model.
 """
 
 from __future__ import annotations
@@ -15,19 +18,56 @@ import sys
 
 from textsentiment.plans import cleaning, corpus, features, ingestion, scoring, training
 
-PLAN_MODULES = (cleaning, corpus, features, training, scoring, ingestion)
+REPORTS = {
+    cleaning: """clean_light_posts clean_full_comments clean_social_posts strip_mentions
+        strip_urls lowercase_texts strip_punct_digits squeeze_whitespace null_to_empty""",
+    corpus: """load_labelled_corpus quarantine_bad_labels add_row_id preview_posts label_index
+        split_labelled_posts tokenize_posts post_ngrams top_terms_by_label
+        conflicting_label_posts prolific_authors""",
+    features: """ngram_vocabulary count_vectorize_posts ngram_idf_weights ngram_tfidf_features
+        hashed_term_counts hashed_tfidf_features hashed_slot_collisions approx_distinct_grams
+        approx_top_grams""",
+    training: """train_hashed_baseline baseline_validation_predictions baseline_lr_coefficients
+        train_ngram_holdout train_ngram_all_rows ngram_lr_coefficients predict_holdout_posts
+        holdout_correct_rows holdout_confusion_counts holdout_roc_auc approx_roc_auc_binned
+        compare_baseline_and_ngram model_save_load_roundtrip""",
+    scoring: """score_comment_files export_predictions_csv comment_file_mean_sentiment
+        top_positive_comments sentiment_by_request sentiment_by_video daily_sentiment_trend
+        vocabulary_coverage sentiment_drift""",
+    ingestion: """extract_search_payload_texts extract_thread_payload_texts
+        ingest_search_comments ingest_thread_comments ingest_all_platforms validate_payloads
+        response_next_tokens request_fetch_summary comment_length_quantiles export_comments_csv
+        export_comments_by_request""",
+}
 
 
 def find_report(name: str):
-    """The report function called ``name`` in the plan modules."""
-    for module in PLAN_MODULES:
-        fn = getattr(module, name, None)
-        if callable(fn) and not name.startswith("_"):
-            return fn
+    """The report function called ``name``."""
+    for module, names in REPORTS.items():
+        if name in names.split():
+            return getattr(module, name)
     raise SystemExit(f"unknown report: {name}")
 
 
+def score_files(argv: list[str]) -> int:
+    """Score comment CSV files with a saved model."""
+    parser = argparse.ArgumentParser(prog="textsentiment score-csv", description=score_files.__doc__)
+    parser.add_argument("csv_paths", help="files with the header index,text,target; may be a glob")
+    parser.add_argument("model_path", help="folder of a saved model")
+    parser.add_argument("out_dir", help="new folder for the results, one folder per file")
+    args = parser.parse_args(argv)
+
+    from textsentiment.session import recommended_session
+
+    scoring.score_comment_csv_files(recommended_session(), args.csv_paths, args.model_path,
+                                    args.out_dir)
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["score-csv"]:
+        return score_files(argv[1:])
     parser = argparse.ArgumentParser(prog="textsentiment", description=__doc__.split("\n")[0])
     parser.add_argument("name", help="report or job name, e.g. train_ngram_all_rows")
     parser.add_argument("tables_dir", help="folder holding <table>.parquet inputs")

@@ -1,8 +1,6 @@
 """JSON payload access as native column expressions.
 
-Stored API responses are JSON text. These helpers parse them with a declared schema,
-so Spark's JSON reader (not Python) does the work, and classify payloads that cannot
-be used.
+Stored API responses are JSON text. Spark's JSON functions, not Python, read them.
 """
 
 from __future__ import annotations
@@ -13,9 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT_FIELD = "_corrupt_payload"
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -25,6 +20,12 @@ def json_path(keys: Sequence[str]) -> str:
     return "$" + "".join(f"['{k}']" for k in keys)
 
 
+def is_valid_json(c: Column | str) -> Column:
+    """True when the text is exactly one well-formed JSON value; false for null and blank."""
+    alone = F.json_array_length(F.concat(F.lit("["), _col(c), F.lit("]")))
+    return F.coalesce(alone == 1, F.lit(False))
+
+
 def json_path_or_empty(c: Column | str, keys: Sequence[str]) -> Column:
     """Follow object keys; a missing key, a JSON null or invalid JSON gives ''.
 
@@ -32,34 +33,21 @@ def json_path_or_empty(c: Column | str, keys: Sequence[str]) -> Column:
     """
     if not keys:
         return _col(c)
-    return F.coalesce(F.get_json_object(_col(c), json_path(keys)), F.lit(""))
+    found = F.when(is_valid_json(c), F.get_json_object(_col(c), json_path(keys)))
+    return F.coalesce(found, F.lit(""))
 
 
-def nested_text_schema(array_key: str, text_path: Sequence[str]) -> T.StructType:
-    """The schema that reads ``payload[array_key][*].<text_path>`` and nothing else."""
-    leaf: T.DataType = T.StringType()
-    for key in reversed(text_path):
-        leaf = T.StructType([T.StructField(key, leaf, True)])
-    return T.StructType([
-        T.StructField(array_key, T.ArrayType(leaf, True), True),
-        T.StructField(CORRUPT_FIELD, T.StringType(), True),
-    ])
+def json_elements(c: Column | str, array_key: str) -> Column:
+    """The elements of ``payload[array_key]``, each as JSON text or a plain string.
 
-
-def parse_payload(c: Column | str, schema: T.StructType) -> Column:
-    """Parse JSON text with a declared schema; unparsable text fills ``_corrupt_payload``."""
-    return F.from_json(_col(c), schema,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
-
-
-def is_valid_json(c: Column | str) -> Column:
-    """True when the text is one well-formed JSON value."""
-    return F.get_json_object(_col(c), "$").isNotNull()
+    Null for text that is not valid JSON and for a payload without that array. Elements of
+    any kind are kept, so one odd element does not hide the others.
+    """
+    schema = T.StructType([T.StructField(array_key, T.ArrayType(T.StringType()))])
+    return F.when(is_valid_json(c), F.from_json(_col(c), schema).getField(array_key))
 
 
-def element_text(element: Column, text_path: Sequence[str]) -> Column:
-    """The string at ``text_path`` inside one array element; missing or null gives ''."""
-    x = element
-    for key in text_path:
-        x = x.getField(key)
-    return F.coalesce(x, F.lit(""))
+def element_texts(elements: Column, text_path: Sequence[str]) -> Column:
+    """The string at ``text_path`` of every element; a missing key or null gives ''."""
+    return F.transform(elements, lambda element: F.coalesce(
+        F.get_json_object(element, json_path(text_path)), F.lit("")))

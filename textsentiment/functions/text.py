@@ -111,10 +111,3 @@ def clean_social(c: Column | str) -> Column:
     x = F.regexp_replace(x, NON_PRINTABLE_ASCII_PATTERN, "")
     x = F.regexp_replace(x, LEADING_DIGITS_PATTERN, "")
     return F.trim(F.regexp_replace(x, " +", " "))
-
-
-CLEANERS = {
-    "light": clean_light,
-    "full": clean_full,
-    "social": clean_social,
-}

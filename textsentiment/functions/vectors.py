@@ -1,8 +1,7 @@
 """Long form of Spark ML vectors without densifying them.
 
-Spark's JSON writer serialises an ML vector through its SQL shape
-``{type, size, indices, values}``. Reading that back with a declared schema gives the
-non-zero entries as arrays, on the JVM, with no Python and no dense array of all slots.
+An ML vector is stored as ``{type, size, indices, values}``. Its entries are read from there
+as arrays, on the JVM, with no Python and no dense array of all slots.
 """
 
 from __future__ import annotations
@@ -10,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_VECTOR_SHAPE = "v struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
-
 
 def vector_entries(c: Column | str) -> Column:
     """array<struct<index:int, value:double>> of the stored entries of a vector.
@@ -20,7 +17,7 @@ def vector_entries(c: Column | str) -> Column:
     Entries stored with value 0 are kept, so filter on ``value`` where needed.
     """
     v = F.col(c) if isinstance(c, str) else c
-    shape = F.from_json(F.to_json(F.struct(v.alias("v"))), _VECTOR_SHAPE)["v"]
+    shape = F.unwrap_udt(v)
     dense_positions = F.when(F.size(shape["values"]) > 0,
                              F.sequence(F.lit(0), F.size(shape["values"]) - 1)
                              ).otherwise(F.array().cast("array<int>"))

@@ -2,15 +2,15 @@
 
 ``DataFrame.randomSplit`` draws per partition, so the same seed gives different sides
 when the input is laid out differently. Here a row's side comes from an MD5 of the seed
-and the row's own values, so it is the same on every run and every layout, and the
-draw needs no shuffle. Rows that are exact copies of each other land on the same side.
+and the row's own values and, for exact copies, the copy's number. It is the same on every run
+and every layout, and each copy is drawn independently.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -48,6 +48,13 @@ def keyed_split(df: DataFrame, weights: Sequence[float], seed: int,
                 keys: Sequence[Column | str],
                 names: Sequence[str] | None = None,
                 column: str = "split") -> DataFrame:
-    """Add a ``split`` column naming each row's side; one pass, no shuffle."""
+    """Add a ``split`` column naming each row's side.
+
+    Rows with equal keys are numbered from 1 and the number joins the draw. Which of them
+    gets which number is arbitrary, so name every column whose value matters as a key.
+    """
     names = list(names) if names is not None else [str(i) for i in range(len(weights))]
-    return df.withColumn(column, split_label(weights, names, seed, keys))
+    copy = F.row_number().over(Window.partitionBy(*keys).orderBy(F.lit(0)))
+    return (df.withColumn("_copy", copy)
+            .withColumn(column, split_label(weights, names, seed, [*keys, "_copy"]))
+            .drop("_copy"))

@@ -118,7 +118,8 @@ LABEL_INDEX_SQL = (
 
 SPLIT_LABELLED_POSTS_SQL = (
     f"SELECT post_id, {_INTEGER_LABEL} AS target, CASE WHEN "
-    "('0x' || substr(md5(concat_ws(':', '2000', CAST(post_id AS VARCHAR), polarity, text)), 1, 8))"
+    "('0x' || substr(md5(concat_ws(':', '2000', CAST(post_id AS VARCHAR), polarity, text, "
+    "CAST(row_number() OVER (PARTITION BY post_id, polarity, text) AS VARCHAR))), 1, 8))"
     "::BIGINT / 4294967296.0 < 0.8 THEN 'train' ELSE 'test' END AS split "
     f"FROM labelled_posts WHERE ({_INTEGER_LABEL}) IS NOT NULL"
 )

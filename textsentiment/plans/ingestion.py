@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from textsentiment.functions.json import json_path_or_empty
 from textsentiment.operators.merge import merge_into, read_merged
 from textsentiment.operators.ranking import positional_index
 from textsentiment.plans.sqltext import CLEAN_SOCIAL, sql
@@ -14,33 +13,37 @@ from textsentiment.session import fresh_dir
 from textsentiment.sources.csv import read_comments_csv, read_csv, write_comments_csv
 from textsentiment.sources.responses import (SEARCH, THREADS, PayloadShape,
                                              comment_rows_from_responses, distinct_responses,
-                                             extract_texts, failure_reason, payload_failures,
-                                             read_responses, with_parsed)
+                                             extract_texts, payload_failures, read_responses,
+                                             without_payload)
 from textsentiment.sources.tables import read_table
 
 _RESPONSE_COLUMNS = ["response_id", "request_id", "fetched_at", "landed_at", "payload"]
 
 
-def responses(spark: SparkSession, tables_dir: str, shape: PayloadShape) -> DataFrame:
-    """Distinct responses of one platform with the columns ingestion needs."""
+def responses(spark: SparkSession, tables_dir: str, shape: PayloadShape,
+              *fields: str) -> DataFrame:
+    """Distinct responses of one platform with the named fields of their payloads. The
+    payloads themselves are not shuffled."""
     cols = [*_RESPONSE_COLUMNS, *shape.extra_columns]
-    return distinct_responses(read_responses(spark, tables_dir, shape, cols))
+    return distinct_responses(without_payload(
+        read_responses(spark, tables_dir, shape, cols), shape, fields))
 
 
 def extract_search_payload_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw text of every element of each search response's data array, in order."""
-    return extract_texts(responses(spark, tables_dir, SEARCH), SEARCH)
+    return extract_texts(responses(spark, tables_dir, SEARCH, "texts"), SEARCH)
 
 
 def extract_thread_payload_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw top-level comment text of every item of each thread response, in order."""
-    return extract_texts(responses(spark, tables_dir, THREADS), THREADS)
+    return extract_texts(responses(spark, tables_dir, THREADS, "texts"), THREADS)
 
 
 def platform_comments(spark: SparkSession, tables_dir: str, shape: PayloadShape,
                       keep=()) -> DataFrame:
     """Cleaned comments of one platform: response_id, keep..., row_index, text, target."""
-    return comment_rows_from_responses(responses(spark, tables_dir, shape), shape, keep)
+    return comment_rows_from_responses(
+        responses(spark, tables_dir, shape, "texts"), shape, keep)
 
 
 def ingest_platform(spark: SparkSession, tables_dir: str, shape: PayloadShape,
@@ -48,7 +51,7 @@ def ingest_platform(spark: SparkSession, tables_dir: str, shape: PayloadShape,
     """Ingest one platform: quarantine invalid payloads, store the comments as a table
     and as CSV (header index,text,target,response_id), and return the stored table."""
     out_dir = out_dir or fresh_dir(spark, f"ingest-{shape.platform}")
-    distinct = responses(spark, tables_dir, shape)
+    distinct = responses(spark, tables_dir, shape, "texts", "reason")
     payload_failures(distinct, shape).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     comments = comment_rows_from_responses(distinct, shape, shape.extra_columns)
     comments.write.mode("overwrite").parquet(f"{out_dir}/comments")
@@ -94,7 +97,7 @@ def validate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantine table: platform, response_id, reason."""
     failures = None
     for shape in (SEARCH, THREADS):
-        part = payload_failures(responses(spark, tables_dir, shape), shape)
+        part = payload_failures(responses(spark, tables_dir, shape, "reason"), shape)
         failures = part if failures is None else failures.unionByName(part)
     target = fresh_dir(spark, "quarantine-payloads")
     failures.write.mode("overwrite").parquet(target)
@@ -106,9 +109,8 @@ def response_next_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     response_id, next_token."""
     out = None
     for shape in (SEARCH, THREADS):
-        part = responses(spark, tables_dir, shape).select(
-            F.lit(shape.platform).alias("platform"), "response_id",
-            json_path_or_empty("payload", shape.next_token_path).alias("next_token"))
+        part = responses(spark, tables_dir, shape, "next_token").select(
+            F.lit(shape.platform).alias("platform"), "response_id", "next_token")
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -116,12 +118,10 @@ def response_next_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def response_summary(distinct: DataFrame, shape: PayloadShape) -> DataFrame:
     """One row per response: platform, response_id, request_id, fetched_at, landed_at,
     n_comments, invalid (1 when the payload cannot be ingested)."""
-    parsed = with_parsed(distinct, shape)
-    array = F.col("_parsed").getField(shape.array_key)
-    return parsed.select(
+    return distinct.select(
         F.lit(shape.platform).alias("platform"), "response_id", "request_id", "fetched_at",
-        "landed_at", F.coalesce(F.size(array), F.lit(0)).cast("bigint").alias("n_comments"),
-        F.when(failure_reason(shape).isNotNull(), 1).otherwise(0).alias("invalid"))
+        "landed_at", "n_comments",
+        F.when(F.col("reason").isNotNull(), 1).otherwise(0).alias("invalid"))
 
 
 def request_fetch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,7 +129,8 @@ def request_fetch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     the fetch time range."""
     per_response = None
     for shape in (SEARCH, THREADS):
-        part = response_summary(responses(spark, tables_dir, shape), shape)
+        part = response_summary(
+            responses(spark, tables_dir, shape, "n_comments", "reason"), shape)
         per_response = part if per_response is None else per_response.unionByName(part)
     per_request = (per_response.where(F.col("request_id").isNotNull())
                    .groupBy("request_id", "platform")

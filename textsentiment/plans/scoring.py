@@ -19,7 +19,7 @@ from textsentiment.operators.models import class_probability
 from textsentiment.operators.ranking import positional_index, top_k
 from textsentiment.plans.ingestion import all_platform_comments, platform_comments
 from textsentiment.plans.training import POSITIVE, saved_ngram_model
-from textsentiment.session import fresh_dir, spread
+from textsentiment.session import fresh_dir
 from textsentiment.sources.csv import read_comments_csv, read_csv, write_csv
 from textsentiment.sources.models import load_model
 from textsentiment.sources.responses import THREADS
@@ -50,10 +50,13 @@ def sentiment_aggregates(prediction: str = "prediction"):
 
 
 def write_scored_files(spark: SparkSession, scored: DataFrame, out_dir: str) -> DataFrame:
-    """Number each file's scored rows by prediction (highest first, then row_index),
-    store them as a table and write one results folder per file (ordinal, text,
+    """Store the scored rows, number each file's rows by prediction (highest first, then
+    row_index), store them as a table and write one results folder per file (ordinal, text,
     prediction). Returns the stored table: file_name, ordinal, row_index, text,
     prediction."""
+    # Numbering reads its input twice; the model runs once, for the stored rows.
+    scored.write.mode("overwrite").parquet(f"{out_dir}/scored")
+    scored = spark.read.parquet(f"{out_dir}/scored")
     ranked = positional_index(scored, ["file_name"], [F.desc("prediction"), "row_index"],
                               "ordinal")
     ranked.select("file_name", "ordinal", "row_index", "text", "prediction") \
@@ -72,7 +75,7 @@ def score_comment_csv_files(spark: SparkSession, csv_paths: str, model_path: str
     one results folder per file under ``out_dir``; returns the stored results table."""
     model = load_model(model_path)
     rows = read_comments_csv(spark, csv_paths).select("file_name", "row_index", "text")
-    scored = model.transform(spread(rows).withColumn("text", clean_full("text")))
+    scored = model.transform(rows.withColumn("text", clean_full("text")))
     return write_scored_files(spark, scored.select("file_name", "row_index", "text",
                                                    "prediction"), out_dir)
 

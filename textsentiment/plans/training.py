@@ -71,7 +71,8 @@ def cleaned_training_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fit_ngram_all_rows(spark: SparkSession, tables_dir: str, with_count: bool = False):
     """Fit the n-gram model on every labelled row and save it; returns the fit (and the
     number of rows used when ``with_count``)."""
-    rows = _cleaned(labelled_rows(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    # The fit passes over its rows a hundred times, so they are dealt out evenly first.
+    rows = _cleaned(labelled_rows(spark, tables_dir).repartition("post_id")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fit = fit_ngram_model(rows)
         n_rows = rows.count() if with_count else None

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # Settings a job of this library runs well with; applied by ``recommended_session``
 # and documented in the README for cluster deployments.
@@ -38,14 +39,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables, models and streaming checkpoints.
 
     It is the folder the cluster names in ``spark.checkpoint.dir`` (or the one set on
-    the SparkContext). Only when neither is set, as in a local test session, is a
-    fresh local folder created and registered as the checkpoint folder.
+    the SparkContext). When neither is set, a session on one machine gets a fresh local
+    folder; on a cluster that is an error, as its machines do not share local folders.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     context_dir = spark.sparkContext.getCheckpointDir()
     if not base:
         base = context_dir
     if not base:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the cluster shares")
         base = tempfile.mkdtemp(prefix="textsentiment-")
     if not context_dir:
         spark.sparkContext.setCheckpointDir(base)
@@ -84,16 +88,3 @@ def input_identity(spark: SparkSession, path: str) -> str:
     status = fs.getFileStatus(hadoop_path)
     return (f"{fs.makeQualified(hadoop_path).toString()}:{summary.getLength()}:"
             f"{summary.getFileCount()}:{status.getModificationTime()}")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer partitions than the cluster has cores over all cores.
-
-    A large table already arrives in many file splits and is returned unchanged; only a
-    small input (for example one small file) pays for the round-robin shuffle, so
-    CPU-heavy work on it (cleaning, model fitting) uses every core.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df

@@ -28,8 +28,8 @@ def load_labelled_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 def labelled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows usable for training: post_id, polarity, text, target (never null)."""
     posts = read_table(spark, tables_dir, "labelled_posts", ["post_id", "polarity", "text"])
-    return (posts.withColumn("target", integer_label("polarity"))
-            .where(F.col("target").isNotNull()))
+    return (posts.where(F.col("polarity").isNotNull())
+            .withColumn("target", integer_label("polarity")).where(F.col("target").isNotNull()))
 
 
 def bad_label_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

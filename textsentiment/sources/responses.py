@@ -1,8 +1,8 @@
 """Stored web-API responses: post-search pages and video comment-thread pages.
 
-A response row holds one JSON page. Extraction parses each page once with a declared
-schema that names only the array and the text path, explodes the array with its
-positions, and never moves a payload to the driver.
+A response row holds one JSON page. What a job needs of a page (texts, paging token, reason
+of failure) is taken where the page is read; only that is shuffled to drop pages landed
+twice.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsentiment.functions.json import (CORRUPT_FIELD, element_text, is_valid_json,
-                                          nested_text_schema, parse_payload)
+from textsentiment.functions.json import (element_texts, is_valid_json, json_elements,
+                                          json_path_or_empty)
 from textsentiment.functions.text import clean_social
 from textsentiment.sources.tables import read_table
 
@@ -35,7 +35,6 @@ SEARCH = PayloadShape("search", "search_responses", "data", ("text",),
 THREADS = PayloadShape("threads", "thread_responses", "items",
                        ("snippet", "topLevelComment", "snippet", "textOriginal"),
                        ("nextPageToken",), ("video_id",))
-SHAPES = {SEARCH.platform: SEARCH, THREADS.platform: THREADS}
 
 
 def read_responses(spark: SparkSession, tables_dir: str, shape: PayloadShape,
@@ -47,44 +46,51 @@ def read_responses(spark: SparkSession, tables_dir: str, shape: PayloadShape,
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """One row per response_id: a page landed twice counts once.
 
-    Copies of a page carry the same payload; the earliest landed copy is kept, so the
-    choice does not depend on the order rows arrive in.
+    The earliest landed copy is kept, then the one with the least payload (or its hash), so
+    the choice does not depend on the order rows arrive in.
     """
     cols = [c for c in responses.columns if c != "response_id"]
     if "landed_at" not in cols:
         return responses.dropDuplicates(["response_id"])
-    order = [c for c in ("landed_at", "payload") if c in cols]
+    order = [c for c in ("landed_at", "payload_key", "payload") if c in cols]
     first = F.min_by(F.struct(*cols), F.struct(*order)).alias("_first")
     return responses.groupBy("response_id").agg(first).select("response_id", "_first.*")
 
 
-def with_parsed(responses: DataFrame, shape: PayloadShape) -> DataFrame:
-    """Add ``_parsed`` (array and corrupt-record text) to each response row."""
-    schema = nested_text_schema(shape.array_key, shape.text_path)
-    return responses.withColumn("_parsed", parse_payload("payload", schema))
+def payload_fields(shape: PayloadShape) -> dict:
+    """What can be read from a payload, by name: ``texts``, ``n_comments``, ``next_token`` and
+    ``reason`` ('invalid_json', 'no_array' or null when it can be ingested)."""
+    elements = json_elements("payload", shape.array_key)
+    return {
+        "texts": element_texts(elements, shape.text_path),
+        "n_comments": F.coalesce(F.array_size(elements), F.lit(0)).cast("bigint"),
+        "next_token": json_path_or_empty("payload", shape.next_token_path),
+        "reason": F.when(~is_valid_json("payload"), F.lit("invalid_json"))
+                   .when(elements.isNull(), F.lit("no_array")),
+    }
 
 
-def failure_reason(shape: PayloadShape):
-    """'invalid_json', 'no_array' or null for a row of ``with_parsed``."""
-    array = F.col("_parsed").getField(shape.array_key)
-    corrupt = F.col("_parsed").getField(CORRUPT_FIELD)
-    return (F.when(corrupt.isNotNull() & ~is_valid_json("payload"), F.lit("invalid_json"))
-            .when(array.isNull(), F.lit("no_array")))
+def without_payload(responses: DataFrame, shape: PayloadShape, fields: Sequence[str]
+                    ) -> DataFrame:
+    """Replace each payload by the named fields and ``payload_key``, a hash of it."""
+    found = payload_fields(shape)
+    return responses.select(
+        *[c for c in responses.columns if c != "payload"],
+        F.xxhash64("payload").alias("payload_key"), *[found[f].alias(f) for f in fields])
 
 
 def extract_texts(responses: DataFrame, shape: PayloadShape, keep: Sequence[str] = ()
                   ) -> DataFrame:
     """One row per array element of each usable payload: keep..., response_id, pos, text.
 
-    The text is the decoded string at the text path; a missing key or JSON null gives
-    ''. Invalid JSON, a missing array and an empty array give no rows.
+    ``responses`` has payloads or their ``texts``. The text is the decoded string at the
+    text path; a missing key or JSON null gives ''. Invalid JSON, a missing array and an
+    empty array give no rows.
     """
-    parsed = with_parsed(responses, shape)
-    array = F.col("_parsed").getField(shape.array_key)
-    exploded = parsed.select("response_id", *keep,
-                             F.posexplode(array).alias("pos", "_element"))
-    return exploded.select("response_id", *keep, F.col("pos").cast("bigint").alias("pos"),
-                           element_text(F.col("_element"), shape.text_path).alias("text"))
+    if "texts" not in responses.columns:
+        responses = without_payload(responses, shape, ["texts"])
+    exploded = responses.select("response_id", *keep, F.posexplode("texts").alias("pos", "text"))
+    return exploded.withColumn("pos", F.col("pos").cast("bigint"))
 
 
 def comment_rows_from_responses(responses: DataFrame, shape: PayloadShape,
@@ -101,6 +107,7 @@ def comment_rows_from_responses(responses: DataFrame, shape: PayloadShape,
 
 def payload_failures(responses: DataFrame, shape: PayloadShape) -> DataFrame:
     """platform, response_id, reason for every payload that cannot be ingested."""
-    parsed = with_parsed(responses, shape).withColumn("reason", failure_reason(shape))
-    return parsed.where(F.col("reason").isNotNull()).select(
+    if "reason" not in responses.columns:
+        responses = without_payload(responses, shape, ["reason"])
+    return responses.where(F.col("reason").isNotNull()).select(
         F.lit(shape.platform).alias("platform"), "response_id", "reason")
