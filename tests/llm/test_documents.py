@@ -94,7 +94,7 @@ def test_quality_is_learned_from_labels(spark):
     kept = good_documents(rows, labels)
     assert kept.columns == rows.columns
     assert {r.doc_id for r in kept.collect()} - {None} == set(range(0, 120, 2))
-    assert fit_quality(rows, labels.limit(0)).scores(np.zeros((1, 11)))[0] == pytest.approx(0.5)
+    assert fit_quality(rows, labels.limit(0)).scores(np.zeros((1, 7)))[0] == pytest.approx(0.5)
 
 
 def test_license_notices(spark):

@@ -35,19 +35,14 @@ def features(text: Column) -> Column:
 
     def of(found: Column) -> Column:
         n_words = F.greatest(F.size(found), F.lit(1))
-        n_chars = F.greatest(F.length(whole), F.lit(1))
         values = [
             F.log1p(F.size(found)),
             F.length(F.array_join(found, "")) / n_words,
             F.size(F.array_distinct(found)) / n_words,
             repeated_window_words(found) / n_words,
             duplicate_lines(whole) / n_words,
-            F.size(F.split(whole, "\n")) / n_words,
-            count_of(whole, r"[#*$%&|<>]") / n_words,
-            count_of(whole, r"[!?]") / n_words,
-            count_of(whole, r"[.,;:]") / n_words,
-            count_of(whole, r"[0-9]") / n_chars,
-            count_of(whole, r"\p{Lu}") / n_chars,
+            count_of(whole, r"[#*$%&|<>!?]") / n_words,
+            count_of(whole, r"[A-Z]") / n_words,
         ]
         return F.array(*[value.cast("double") for value in values])
 
