@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -24,6 +24,8 @@ from textsentiment.llm.merges import PairTable, gather
 END_ID = 2
 SLICE_CHARS = 2_000_000
 MEMO_CHARS = 8_000_000
+# Matrices pay off from about so many new cuts at once; the library encodes fewer ones faster.
+FEW_CUTS = 64
 
 # A word of Latin letters and the marks after it: two pre-tokens in either vocabulary kind.
 _PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]{1,60})([.,;:!?]*)")
@@ -149,6 +151,11 @@ class TextEncoder(dict):
         """Encode the cuts met for the first time."""
         if not self.new:
             return
+        if len(self.new) < FEW_CUTS:
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(self.new,
+                                                                   add_special_tokens=False)]
+            self.add(list(map(len, ids)), list(chain.from_iterable(ids)))
+            return
         matches = list(map(_PLAIN.fullmatch, self.new))
         rest = [cut for cut, match in zip(self.new, matches, strict=True) if not match]
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
@@ -159,9 +166,13 @@ class TextEncoder(dict):
         is_plain = np.repeat(plain, lengths)
         flat[is_plain] = merged
         flat[~is_plain] = np.fromiter(chain.from_iterable(ids), np.uint32)
+        self.add(lengths, flat)
+
+    def add(self, lengths: Sequence[int], ids: Sequence[int]) -> None:
+        """Keep the ids of the new cuts, given one cut after the other."""
         self.starts.extend(self.pool.size + np.cumsum(lengths) - lengths)
         self.lengths.extend(lengths)
-        self.pool.extend(flat)
+        self.pool.extend(ids)
         self.held += sum(map(len, self.new))
         self.new = []
 
