@@ -36,12 +36,14 @@ class EditedText:
     and the leaves are the last `width` nodes.
     """
 
-    def __init__(self, text: str, model: TextEncoder):
+    def __init__(self, text: str, model: TextEncoder, cut_tokens: np.ndarray | None = None):
+        """`cut_tokens` may give the tokens of each of the text's cuts, if they are known."""
         self.model = model
         parts = cuts(text)
         self.leaves = [joined(parts[i:i + LEAF_CUTS]) for i in range(0, len(parts), LEAF_CUTS)]
-        numbers, _ = model.numbers([text], end=False)
-        tokens = np.add.reduceat(model.lengths.held[numbers], np.arange(0, len(parts), LEAF_CUTS))
+        if cut_tokens is None:
+            cut_tokens = model.lengths.held[model.numbers([text], end=False)[0]]
+        tokens = np.add.reduceat(cut_tokens, np.arange(0, len(parts), LEAF_CUTS))
         self.width = 1 << (len(self.leaves) - 1).bit_length()
         self.tree = np.zeros((2, 2 * self.width), np.int64)
         self.tree[0, self.width:self.width + len(self.leaves)] = [len(x) for x in self.leaves]
@@ -127,9 +129,12 @@ def count_after_edits(documents: DataFrame, tokenizer_name: str = "byte_bpe_50k.
         model = encoder(vocabulary.value)
         for batch in small_batches(batches):
             rows = []
-            model.numbers([text.as_py() or "" for text in batch.column(1)], end=False)
-            for doc_id, text, edits in zip(*(batch.column(i) for i in range(3)), strict=True):
-                state = EditedText(text.as_py() or "", model)
+            texts = [text.as_py() or "" for text in batch.column(1)]
+            numbers, sizes = model.numbers(texts, end=False)
+            cut_tokens, ends = model.lengths.held[numbers], np.cumsum(sizes)
+            for doc_id, text, edits, end, size in zip(batch.column(0), texts, batch.column(2),
+                                                      ends, sizes, strict=True):
+                state = EditedText(text, model, cut_tokens[end - size:end])
                 edits = [edit for edit in edits.as_py() or [] if edit]
                 row = [doc_id.as_py(), state.chars, state.tokens, len(edits)]
                 for edit in edits:
