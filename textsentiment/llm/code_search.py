@@ -1,9 +1,10 @@
 """Exact nearest neighbours among binary codes of embeddings.
 
 A code is the signs of an embedding's products with fixed random directions. Codes are indexed
-by segments. Step t looks up, in segment t mod SEGMENTS, all values that differ from the
-query's in t div SEGMENTS bits. After step t every code within Hamming distance t has been
-met, so a query ends as soon as its k-th found distance is at most t.
+by segments. Step r looks up, in every segment, all values that differ from the query's in r
+bits. A code not met by then differs in more than r bits of each segment, so every code within
+Hamming distance SEGMENTS * (r + 1) - 1 has been met, and a query ends as soon as its k-th
+found distance is at most that.
 
 Rows with the same code are searched as one.
 """
@@ -53,8 +54,11 @@ def binary_codes(vectors: DataFrame) -> DataFrame:
         encode, "vec_id long, code long")
 
 
-def _segment(number: int) -> Column:
-    return F.shiftright("code", SEGMENT_BITS * number).bitwiseAND((1 << SEGMENT_BITS) - 1)
+def _by_segment(codes: DataFrame, code: str) -> DataFrame:
+    """One row for each code and segment, with the segment's number and its value (place)."""
+    values = [F.struct(F.lit(i).alias("number"), F.shiftright(code, SEGMENT_BITS * i).bitwiseAND(
+        (1 << SEGMENT_BITS) - 1).alias("place")) for i in range(SEGMENTS)]
+    return codes.select("*", F.inline(F.array(*values)))
 
 
 def _flips(bits: int) -> Column:
@@ -87,18 +91,18 @@ def nearest_rows(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> D
     index = stored(members.groupBy("code").agg(F.max("n").alias("held")), "codes")
     open_queries = queries.select(F.col("code").alias("query")).distinct()
     found = done = None
-    for step in range(SEGMENTS * (SEGMENT_BITS + 1)):
-        number, bits = step % SEGMENTS, step // SEGMENTS
-        probes = open_queries.select("query", F.explode(_flips(bits)).alias("flip")).select(
-            "query", F.col("query").alias("code"), "flip").select(
-            "query", _segment(number).bitwiseXOR(F.col("flip")).alias("place"))
-        met = probes.join(index.withColumn("place", _segment(number)), "place").select(
+    for bits in range(SEGMENT_BITS + 1):
+        covered = SEGMENTS * (bits + 1) - 1
+        probes = _by_segment(open_queries, "query").withColumn(
+            "flip", F.explode(_flips(bits))).withColumn(
+            "place", F.col("place").bitwiseXOR(F.col("flip"))).drop("flip")
+        met = probes.join(_by_segment(index, "code"), ["number", "place"]).select(
             "query", "code", "held",
             F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance"))
         if found is not None:
             met = met.unionByName(found.join(open_queries, "query", "left_semi"))
         found = stored(_nearest(met.distinct(), k + 1).withColumn(
-            "ends", (F.col("within") > k) & (F.col("distance") <= step)),
+            "ends", (F.col("within") > k) & (F.col("distance") <= covered)),
             "found-codes")
         ended = found.where("ends").select("query").distinct()
         part = found.join(ended, "query", "left_semi")
