@@ -47,6 +47,14 @@ def json_elements(c: Column | str, array_key: str) -> Column:
     return F.when(is_valid_json(c), F.from_json(_col(c), schema).getField(array_key))
 
 
+def nested_elements(element: Column, keys: Sequence[str]) -> Column:
+    """The elements of the array that object keys lead to within a JSON element; none where
+    there is no such array."""
+    found = F.get_json_object(element, json_path(keys))
+    array = F.when(F.json_array_length(found).isNotNull(), F.from_json(found, "array<string>"))
+    return F.coalesce(array, F.array().cast("array<string>"))
+
+
 def element_texts(elements: Column, text_path: Sequence[str]) -> Column:
     """The string at ``text_path`` of every element; a missing key or null gives ''."""
     return F.transform(elements, lambda element: F.coalesce(

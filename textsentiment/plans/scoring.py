@@ -7,21 +7,25 @@ Texts are cleaned with the scoring cleaner before the model sees them. Predictio
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, NGram, Tokenizer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from textsentiment.functions.text import clean_full
+from textsentiment.functions.text import clean_full, clean_light, clean_social
 from textsentiment.functions.vectors import vector_entries
+from textsentiment.operators.metrics import accuracy_expr, roc_auc
 from textsentiment.operators.models import class_probability
 from textsentiment.operators.ranking import positional_index, top_k
-from textsentiment.plans.ingestion import all_platform_comments, platform_comments
-from textsentiment.plans.training import POSITIVE, saved_ngram_model
+from textsentiment.plans.ingestion import all_platform_comments, platform_comments, responses
+from textsentiment.plans.training import (POSITIVE, fit_ngram_before, ngram_model_path,
+                                          saved_ngram_model)
 from textsentiment.session import fresh_dir
 from textsentiment.sources.csv import read_comments_csv, read_csv, write_csv
-from textsentiment.sources.models import load_model
+from textsentiment.sources.models import last_two_models, load_model, record_model
 from textsentiment.sources.responses import THREADS
 from textsentiment.sources.tables import read_table
 
@@ -204,3 +208,105 @@ def sentiment_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.coalesce(trailing_n, F.lit(0)).cast("bigint").alias("trailing_comments"),
                        F.try_divide(4.0 * trailing_pos, trailing_n).alias("trailing_mean"))
     return out.withColumn("drift", F.col("mean_sentiment") - F.col("trailing_mean"))
+
+
+def written_file_sentiment(spark: SparkSession, results_dir: str) -> DataFrame:
+    """Mean sentiment of each comments file, from its written results: file_name, n_rows,
+    n_positive, mean_sentiment."""
+    results = read_csv(spark, results_dir, T.StructType([
+        T.StructField("ordinal", T.LongType()), T.StructField("text", T.StringType()),
+        T.StructField("prediction", T.DoubleType()), T.StructField("file_name", T.StringType())]))
+    return results.groupBy("file_name").agg(*sentiment_aggregates()).withColumnRenamed(
+        "n_comments", "n_rows")
+
+
+def labelled_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct comments that people judged positive or negative without disagreeing:
+    file_name, row_index, text, label (0 or 4)."""
+    key = ["file_name", "row_index"]
+    judged = read_table(spark, tables_dir, "comment_labels", [*key, "polarity"]).where(
+        F.col("polarity").isin("0", "4")).groupBy(*key).agg(
+        F.min("polarity").alias("least"), F.max("polarity").alias("most")).where("least = most")
+    comments = read_table(spark, tables_dir, "comment_rows", [*key, "text"]).distinct()
+    return comments.join(judged, key).select(*key, "text", F.col("least").cast("int").alias("label"))
+
+
+def comment_scoring_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the saved model judges comments that people labelled, with texts cleaned for
+    scoring ('full') and as in training ('light'): cleaner, n_comments, n_positive, accuracy,
+    roc_auc (null if a label is absent)."""
+    model = saved_ngram_model(spark, tables_dir, holdout=False)
+    comments = labelled_comments(spark, tables_dir).withColumn("text", F.coalesce("text", F.lit("")))
+    rows = []
+    for name, cleaner in (("full", clean_full), ("light", clean_light)):
+        path = fresh_dir(spark, f"labelled-comments-{name}")
+        model.transform(comments.withColumn("text", cleaner("text"))).select(
+            "label", "prediction", class_probability("probability", POSITIVE).alias("p")
+        ).write.parquet(path)
+        scored = spark.read.parquet(path)
+        n, accuracy = scored.agg(F.count("*"), accuracy_expr(F.col("label"),
+                                                             F.col("prediction"))).first()
+        n_positive, _, area = roc_auc(scored, "p", F.col("label") == POSITIVE)
+        rows.append((name, n, n_positive, accuracy, area))
+    return spark.createDataFrame(rows, "cleaner string, n_comments long, n_positive long, "
+                                       "accuracy double, roc_auc double")
+
+
+def reply_sentiment_by_video(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentiment of each video's replies beside the comments they answer: video_id, n_answered,
+    n_replies, mean_answered, mean_reply, n_opposed (replies predicted unlike their comment).
+    Videos without replies have no row."""
+    threads = responses(spark, tables_dir, THREADS, "texts", "replies")
+    comment = ["video_id", "response_id", "row_index"]
+    answered = threads.select("video_id", "response_id", F.posexplode(
+        F.arrays_zip("texts", "replies")).alias("row_index", "thread")).where(
+        F.size("thread.replies") > 0)
+    # The comment itself comes first, at place 0.
+    texts = answered.select(*comment, F.posexplode(F.concat(
+        F.array("thread.texts"), F.col("thread.replies"))).alias("place", "text")).withColumn(
+        "text", clean_social("text"))
+    positive, is_reply = F.col("prediction") == float(POSITIVE), F.col("place") > 0
+    per_comment = score_texts(spark, tables_dir, texts).groupBy(*comment).agg(
+        F.max(~is_reply & positive).alias("positive"), F.count_if(is_reply).alias("n"),
+        F.count_if(is_reply & positive).alias("n_positive"))
+    opposed = F.when(F.col("positive"), F.col("n") - F.col("n_positive")).otherwise(
+        F.col("n_positive"))
+    return per_comment.groupBy("video_id").agg(
+        F.count("*").alias("n_answered"), F.sum("n").alias("n_replies"),
+        (4.0 * F.count_if("positive") / F.count("*")).alias("mean_answered"),
+        (4.0 * F.sum("n_positive") / F.sum("n")).alias("mean_reply"),
+        F.sum(opposed).alias("n_opposed"))
+
+
+PREVIOUS_MODEL_BEFORE = datetime(2026, 8, 1, tzinfo=timezone.utc)
+
+
+def model_drift_by_request(spark: SparkSession, tables_dir: str,
+                           before: datetime = PREVIOUS_MODEL_BEFORE) -> DataFrame:
+    """Each fetch request's sentiment under the model of all labelled posts and the one before
+    it, fitted on posts created before a given time: request_id, platform, query_text,
+    n_comments, n_positive_previous, n_positive_current, n_changed, mean_previous,
+    mean_current, drift (the means and drift are null without comments)."""
+    history = fresh_dir(spark, "model-history")
+    record_model(spark, history, fit_ngram_before(spark, tables_dir, before))
+    saved_ngram_model(spark, tables_dir, holdout=False)
+    record_model(spark, history, ngram_model_path(spark, tables_dir, holdout=False))
+    previous, current = last_two_models(spark, history)
+
+    comments = all_platform_comments(spark, tables_dir).where("request_id is not null").select(
+        "request_id", clean_full("text").alias("text"))
+    once = previous.transform(comments).select("request_id", "text", F.col("prediction").alias("old"))
+    both = current.transform(once).select("request_id", "old", F.col("prediction").alias("new"))
+    counts = both.groupBy("request_id").agg(
+        F.count("*").alias("n_comments"),
+        F.count_if(F.col("old") == float(POSITIVE)).alias("n_positive_previous"),
+        F.count_if(F.col("new") == float(POSITIVE)).alias("n_positive_current"),
+        F.count_if(F.col("old") != F.col("new")).alias("n_changed"))
+    requests = read_table(spark, tables_dir, "fetch_requests",
+                          ["request_id", "platform", "query_text"])
+    rows = requests.join(counts, "request_id", "left").na.fill(
+        0, ["n_comments", "n_positive_previous", "n_positive_current", "n_changed"])
+    for name in ("previous", "current"):
+        rows = rows.withColumn(f"mean_{name}", F.try_divide(
+            4.0 * F.col(f"n_positive_{name}"), F.col("n_comments")))
+    return rows.withColumn("drift", F.col("mean_current") - F.col("mean_previous"))

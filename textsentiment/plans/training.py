@@ -7,6 +7,8 @@ saved instead of fitting again.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -21,7 +23,7 @@ from textsentiment.operators.models import (baseline_labels, class_probability,
 from textsentiment.operators.split import keyed_split
 from textsentiment.plans.corpus import SPLIT_SEED, TRAIN_TEST_WEIGHTS, split_keys
 from textsentiment.session import fresh_dir, input_identity, stable_dir
-from textsentiment.sources.corpus import labelled_rows
+from textsentiment.sources.corpus import labelled_rows, read_labelled_csv
 from textsentiment.sources.models import load_model, model_exists, save_model
 from textsentiment.sources.tables import read_table, table_path
 
@@ -82,6 +84,48 @@ def fit_ngram_all_rows(spark: SparkSession, tables_dir: str, with_count: bool =
     return (fit, n_rows) if with_count else fit
 
 
+def fit_ngram_before(spark: SparkSession, tables_dir: str, before: datetime) -> str:
+    """Fit the n-gram model on the labelled rows created before a time; returns the path it is
+    saved under. A model saved for the same rows is kept."""
+    path = stable_dir(spark, "ngram-model-before", MODEL_FORMAT, before.isoformat(),
+                      _corpus_identity(spark, tables_dir))
+    if not model_exists(spark, path):
+        save_model(fit_ngram_model(_cleaned(labelled_rows(spark, tables_dir, before))).model, path)
+    return path
+
+
+def train_from_csv(spark: SparkSession, csv_paths: str, train_share: float, test_share: float,
+                   model_path: str) -> DataFrame:
+    """Fit the n-gram model on headerless corpus CSV files and save it, overwriting.
+
+    One row: train_share, n_rows (records), n_labelled, n_train, n_test and accuracy on the
+    test rows, null without any. With no test share, all labelled records are trained on.
+    """
+    records = read_labelled_csv(spark, csv_paths, multi_line=True)
+    n_rows = records.count()
+    rows = _cleaned(records.where(F.col("target").isNotNull()))
+    if test_share > 0:
+        rows = keyed_split(rows, (train_share, test_share), SPLIT_SEED, split_keys(),
+                           ["train", "test"])
+    else:
+        rows = rows.withColumn("split", F.lit("train"))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = fit_ngram_model(rows.where(F.col("split") == "train")).model
+        save_model(model, model_path)
+        n_train = rows.where(F.col("split") == "train").count()
+        n_test, accuracy = 0, None
+        if test_share > 0:
+            n_test, accuracy = model.transform(rows.where(F.col("split") == "test")).agg(
+                F.count("*"), accuracy_expr(F.col("target"), F.col("prediction"))).first()
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame(
+        [(float(train_share), n_rows, n_train + n_test, n_train, n_test, accuracy)],
+        "train_share double, n_rows long, n_labelled long, n_train long, n_test long, "
+        "accuracy double")
+
+
 def saved_ngram_model(spark: SparkSession, tables_dir: str, holdout: bool) -> PipelineModel:
     """The saved n-gram model for this corpus, fitting and saving it first if missing."""
     path = ngram_model_path(spark, tables_dir, holdout)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,10 +27,15 @@ def load_labelled_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return posts.select("post_id", "text", integer_label("polarity").alias("target"))
 
 
-def labelled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows usable for training: post_id, polarity, text, target (never null)."""
-    posts = read_table(spark, tables_dir, "labelled_posts", ["post_id", "polarity", "text"])
-    return (posts.where(F.col("polarity").isNotNull())
+def labelled_rows(spark: SparkSession, tables_dir: str, before: datetime | None = None
+                  ) -> DataFrame:
+    """Rows usable for training: post_id, polarity, text, target (never null); with
+    ``before``, only those created earlier."""
+    posts = read_table(spark, tables_dir, "labelled_posts")
+    if before is not None:
+        posts = posts.where(F.col("created_at") < F.lit(before))
+    return (posts.select("post_id", "polarity", "text")
+            .where(F.col("polarity").isNotNull())
             .withColumn("target", integer_label("polarity")).where(F.col("target").isNotNull()))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsentiment.functions.json import (element_texts, is_valid_json, json_elements,
-                                          json_path_or_empty)
+                                          json_path_or_empty, nested_elements)
 from textsentiment.functions.text import clean_social
 from textsentiment.sources.tables import read_table
 
@@ -35,6 +35,8 @@ SEARCH = PayloadShape("search", "search_responses", "data", ("text",),
 THREADS = PayloadShape("threads", "thread_responses", "items",
                        ("snippet", "topLevelComment", "snippet", "textOriginal"),
                        ("nextPageToken",), ("video_id",))
+REPLIES_PATH = ("replies", "comments")
+REPLY_TEXT_PATH = ("snippet", "textOriginal")
 
 
 def read_responses(spark: SparkSession, tables_dir: str, shape: PayloadShape,
@@ -58,11 +60,13 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 
 def payload_fields(shape: PayloadShape) -> dict:
-    """What can be read from a payload, by name: ``texts``, ``n_comments``, ``next_token`` and
-    ``reason`` ('invalid_json', 'no_array' or null when it can be ingested)."""
+    """What can be read from a payload, by name: ``texts``, ``replies`` (for each comment, the
+    texts that answer it), ``n_comments``, ``next_token`` and ``reason`` ('invalid_json', 'no_array' or null when it can be ingested)."""
     elements = json_elements("payload", shape.array_key)
     return {
         "texts": element_texts(elements, shape.text_path),
+        "replies": F.transform(elements, lambda element: element_texts(
+            nested_elements(element, REPLIES_PATH), REPLY_TEXT_PATH)),
         "n_comments": F.coalesce(F.array_size(elements), F.lit(0)).cast("bigint"),
         "next_token": json_path_or_empty("payload", shape.next_token_path),
         "reason": F.when(~is_valid_json("payload"), F.lit("invalid_json"))

@@ -52,11 +52,21 @@ FETCH_REQUESTS = T.StructType([
     T.StructField("active", T.BooleanType(), True),
 ])
 
+COMMENT_LABELS = T.StructType([
+    T.StructField("label_id", T.LongType(), True),
+    T.StructField("file_name", T.StringType(), True),
+    T.StructField("row_index", T.LongType(), True),
+    T.StructField("polarity", T.StringType(), True),
+    T.StructField("annotator", T.StringType(), True),
+    T.StructField("labelled_at", T.TimestampType(), True),
+])
+
 SCHEMAS = {
     "labelled_posts": LABELLED_POSTS,
     "search_responses": SEARCH_RESPONSES,
     "thread_responses": THREAD_RESPONSES,
     "comment_rows": COMMENT_ROWS,
+    "comment_labels": COMMENT_LABELS,
     "fetch_requests": FETCH_REQUESTS,
 }
 
