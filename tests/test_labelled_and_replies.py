@@ -71,3 +71,25 @@ def test_drift_of_two_models(spark, small_tables_dir):
     for row in rows:
         assert row.n_changed >= abs(row.n_positive_current - row.n_positive_previous)
         assert (row.drift is None) == (row.n_comments == 0)
+
+
+def test_sentiment_of_requests_and_videos(spark, scratch_dir, by_first_word):
+    # Invented responses: one landed twice, one without a request and one without comments.
+    posts = json.dumps({"data": [{"text": "good"}, {"text": "bad"}]})
+    tables = {
+        "search_responses": [(1, 10, None, None, posts), (1, 10, None, None, posts),
+                             (2, None, None, None, posts)],
+        "thread_responses": [(i, 11, video, None, None, json.dumps({"items": items}))
+                             for i, video, items in (
+                                 (5, "v", [thread("good"), thread("good too"), thread("bad")]),
+                                 (6, "v", [thread("bad")]), (7, "w", []))],
+        "fetch_requests": [(i, "search", f"q{i}", 5, None, True) for i in (10, 11, 12)],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{scratch_dir}/{name}.parquet")
+    requests = scoring.sentiment_by_request(spark, scratch_dir).orderBy("request_id").collect()
+    assert [tuple(row) for row in requests] == [
+        (10, "search", "q10", 2, 1, 2.0), (11, "search", "q11", 4, 2, 2.0),
+        (12, "search", "q12", 0, 0, None)]
+    videos = scoring.sentiment_by_video(spark, scratch_dir).collect()
+    assert [tuple(row) for row in videos] == [("v", 2, 4, 2, 2.0)]

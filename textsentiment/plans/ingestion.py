@@ -279,25 +279,29 @@ EXPORT_COMMENTS_CSV_SQL = ("SELECT response_id, row_index, text, target FROM ("
 # Keyed merge of newly landed responses -------------------------------------------------
 
 COMMENT_KEY = ("source", "response_id", "row_index")
+COMMENTS_TABLE = "source string, response_id long, row_index long, text string, target int"
+# Response ids rise with time by about 2^48 in 19 hours, so a partition holds three days.
+RESPONSE_ID_RANGE = 1 << 50
 
 
 def merge_response_batch(spark: SparkSession, table_dir: str, search_batch: DataFrame,
-                         thread_batch: DataFrame, buckets: int = 16) -> None:
+                         thread_batch: DataFrame, id_range: int = RESPONSE_ID_RANGE) -> None:
     """Merge the comments of newly landed responses into the persistent comments table
     keyed by (source, response_id, row_index). A response landed again, or a batch run
-    again, replaces its rows with equal ones instead of adding copies."""
+    again, replaces its rows with equal ones instead of adding copies. Only the ranges of
+    ``id_range`` response ids that the batch falls into are rewritten."""
     parts = []
     for shape, batch in ((SEARCH, search_batch), (THREADS, thread_batch)):
         comments = comment_rows_from_responses(distinct_responses(batch), shape)
         parts.append(comments.select(F.lit(shape.platform).alias("source"), "response_id",
                                      "row_index", "text", "target"))
     merge_into(spark, table_dir, parts[0].unionByName(parts[1]), COMMENT_KEY, "source",
-               buckets)
+               "response_id", id_range)
 
 
 def read_comments_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The persistent comments table: source, response_id, row_index, text, target."""
-    return read_merged(spark, table_dir).select(*COMMENT_KEY, "text", "target")
+    return read_merged(spark, table_dir, COMMENTS_TABLE).select(*COMMENT_KEY, "text", "target")
 
 
 def _first_copies_sql(platform: str, table: str, array_key: str) -> str:
