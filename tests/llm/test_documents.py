@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from textsentiment.llm import near_duplicates
+from textsentiment.llm import code_search, near_duplicates
 from textsentiment.llm.chat import format_conversations, read_back
 from textsentiment.llm.code_search import binary_codes, nearest_rows
 from textsentiment.llm.license_scan import scan_licenses
@@ -133,6 +133,10 @@ def test_chat_windows_read_back(spark):
         None: 1, 1: 2}
 
 
+def differing_bits(one, other):
+    return sum(((a ^ b) & 0xFFFFFFFF).bit_count() for a, b in zip(one, other, strict=True))
+
+
 def test_code_search_is_exact(spark):
     draw = np.random.default_rng(8)
     vectors = [(i, draw.normal(size=8).tolist()) for i in range(300)]
@@ -144,7 +148,29 @@ def test_code_search_is_exact(spark):
     for row in nearest_rows(codes, codes.where(F.col("vec_id") % 40 == 0), 5).collect():
         found.setdefault(row.query_id, []).append((row.rank, row.distance, row.vec_id))
     for query, rows in found.items():
-        want = sorted(((all_codes[query] ^ code).bit_count(), key)
+        want = sorted((differing_bits(all_codes[query], code), key)
                       for key, code in all_codes.items() if key != query)[:5]
         assert [row[1:] for row in sorted(rows)] == want
     assert len(found) == 8
+
+
+def test_near_copies_are_found_without_a_full_comparison(spark, monkeypatch):
+    draw = np.random.default_rng(4)
+    centres = draw.normal(size=(4, 64))
+    vectors = [(i, (centres[i % 4] + draw.normal(size=64) * 0.02).tolist()) for i in range(80)]
+    codes = binary_codes(spark.createDataFrame(vectors, "vec_id long, embedding array<double>"))
+    looked_up = sorted(map(tuple, nearest_rows(codes, codes, 5).collect()))
+    monkeypatch.setattr(code_search, "MOST_MET", 0)
+    assert looked_up == sorted(map(tuple, nearest_rows(codes, codes, 5).collect()))
+    assert len(looked_up) == 400
+
+
+def test_nearest_codes_are_mostly_the_nearest_embeddings(spark):
+    vectors = np.random.default_rng(9).normal(size=(1000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    codes = binary_codes(spark.createDataFrame(
+        list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>"))
+    found = nearest_rows(codes, codes.where("vec_id < 50")).collect()
+    near = np.argsort(-(vectors[:50] @ vectors.T), axis=1)[:, 1:11]
+    assert len(found) == 500
+    assert sum(row.vec_id in near[row.query_id] for row in found) > 350

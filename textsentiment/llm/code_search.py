@@ -1,10 +1,13 @@
 """Exact nearest neighbours among binary codes of embeddings.
 
-A code is the signs of an embedding's products with fixed random directions. Codes are indexed
-by segments. Step r looks up, in every segment, all values that differ from the query's in r
-bits. A code not met by then differs in more than r bits of each segment, so every code within
-Hamming distance SEGMENTS * (r + 1) - 1 has been met, and a query ends as soon as its k-th
-found distance is at most that.
+A code is the signs of an embedding's products with fixed random directions. The angle between
+two embeddings shows in the share of bits that differ, and the more bits, the more closely.
+
+Codes are indexed by segments. For a query, all values that differ from its own in one bit at
+most are looked up in every segment. A code not met by then differs in two bits or more of each
+segment, so every code within Hamming distance COVERED has been met, and a query ends there if
+that many bits hold its k neighbours. All other queries are compared with every code, block by
+block.
 
 Rows with the same code are searched as one.
 """
@@ -12,69 +15,127 @@ Rows with the same code are searched as one.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textsentiment.llm.storage import read_corpus, stored
 
-SEGMENTS = 2
-SEGMENT_BITS = 16
+SEGMENTS = 128
+SEGMENT_BITS = 32
+BITS = SEGMENTS * SEGMENT_BITS
+COVERED = 2 * SEGMENTS - 1
+# A query whose values meet more segments than this is compared with every code instead.
+MOST_MET = 100 * SEGMENTS
+BLOCK = 4096
+SLICE = 1024
 NEIGHBOURS = 10
 QUERY_EVERY = 20
 
 
+def _directions(size: int) -> np.ndarray:
+    """Random directions, one for each bit. They are drawn in sets at right angles to each
+    other, which measure an angle more closely than independent ones."""
+    high = max(size, 1)
+    wide = min(high, BITS)
+    drawn = np.random.default_rng(11).normal(size=(-(-BITS // wide), high, wide))
+    return np.concatenate(list(np.linalg.qr(drawn)[0]), axis=1)[:size, :BITS]
+
+
 def binary_codes(vectors: DataFrame) -> DataFrame:
     """(vec_id, code) for each row with an id and an embedding without nulls; others have no
-    code. Embeddings of any length can be mixed."""
-    bits = SEGMENTS * SEGMENT_BITS
-
+    code. A code is an array with an integer for each segment. Embeddings of any length can be
+    mixed."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         directions: dict[int, np.ndarray] = {}
         for batch in batches:
             lists = batch.column(1)
             values = lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
             sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-            ends, codes = np.cumsum(sizes), np.zeros(len(sizes), np.int64)
+            ends, codes = np.cumsum(sizes), np.zeros((len(sizes), SEGMENTS), np.int32)
             for size in np.unique(sizes):
                 if size not in directions:
-                    directions[size] = np.random.default_rng(11).normal(size=(size, bits))
-                rows = np.flatnonzero(sizes == size)
-                matrix = values[(ends[rows] - size)[:, None] + np.arange(size)]
-                signs = (matrix @ directions[size] > 0).astype(np.int64)
-                codes[rows] = signs @ (1 << np.arange(bits))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes)],
-                                             ["vec_id", "code"])
+                    directions[size] = _directions(size)
+                same = np.flatnonzero(sizes == size)
+                for rows in np.split(same, range(SLICE, len(same), SLICE)):
+                    matrix = values[(ends[rows] - size)[:, None] + np.arange(size)]
+                    codes[rows] = np.packbits(matrix @ directions[size] > 0, axis=1).view(np.int32)
+            starts = pa.array(np.arange(len(sizes) + 1) * SEGMENTS, pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.ListArray.from_arrays(starts, pa.array(codes.ravel()))],
+                ["vec_id", "code"])
 
     whole = "vec_id is not null and embedding is not null and not exists(embedding, x -> x is null)"
     return vectors.where(whole).select("vec_id", "embedding").mapInArrow(
-        encode, "vec_id long, code long")
-
-
-def _by_segment(codes: DataFrame, code: str) -> DataFrame:
-    """One row for each code and segment, with the segment's number and its value (place)."""
-    values = [F.struct(F.lit(i).alias("number"), F.shiftright(code, SEGMENT_BITS * i).bitwiseAND(
-        (1 << SEGMENT_BITS) - 1).alias("place")) for i in range(SEGMENTS)]
-    return codes.select("*", F.inline(F.array(*values)))
-
-
-def _flips(bits: int) -> Column:
-    """All segment values with so many bits set."""
-    masks = [sum(1 << i for i in chosen) for chosen in combinations(range(SEGMENT_BITS), bits)]
-    return F.split(F.lit(",".join(map(str, masks))), ",").cast("array<int>")
-
-
-def _nearest(found: DataFrame, k: int) -> DataFrame:
-    """The nearest codes of each query that stand for k rows or more, with all codes as near as
-    the last of them. `within` counts the rows up to a code's distance."""
-    ordered = Window.partitionBy("query").orderBy("distance")
-    nearer = F.sum("held").over(ordered.rangeBetween(Window.unboundedPreceding, -1))
-    within = F.sum("held").over(ordered.rangeBetween(Window.unboundedPreceding, 0))
-    return found.withColumn("nearer", F.coalesce(nearer, F.lit(0))).withColumn(
-        "within", within).where(F.col("nearer") < k).drop("nearer")
+        encode, "vec_id long, code array<int>")
+
+
+def _looked_up(asked: DataFrame, index: DataFrame) -> DataFrame:
+    """(query, number, first, held, distance) of all codes that have a segment within one bit of
+    the query's, for queries that meet at most MOST_MET segments."""
+    places = index.select("number", F.posexplode("code").alias("segment", "place"))
+    flips = np.append(0, 1 << np.arange(SEGMENT_BITS)).astype(np.uint32).view(np.int32)
+    flipped = F.explode(F.array(*[F.lit(int(flip)) for flip in flips]))
+    probes = asked.select("query", F.posexplode("code").alias("segment", "own")).select(
+        "query", "segment", "own", flipped.alias("flip")).select(
+        "query", "segment", F.col("own").bitwiseXOR(F.col("flip")).alias("place"))
+    sizes = places.groupBy("segment", "place").agg(F.count("*").alias("codes"))
+    met = stored(probes.join(sizes, ["segment", "place"]), "met-segments")
+    few = met.groupBy("query").agg(F.sum("codes").alias("codes")).where(
+        F.col("codes") <= MOST_MET).select("query")
+    pairs = met.drop("codes").join(few, "query", "left_semi").join(
+        places, ["segment", "place"]).select("query", "number").distinct()
+    # Spark widens a negative integer before it counts its bits.
+    differing = F.aggregate(F.zip_with("asked", "code", lambda a, b: F.bit_count(
+        a.bitwiseXOR(b).cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))), F.lit(0),
+        lambda total, bits: total + bits)
+    return pairs.join(asked.withColumnRenamed("code", "asked"), "query").join(
+        index, "number").select("query", "number", "first", "held", differing.alias("distance"))
+
+
+def _compared(asked: DataFrame, index: DataFrame, k: int) -> DataFrame:
+    """(query, number, first, distance) of the k nearest codes, and more, of every query. Codes
+    at one distance are ordered by `first`."""
+    ask_blocks, code_blocks = (max(1, -(-table.count() // BLOCK)) for table in (asked, index))
+
+    def dealt(number: str, blocks: int):
+        return F.pmod(F.xxhash64(number), F.lit(blocks)).cast("int")
+
+    def every(blocks: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    rows = asked.select(
+        F.lit(True).alias("asks"), F.col("query").alias("number"), F.lit(0).cast("long")
+        .alias("first"), "code", dealt("query", ask_blocks).alias("one"),
+        every(code_blocks).alias("other")).unionByName(index.select(
+            F.lit(False).alias("asks"), "number", "first", "code", every(ask_blocks).alias("one"),
+            dealt("number", code_blocks).alias("other")))
+
+    def signs(codes: np.ndarray) -> np.ndarray:
+        return np.unpackbits(codes.view(np.uint8), axis=1).astype(np.float32) * 2 - 1
+
+    def compare(block: pa.Table) -> pa.Table:
+        asks, number, first = (block.column(name).to_numpy() for name in (
+            "asks", "number", "first"))
+        codes = block.column("code").combine_chunks().flatten().to_numpy().reshape(-1, SEGMENTS)
+        one, other = np.flatnonzero(asks), np.flatnonzero(~asks)
+        other = other[np.argsort(first[other], kind="stable")]
+        found, kept = [], min(k, len(other))
+        against = signs(codes[other]).T
+        for part in np.split(one, range(SLICE, len(one), SLICE)) if kept else []:
+            distance = ((BITS - signs(codes[part]) @ against) / 2).astype(np.int64)
+            order = distance * len(other) + np.arange(len(other))
+            order = np.partition(order, kept - 1, axis=1)[:, :kept].ravel()
+            near = other[order % len(other)]
+            found.append((np.repeat(number[part], kept), number[near], first[near],
+                          order // len(other)))
+        columns = [np.concatenate(c) for c in zip(*found)] or [np.zeros(0, np.int64)] * 4
+        return pa.table(columns, ["query", "number", "first", "distance"])
+
+    return rows.groupBy("one", "other").applyInArrow(
+        compare, "query long, number long, first long, distance long")
 
 
 def nearest_rows(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
@@ -88,32 +149,25 @@ def nearest_rows(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> D
     order = Window.partitionBy("code").orderBy("vec_id")
     members = stored(codes.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1),
                      "code-members")
-    index = stored(members.groupBy("code").agg(F.max("n").alias("held")), "codes")
-    open_queries = queries.select(F.col("code").alias("query")).distinct()
-    found = done = None
-    for bits in range(SEGMENT_BITS + 1):
-        covered = SEGMENTS * (bits + 1) - 1
-        probes = _by_segment(open_queries, "query").withColumn(
-            "flip", F.explode(_flips(bits))).withColumn(
-            "place", F.col("place").bitwiseXOR(F.col("flip"))).drop("flip")
-        met = probes.join(_by_segment(index, "code"), ["number", "place"]).select(
-            "query", "code", "held",
-            F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance"))
-        if found is not None:
-            met = met.unionByName(found.join(open_queries, "query", "left_semi"))
-        found = stored(_nearest(met.distinct(), k + 1).withColumn(
-            "ends", (F.col("within") > k) & (F.col("distance") <= covered)),
-            "found-codes")
-        ended = found.where("ends").select("query").distinct()
-        part = found.join(ended, "query", "left_semi")
-        done = part if done is None else done.unionByName(part)
-        found = found.drop("within", "ends")
-        open_queries = stored(open_queries.join(ended, "query", "left_anti"), "open-queries")
-        if open_queries.isEmpty():
-            break
-    done = done.drop("within", "ends").unionByName(found.join(open_queries, "query", "left_semi"))
-    rows = done.join(members.drop("n"), "code").select("query", "vec_id", "distance")
-    pairs = queries.select(F.col("vec_id").alias("query_id"), F.col("code").alias("query")).join(
+    number = F.monotonically_increasing_id()
+    index = stored(members.groupBy("code").agg(
+        F.min("vec_id").alias("first"), F.max("n").alias("held")).withColumn("number", number),
+        "codes")
+    asked = stored(queries.select("code").distinct().withColumn("query", number), "asked-codes")
+
+    met = stored(_looked_up(asked, index).where(F.col("distance") <= COVERED), "met-codes")
+    ended = met.groupBy("query").agg(F.sum("held").alias("rows")).where(
+        F.col("rows") > k).select("query")
+    columns = ["query", "number", "first", "distance"]
+    rest = stored(asked.join(ended, "query", "left_anti"), "open-queries")
+    found = met.join(ended, "query", "left_semi").select(*columns).unionByName(
+        _compared(rest, index, k + 1))
+    # The first k + 1 codes in this order hold the first k + 1 rows.
+    place = F.row_number().over(Window.partitionBy("query").orderBy("distance", "first"))
+    near = found.withColumn("place", place).where(F.col("place") <= k + 1)
+    rows = near.join(index.select("number", "code"), "number").join(members, "code").select(
+        "query", "vec_id", F.col("distance").cast("int").alias("distance"))
+    pairs = queries.join(asked, "code").select(F.col("vec_id").alias("query_id"), "query").join(
         rows, "query").where("query_id <> vec_id").groupBy("query_id", "vec_id").agg(
         F.min("distance").alias("distance"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
