@@ -133,6 +133,22 @@ def test_chat_windows_read_back(spark):
         None: 1, 1: 2}
 
 
+def test_chat_windows_are_full(spark):
+    # Chat turns made up for the test: 20 tokens each with their markers, and a longer one.
+    turns = [(talk, turn, "assistant" if turn % 2 else "user" if turn else "system",
+              "x" * (48 if (talk, turn) != (2, 30) else 1200))
+             for talk, count in ((1, 10), (2, 60), (3, 11)) for turn in range(count)]
+    frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    windows = {}
+    for row in format_conversations(frame, 200, 60).orderBy("conv_id", "window").collect():
+        windows.setdefault(row.conv_id, []).append((row.tokens, row.n_repeated))
+    assert windows[1] == [(200, 0)]
+    assert windows[3] == [(200, 0), (200, 9)]
+    # The long turn stands alone with the opening, and does not fit as the next one's history.
+    assert [tokens for tokens, _ in windows[2] if tokens != 200] == [20 + 308, 20 + 6 * 20]
+    assert sum(len(row.loss) for row in format_conversations(frame, 200, 60).collect()) == 40
+
+
 def differing_bits(one, other):
     return sum(((a ^ b) & 0xFFFFFFFF).bit_count() for a, b in zip(one, other, strict=True))
 

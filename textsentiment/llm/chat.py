@@ -1,8 +1,9 @@
 """Format conversations as training windows of a bounded number of tokens.
 
-Running sums of the turns' tokens place each turn in a window. Windows begin and end at turns.
-An opening system turn is part of every window, and a window repeats the last few turns before
-it as context. Each assistant turn is a target in one window only; repeats are masked.
+Running sums of the turns' tokens place each turn in a window. Windows begin and end at turns, and
+each takes as many new turns as fit. An opening system turn is part of every window, and a later
+window leaves room for some history: it repeats the turns before its new ones until it is full.
+Each assistant turn is a target in one window only; repeats are masked.
 
 A turn is written `<turn:role>text</turn>`. Inside roles and texts `&`, `<` and `>` become
 `&amp;`, `&lt;` and `&gt;`, so no text can hold a marker, and the texts can be read back.
@@ -17,6 +18,9 @@ WINDOW_TOKENS = 4096
 HISTORY_TOKENS = 512
 MARKER_TOKENS = 8
 BLOCK_TURNS = 64
+# The history of a window reaches back over so many earlier ones. As two neighbouring windows
+# have too many new turns for one, it is full by then.
+EARLIER_WINDOWS = 3
 
 _ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"))
 
@@ -56,16 +60,61 @@ def placed_turns(conversations: DataFrame) -> DataFrame:
     blocks = turns.groupBy("talk", "block").agg(
         F.count("*").alias("n"), F.sum("tokens").alias("sum")).select(
         "talk", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("turns_before"),
-        F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("sum_before"),
-        F.sum("sum").over(Window.partitionBy("talk")).alias("talk_tokens"))
+        F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("sum_before"))
     return turns.withColumn("n", F.count("*").over(inside)).withColumn(
         "sum", F.coalesce(F.sum("tokens").over(inside), F.lit(0))).join(
         blocks, ["talk", "block"]).select(
-        "talk", "conv_id", "role", "text", "tokens", "talk_tokens",
+        "talk", "conv_id", "role", "text", "tokens",
         (F.col("turns_before") + F.col("n")).alias("place"),
         (F.col("sum_before") + F.col("sum")).alias("before"))
 
 
+def _is_opening() -> Column:
+    return (F.col("place") == 0) & (F.col("role") == "system")
+
+
+def window_places(turns: DataFrame, window_tokens: int, history_tokens: int) -> DataFrame:
+    """The places of the turns that each window may hold: talk, window, place, first (place of
+    its first new turn), start (tokens before that turn), room (tokens left for history).
+
+    Where a window begins depends on the one before, so a conversation's token counts, but not
+    its texts, are gone through in one row.
+    """
+    # Blocks first, so that a long conversation sends few rows to one task.
+    talks = turns.groupBy("talk", F.floor(F.col("place") / BLOCK_TURNS).alias("block")).agg(
+        F.sort_array(F.collect_list(F.struct("place", "before", "tokens"))).alias("turns"),
+        F.max(F.when(_is_opening(), F.col("tokens"))).alias("opening")).groupBy("talk").agg(
+        F.flatten(F.sort_array(F.collect_list("turns"))).alias("turns"),
+        F.coalesce(F.max("opening"), F.lit(0)).alias("opening"))
+    free = F.lit(window_tokens) - F.col("opening")
+    later = free - F.least(F.lit(history_tokens), F.floor(free / 2))
+
+    def add(starts: Column, turn: Column) -> Column:
+        start = F.element_at(starts, -1)["start"]
+        most = F.when(F.size(starts) == 1, F.lit(window_tokens)).otherwise(later)
+        begins = (turn["before"] > F.greatest(start, F.col("opening"))) & (
+            turn["before"] + turn["tokens"] - start > most)
+        return F.when(begins, F.array_append(starts, F.struct(
+            turn["place"].alias("first"), turn["before"].alias("start")))).otherwise(starts)
+
+    zero = F.array(F.struct(F.lit(0).alias("first"), F.lit(0).alias("start"))).cast(
+        "array<struct<first:bigint,start:bigint>>")
+    last = F.element_at("turns", -1)
+    end = F.struct((last["place"] + 1).alias("first"), (last["before"] + last["tokens"])
+                   .alias("start"))
+    bounds = talks.select("talk", free.alias("free"), F.array_append(
+        F.aggregate("turns", zero, add), end).alias("bounds"))
+    spans = bounds.select("talk", "free", "bounds", F.explode(F.sequence(
+        F.lit(0), F.size("bounds") - 2)).alias("window"))
+    own, following = F.get("bounds", F.col("window")), F.get("bounds", F.col("window") + 1)
+    earliest = F.get("bounds", F.greatest(F.col("window") - EARLIER_WINDOWS, F.lit(0)))
+    return spans.select(
+        "talk", "window", own["first"].alias("first"), own["start"].alias("start"),
+        (F.col("free") - following["start"] + own["start"]).alias("room"),
+        F.explode(F.array_union(F.array(F.lit(0).cast("long")), F.sequence(
+            earliest["first"], following["first"] - 1))).alias("place"))
+
+
 def format_conversations(conversations: DataFrame, window_tokens: int = WINDOW_TOKENS,
                          history_tokens: int = HISTORY_TOKENS) -> DataFrame:
     """One row for each window.
@@ -76,26 +125,21 @@ def format_conversations(conversations: DataFrame, window_tokens: int = WINDOW_T
 
     `conversations` needs conv_id, turn, role and text; other columns are ignored. Turns are
     ordered by turn, null turns first, then by role and text, and repeated rows are turns of
-    their own. Null roles and texts are empty. A window stays within `window_tokens` unless
-    one of its turns is longer than a third of them; a turn is never cut. An empty table
-    gives no rows.
+    their own. Null roles and texts are empty. A conversation that fits in
+    `window_tokens` is one window. Later windows keep `history_tokens` free for history, or half
+    of what the opening leaves if that is less. A window stays within `window_tokens` unless one
+    new turn and the opening are longer; a turn is never cut. An empty table gives no rows.
     """
     turns = placed_turns(conversations)
-    opening = (F.col("place") == 0) & (F.col("role") == "system")
-    # What a span holds may run over its end by a turn, and so may its history.
-    step = (window_tokens - history_tokens) // 3
-    own = F.floor(F.col("before") / step)
-    last = F.floor((F.col("talk_tokens") - 1) / step)
-    is_history = (own + 1) * step - F.col("before") <= history_tokens
-    windows = F.when(opening, F.sequence(F.lit(0), last)).when(
-        is_history, F.array(own, own + 1)).otherwise(F.array(own))
-    dealt = turns.select("*", own.alias("own"), F.explode(windows).alias("window")).withColumn(
-        "repeated", F.col("window") != F.col("own"))
+    history = F.col("start") - F.col("before") <= F.col("room")
+    dealt = turns.join(window_places(turns, window_tokens, history_tokens), ["talk", "place"]).where(
+        (F.col("place") >= F.col("first")) | _is_opening() | history).withColumn(
+        "repeated", F.col("place") < F.col("first"))
     turn = F.struct("place", "role", "text", "repeated", "tokens")
     grouped = dealt.groupBy("talk", "conv_id", "window").agg(
         F.sort_array(F.collect_list(turn)).alias("turns"),
         F.sum("tokens").alias("tokens"), F.sum(F.col("repeated").cast("int")).alias("n_repeated"))
-    written = grouped.where(F.col("n_repeated") < F.size("turns")).withColumn(
+    written = grouped.withColumn(
         "parts", F.transform("turns", lambda t: F.struct(
             F.concat(F.lit("<turn:"), escaped(t["role"]), F.lit(">")).alias("open"),
             escaped(t["text"]).alias("text"),
