@@ -110,6 +110,16 @@ def test_license_notices(spark):
     assert scan_licenses(rows.limit(0)).count() == 0
 
 
+def test_repeated_or_reordered_words_are_no_notice(spark):
+    notice = "this work is licensed under a creative commons attribution"
+    texts = ["this work is " * 5, "of this software " * 13, f"{notice} {notice}",
+             notice.replace("under", "now under"),
+             "creative commons attribution under a creative is licensed under this work is"]
+    rows = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCUMENT)
+    assert {r.doc_id: r.labels for r in scan_licenses(rows).collect()} == {
+        0: "", 1: "", 2: "cc-by", 3: "cc-by", 4: ""}
+
+
 def test_chat_windows_read_back(spark):
     import hashlib
 

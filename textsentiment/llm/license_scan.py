@@ -3,7 +3,8 @@
 Every run of GRAM_WORDS words of every document is joined with the same runs of known notices.
 A match votes for the diagonal `place in text - place in notice`: an unbroken notice puts all
 its votes on one diagonal, and one with words added or left out spreads them over neighbouring
-diagonals, which are merged. A notice counts as found when enough of its runs are there.
+diagonals, which are merged. Then the text is compared with the notice run by run: a notice
+counts as found when enough of its different runs are there in its own order.
 """
 
 from __future__ import annotations
@@ -56,6 +57,26 @@ def notice_grams(spark: SparkSession, phrases: dict[str, str], notices: dict[str
         rows, "gram string, notice int, label string, exact boolean, at int, n_grams int")
 
 
+def runs_in_order(matches: Column, n_grams: Column) -> Column:
+    """The most matches (place, at), sorted, that follow each other in both the text and the
+    notice, with at most NEAR_DIAGONALS words added or left out between two of them."""
+    def add(state: Column, match: Column) -> Column:
+        # Matches further back are too far away to be followed by this one.
+        recent = F.filter(state["recent"], lambda r: match["place"] - r["place"]
+                          <= n_grams + NEAR_DIAGONALS)
+        shift = match["place"] - match["at"]
+        before = F.filter(recent, lambda r: (r["place"] < match["place"]) & (
+            r["at"] < match["at"]) & (F.abs(shift - r["place"] + r["at"]) <= NEAR_DIAGONALS))
+        length = F.coalesce(F.array_max(F.transform(before, lambda r: r["length"])), F.lit(0)) + 1
+        return F.struct(F.array_append(recent, F.struct(
+            match["place"].alias("place"), match["at"].alias("at"), length.alias("length")))
+            .alias("recent"), F.greatest(state["most"], length).alias("most"))
+
+    start = F.struct(F.array().cast("array<struct<place:int,at:int,length:int>>").alias("recent"),
+                     F.lit(0).alias("most"))
+    return F.aggregate(matches, start, add)["most"]
+
+
 def scan_licenses(documents: DataFrame, phrases: dict[str, str] | None = None,
                   notices: dict[str, str] | None = None) -> DataFrame:
     """One row for each row of `documents`.
@@ -85,20 +106,27 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] | None = None,
     document = ["doc_id", "content"]
     diagonal = matched.groupBy(*document, "notice", "label", "exact", "n_grams",
                                (F.col("place") - F.col("at")).alias("diagonal")).agg(
-        F.count_distinct("at").alias("votes"), F.count("*").alias("n_rows"))
+        F.collect_set("at").alias("ats"), F.count("*").alias("n_rows")).withColumn(
+        "votes", F.size("ats"))
     along = Window.partitionBy(*document, "notice").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(along) > NEAR_DIAGONALS
     merged = diagonal.withColumn("part", F.sum(F.coalesce(apart, F.lit(True)).cast("int"))
                                  .over(along)).groupBy(
         *document, "notice", "label", "exact", "n_grams", "part").agg(
-        F.sum("votes").alias("votes"), F.max("n_rows").alias("n_rows"),
+        F.collect_list(F.struct("diagonal", "ats")).alias("runs"), F.max("n_rows").alias("n_rows"),
         F.sum((F.col("votes") == F.col("n_grams")).cast("int")).alias("whole"),
         F.min(F.when(F.col("votes") == F.col("n_grams"), F.col("diagonal"))).alias("first"),
         F.max(F.when(F.col("votes") == F.col("n_grams"), F.col("diagonal"))).alias("last"))
 
     ending, exact = F.col("notice") < 0, F.col("exact") & (F.col("whole") > 0)
-    covered = F.least(F.lit(1.0), F.col("votes") / F.col("n_grams"))
-    held = exact | (~ending & ~F.col("exact") & (covered >= LEAST_COVERED))
+    different = F.size(F.array_distinct(F.flatten("runs.ats")))
+    matches = F.array_sort(F.flatten(F.transform("runs", lambda run: F.transform(
+        run["ats"], lambda at: F.struct((run["diagonal"] + at).alias("place"), at.alias("at"))))))
+    merged = merged.withColumn("covered", F.when(exact, F.lit(1.0)).when(
+        ~ending & ~F.col("exact") & (different / F.col("n_grams") >= LEAST_COVERED),
+        runs_in_order(matches, F.col("n_grams")) / F.col("n_grams")).otherwise(F.lit(0.0)))
+    covered = F.col("covered")
+    held = covered >= LEAST_COVERED
 
     def joined(condition: Column) -> Column:
         return F.array_join(F.array_sort(F.collect_set(F.when(condition, F.col("label")))), ",")
