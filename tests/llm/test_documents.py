@@ -53,6 +53,16 @@ def test_groups_equal_all_pairs(spark, monkeypatch):
     assert group_near_duplicates(rows.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    one, other = (" ".join(f"{name}{i}" for i in range(40)) for name in "ab")
+    rows = spark.createDataFrame(
+        [(5, one, None, None), (3, one, None, None), (3, one, None, None), (None, one, None, None),
+         (None, other, None, None), (None, other, None, None), (7, "", None, None),
+         (7, "", None, None)], DOCUMENT)
+    kept = [(r.doc_id, r.text) for r in without_near_duplicates(rows).collect()]
+    assert sorted(kept, key=str) == [(3, one), (7, ""), (7, ""), (None, other)]
+
+
 def test_rules_count_whole_texts(spark):
     draw = random.Random(3)
     texts = [None, "", "a b " * 40, "x\nx\n\n \nx #$", *(" ".join(

@@ -248,9 +248,21 @@ def group_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WOR
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """The rows of `documents` with one document of each group, and all their columns."""
-    dropped = group_near_duplicates(documents).where("not kept").select("doc_id").distinct()
-    return same_columns(documents.join(dropped, "doc_id", "left_anti"), documents)
+    """The rows of `documents` with one row of each group, and all their columns.
+
+    That is a row with the group's least doc_id; one with a null doc_id stays only if all of the
+    group have none. Rows are told apart even if they share a doc_id. Rows without words stay.
+    """
+    row = free_name(documents, "row")
+    # Stored, as the numbers could differ when the table is read again.
+    rows = stored(documents.withColumn(row, F.monotonically_increasing_id()), "numbered-rows")
+    groups = stored(group_near_duplicates(rows.select(F.col(row).alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("number"), "component_id"), "row-groups")
+    named = groups.join(rows.select(F.col(row).alias("number"), "doc_id"), "number")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "number"))
+    kept = named.groupBy("component_id").agg(first["number"].alias("number")).select("number")
+    dropped = groups.join(kept, "number", "left_anti").select(F.col("number").alias(row))
+    return same_columns(rows.join(dropped, row, "left_anti"), documents)
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
