@@ -53,6 +53,15 @@ def test_groups_equal_all_pairs(spark, monkeypatch):
     assert group_near_duplicates(rows.limit(0)).count() == 0
 
 
+def test_links_near_a_low_threshold(spark):
+    # Pairs of 300 words each that share 204: a similarity of 51.5%.
+    texts = [" ".join(f"p{pair}w{i}" for i in range(start, start + 300))
+             for pair in range(20) for start in (0, 96)]
+    rows = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCUMENT)
+    found = {r.doc_id: r.component_id for r in group_near_duplicates(rows, 1, 50).collect()}
+    assert found == {i: i - i % 2 for i in range(40)}
+
+
 def test_one_row_of_each_group_stays(spark):
     one, other = (" ".join(f"{name}{i}" for i in range(40)) for name in "ab")
     rows = spark.createDataFrame(

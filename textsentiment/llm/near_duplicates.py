@@ -14,6 +14,7 @@ long ones. So no link is lost and no long list is expanded into its pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,9 +30,6 @@ from textsentiment.llm.storage import free_name, read_corpus, same_columns, stor
 SKETCH = 64
 SIMILAR_PERCENT = 80
 SHINGLE_WORDS = 5
-# Two sets of similarity 0.8 share about 0.8 of their sketches or more; this is four standard
-# deviations less. The same margin holds for the similarity that two sketches estimate.
-LEAST_SHARED = 0.6
 SLICE = 1_000_000
 BLOCK = 512
 COLUMNS = 8192
@@ -66,12 +64,22 @@ def _full_sets(size: int):
     return full
 
 
+def least_shared(percent: int) -> float:
+    """The least share of their sketches that similar sets have in common.
+
+    Two sets of similarity s share about s of their sketches or more; this is four standard
+    deviations less. The same margin holds for the similarity that two sketches estimate.
+    """
+    similar = percent / 100
+    return max(0.0, similar - 4 * math.sqrt(similar * (1 - similar) / SKETCH))
+
+
 def _indexed_values(percent: int) -> Column:
     """How many retained values, rarest first, must be indexed so that no similar set is
     missed. A small set's sketch, and that of any similar one, is the whole set."""
     n, kept = F.col("n_shingles"), F.least(F.col("n_shingles"), F.lit(SKETCH))
     return F.when(100 * n <= percent * SKETCH, n - F.ceil(n * percent / 100) + 1).otherwise(
-        kept - int(LEAST_SHARED * SKETCH) + 1)
+        kept - int(least_shared(percent) * SKETCH) + 1)
 
 
 def inverted_lists(distinct: DataFrame, percent: int) -> DataFrame:
@@ -106,7 +114,7 @@ def confirmed(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: i
     rough = pairs.join(side(sketches, "a", "sketch"), "a").join(side(sketches, "b", "sketch"), "b")
     joint = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
     common = F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), joint))
-    likely = rough.where(common >= LEAST_SHARED * F.size(joint)).select("a", "b")
+    likely = rough.where(common >= least_shared(percent) * F.size(joint)).select("a", "b")
     exact = likely.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     total = F.size("shingles_a") + F.size("shingles_b")
