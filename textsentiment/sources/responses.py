@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsentiment.functions.json import (element_texts, is_valid_json, json_elements,
-                                          json_path_or_empty, nested_elements)
+from textsentiment.functions.json import (allow_repeated_keys, element_texts, elements,
+                                          parsed_json, text_or_empty)
 from textsentiment.functions.text import clean_social
 from textsentiment.sources.tables import read_table
 
@@ -59,26 +59,29 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.groupBy("response_id").agg(first).select("response_id", "_first.*")
 
 
-def payload_fields(shape: PayloadShape) -> dict:
-    """What can be read from a payload, by name: ``texts``, ``replies`` (for each comment, the
-    texts that answer it), ``n_comments``, ``next_token`` and ``reason`` ('invalid_json', 'no_array' or null when it can be ingested)."""
-    elements = json_elements("payload", shape.array_key)
+def payload_fields(shape: PayloadShape, page: str) -> dict:
+    """What can be read from a parsed payload, by name: ``texts``, ``replies`` (for each comment,
+    the texts that answer it), ``n_comments``, ``next_token`` and ``reason`` ('invalid_json',
+    'no_array' or null when it can be ingested)."""
+    found = elements(page, [shape.array_key])
     return {
-        "texts": element_texts(elements, shape.text_path),
-        "replies": F.transform(elements, lambda element: element_texts(
-            nested_elements(element, REPLIES_PATH), REPLY_TEXT_PATH)),
-        "n_comments": F.coalesce(F.array_size(elements), F.lit(0)).cast("bigint"),
-        "next_token": json_path_or_empty("payload", shape.next_token_path),
-        "reason": F.when(~is_valid_json("payload"), F.lit("invalid_json"))
-                   .when(elements.isNull(), F.lit("no_array")),
+        "texts": element_texts(found, shape.text_path),
+        "replies": F.transform(found, lambda element: F.coalesce(
+            element_texts(elements(element, REPLIES_PATH), REPLY_TEXT_PATH),
+            F.array().cast("array<string>"))),
+        "n_comments": F.coalesce(F.array_size(found), F.lit(0)).cast("bigint"),
+        "next_token": text_or_empty(page, shape.next_token_path),
+        "reason": F.when(F.col(page).isNull(), F.lit("invalid_json"))
+                   .when(found.isNull(), F.lit("no_array")),
     }
 
 
 def without_payload(responses: DataFrame, shape: PayloadShape, fields: Sequence[str]
                     ) -> DataFrame:
     """Replace each payload by the named fields and ``payload_key``, a hash of it."""
-    found = payload_fields(shape)
-    return responses.select(
+    allow_repeated_keys(responses.sparkSession)
+    found = payload_fields(shape, "_page")
+    return responses.withColumn("_page", parsed_json("payload")).select(
         *[c for c in responses.columns if c != "payload"],
         F.xxhash64("payload").alias("payload_key"), *[found[f].alias(f) for f in fields])
 
