@@ -190,3 +190,11 @@ def test_sentiment_drift_brute_force(spark, tables_dir):
         else:
             assert abs(r["trailing_mean"] - 4 * pos / n) < 1e-12
             assert abs(r["drift"] - (r["mean_sentiment"] - 4 * pos / n)) < 1e-12
+
+
+def test_exported_comments_are_scored_as_written(spark, small_tables_dir):
+    reported = {r.request_id: tuple(r)[3:] for r in
+                scoring.sentiment_by_request(spark, small_tables_dir).collect() if r.n_comments}
+    found = {r.request_id: tuple(r)[1:] for r in
+             scoring.score_exported_comments(spark, small_tables_dir).collect()}
+    assert found and found == reported

@@ -122,3 +122,19 @@ def test_comment_csv_reader_fails_on_missing_column_or_path(spark, scratch_dir):
         read_comments_csv(spark, f"{scratch_dir}/broken.csv").collect()
     with pytest.raises(Exception):
         read_comments_csv(spark, f"{scratch_dir}/missing/*.csv").collect()
+
+
+def test_comment_csv_columns_are_found_by_name(spark, scratch_dir):
+    from textsentiment.sources.csv import read_comments_csv
+
+    # Comment files made up for the test.
+    files = {"plain.csv": 'index,text,target\n0,"a, b",0\n', "turned [1].csv": "target,text,index\n0,c,5\n",
+             "more.csv": '"index",note,text,target,text\n1,x,"d\ne",0,no\n', "empty.csv": "",
+             "header.csv": "index,text,target\n"}
+    for name, content in files.items():
+        with open(f"{scratch_dir}/{name}", "w", encoding="utf-8") as fh:
+            fh.write(content)
+    rows = read_comments_csv(spark, f"{scratch_dir}/*.csv").collect()
+    assert sorted(map(tuple, rows)) == [("more.csv", 1, "d\ne", 0), ("plain.csv", 0, "a, b", 0),
+                                        ("turned [1].csv", 5, "c", 0)]
+    assert read_comments_csv(spark, f"{scratch_dir}/empty.csv").count() == 0

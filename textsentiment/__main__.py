@@ -34,7 +34,7 @@ REPORTS = {
     scoring: """score_comment_files export_predictions_csv comment_file_mean_sentiment
         top_positive_comments sentiment_by_request sentiment_by_video daily_sentiment_trend
         vocabulary_coverage sentiment_drift comment_scoring_accuracy
-        reply_sentiment_by_video model_drift_by_request""",
+        reply_sentiment_by_video model_drift_by_request score_exported_comments""",
     ingestion: """extract_search_payload_texts extract_thread_payload_texts
         ingest_search_comments ingest_thread_comments ingest_all_platforms validate_payloads
         response_next_tokens request_fetch_summary comment_length_quantiles export_comments_csv
@@ -53,7 +53,7 @@ def find_report(name: str):
 def score_files(argv: list[str]) -> int:
     """Score comment CSV files with a saved model."""
     parser = argparse.ArgumentParser(prog="textsentiment score-csv", description=score_files.__doc__)
-    parser.add_argument("csv_paths", help="files with the header index,text,target; may be a glob")
+    parser.add_argument("csv_paths", help="files with columns index, text and target, or a folder of them")
     parser.add_argument("model_path", help="folder of a saved model")
     parser.add_argument("out_dir", help="new folder for the results, one folder per file")
     args = parser.parse_args(argv)

@@ -175,9 +175,10 @@ def export_comments_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.coalesce("text", F.lit("")).alias("text"), "target")
 
 
-def export_comments_by_request(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One comments CSV folder per fetch request, numbered within the request by
-    (fetched_at, response_id, row_index); returns the files read back."""
+def write_comments_by_request(spark: SparkSession, tables_dir: str) -> str:
+    """Write one comments CSV folder per fetch request, ready for scoring; returns the folder
+    that holds them. Comments are numbered within the request by (fetched_at, response_id,
+    row_index)."""
     comments = all_platform_comments(spark, tables_dir, with_times=True)
     requests = read_table(spark, tables_dir, "fetch_requests", ["request_id"])
     kept = comments.join(requests, "request_id", "left_semi")
@@ -188,6 +189,12 @@ def export_comments_by_request(spark: SparkSession, tables_dir: str) -> DataFram
                                        "text", "target", "response_id"),
                        out_dir, extra=("response_id",), partition_by=("request_id",),
                        order_by=("request_id", "index"))
+    return out_dir
+
+
+def export_comments_by_request(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One comments CSV folder per fetch request; returns the files read back."""
+    out_dir = write_comments_by_request(spark, tables_dir)
     schema = T.StructType([T.StructField("index", T.LongType()),
                            T.StructField("text", T.StringType()),
                            T.StructField("target", T.IntegerType()),

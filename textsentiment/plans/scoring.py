@@ -20,7 +20,8 @@ from textsentiment.functions.vectors import vector_entries
 from textsentiment.operators.metrics import accuracy_expr, roc_auc
 from textsentiment.operators.models import class_probability
 from textsentiment.operators.ranking import positional_index, top_k
-from textsentiment.plans.ingestion import all_platform_comments, platform_comments, responses
+from textsentiment.plans.ingestion import (all_platform_comments, platform_comments, responses,
+                                           write_comments_by_request)
 from textsentiment.plans.training import (POSITIVE, fit_ngram_before, ngram_model_path,
                                           saved_ngram_model)
 from textsentiment.session import fresh_dir
@@ -65,18 +66,19 @@ def write_scored_files(spark: SparkSession, scored: DataFrame, out_dir: str) ->
                               "ordinal")
     ranked.select("file_name", "ordinal", "row_index", "text", "prediction") \
         .write.mode("overwrite").parquet(f"{out_dir}/table")
-    table = spark.read.parquet(f"{out_dir}/table")
-    results = (table.select("file_name", "ordinal", "text", "prediction")
-               .repartitionByRange("file_name", "ordinal")
-               .sortWithinPartitions("file_name", "ordinal"))
-    write_csv(results, f"{out_dir}/results", partition_by=["file_name"])
-    return table
+    # Numbering has dealt the rows out by file and prediction, so they are only put in order
+    # within their tasks here. A file that spans several tasks has several part files.
+    write_csv(ranked.select("file_name", "ordinal", "text", "prediction")
+              .sortWithinPartitions("file_name", "ordinal"), f"{out_dir}/results",
+              partition_by=["file_name"])
+    return spark.read.parquet(f"{out_dir}/table")
 
 
 def score_comment_csv_files(spark: SparkSession, csv_paths: str, model_path: str,
                             out_dir: str) -> DataFrame:
-    """Score comment CSV files (header index,text,target) with a saved model and write
-    one results folder per file under ``out_dir``; returns the stored results table."""
+    """Score comment CSV files with a saved model and write one results folder per file under
+    ``out_dir``; returns the stored results table. The columns index, text and target are found
+    by header name."""
     model = load_model(model_path)
     rows = read_comments_csv(spark, csv_paths).select("file_name", "row_index", "text")
     scored = model.transform(rows.withColumn("text", clean_full("text")))
@@ -220,6 +222,18 @@ def written_file_sentiment(spark: SparkSession, results_dir: str) -> DataFrame:
         "n_comments", "n_rows")
 
 
+def score_exported_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the comments exported per fetch request as they were written, and report each
+    request's mean from its results: request_id, n_rows, n_positive, mean_sentiment."""
+    saved_ngram_model(spark, tables_dir, holdout=False)
+    out_dir = fresh_dir(spark, "exported-results")
+    score_comment_csv_files(spark, write_comments_by_request(spark, tables_dir),
+                            ngram_model_path(spark, tables_dir, holdout=False), out_dir)
+    request = F.regexp_extract("file_name", "^request_id=([0-9]+)$", 1).cast("long")
+    return written_file_sentiment(spark, f"{out_dir}/results").select(
+        request.alias("request_id"), "n_rows", "n_positive", "mean_sentiment")
+
+
 def labelled_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct comments that people judged positive or negative without disagreeing:
     file_name, row_index, text, label (0 or 4)."""

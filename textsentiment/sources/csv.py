@@ -8,9 +8,13 @@ nothing passes through the driver.
 
 from __future__ import annotations
 
+import csv
+import re
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,7 +37,6 @@ CSV_READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
     "mode": "FAILFAST",
-    "enforceSchema": "false",
 }
 
 COMMENTS_FILE_SCHEMA = T.StructType([
@@ -52,12 +55,61 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
     writer.csv(path)
 
 
-def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType
-             ) -> DataFrame:
-    """Read CSV with a declared schema. Columns are matched to the header by name, so a
-    missing column fails the job, as does a missing path."""
-    reader = spark.read.options(**CSV_READ_OPTIONS).schema(schema)
-    return reader.csv(paths if isinstance(paths, str) else list(paths))
+def _first_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The header line of each file: file_path, header. Files without any line are left out."""
+    lines = spark.read.text(paths).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    # One task reads the start of a file, in order, so the first line it meets is the header.
+    return lines.where("file_block_start = 0").groupBy("file_path").agg(F.first("value").alias("header"))
+
+
+def _files_with(spark: SparkSession, paths: list[str], header: str) -> list[str]:
+    """The files that start with a header line, as paths that Spark reads literally."""
+    found = _first_lines(spark, paths).where(F.col("header") == header)
+    files = [unquote(row.file_path) for row in found.collect()]
+    return [re.sub(r"([\\*?{}\[\]])", r"\\\1", file) for file in files]
+
+
+def _file_schema(header: str, wanted: T.StructType, example: str) -> tuple[T.StructType, list[str]]:
+    """The schema of files with this header, and the wanted columns that their folders name.
+
+    Columns that nobody asked for are text. Names are numbered, as a header may repeat one; the
+    first column of a name counts.
+    """
+    names = next(csv.reader([header.removeprefix("\ufeff")]), [])
+    folders = [f.name for f in wanted.fields if f.name not in names and f"/{f.name}=" in unquote(example)]
+    missing = [f.name for f in wanted.fields if f.name not in names and f.name not in folders]
+    if missing:
+        raise ValueError(f"{unquote(example)} has no column {', '.join(missing)}")
+    kinds = {names.index(f.name): f for f in wanted.fields if f.name in names}
+    return T.StructType([kinds.get(i, T.StructField(f"_unused_{i}", T.StringType()))
+                         for i in range(len(names))] + [wanted[name] for name in folders]), folders
+
+
+def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType,
+             keep: Sequence[Column] = ()) -> DataFrame:
+    """Read the columns of a declared schema from CSV files, and ``keep`` columns of metadata.
+
+    Each file's columns are found by its own header, so their order doesn't matter and others are
+    ignored. A column can also be named by the files' folders (``name=value``). A missing column
+    fails the job, as does a missing path.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    headers = _first_lines(spark, paths).groupBy("header").agg(F.min("file_path")).collect()
+    tables = []
+    for header, example in headers:
+        found, folders = _file_schema(header, schema, example)
+        reader = spark.read.options(**CSV_READ_OPTIONS).schema(found)
+        files = paths
+        if len(headers) > 1:
+            files = _files_with(spark, paths, header)
+            if folders:
+                reader = reader.option("basePath", unquote(example).split(f"/{folders[0]}=")[0])
+        tables.append(reader.csv(files).select(*schema.names, *keep))
+    if not tables:
+        # No file has a line.
+        return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(paths).select(
+            *schema.names, *keep)
+    return reduce(DataFrame.unionByName, tables)
 
 
 def write_comments_csv(comments: DataFrame, path: str, extra: Sequence[str] = ("response_id",),
@@ -79,11 +131,14 @@ def read_comments_csv(spark: SparkSession, paths: str | Sequence[str],
                       extra: Sequence[T.StructField] = ()) -> DataFrame:
     """Read comment files: file_name, row_index, text, target (plus ``extra`` columns).
 
-    ``file_name`` is the name of the file each record came from. An empty field reads
-    as null.
+    ``file_name`` is the name of the file each record came from; a folder of part files, as Spark
+    writes them, counts as one file and has the folder's name. An empty field reads as null.
     """
     schema = T.StructType([*COMMENTS_FILE_SCHEMA.fields, *extra])
-    df = read_csv(spark, paths, schema)
-    return df.select(F.col("_metadata.file_name").alias("file_name"),
-                     F.col("index").alias("row_index"), "text", "target",
+    # The path is a URI, in which a plus sign stands for itself.
+    names = F.split(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")), "/")
+    place = F.when(F.element_at(names, -1).startswith("part-"), -2).otherwise(-1)
+    name = F.url_decode(F.element_at(names, place))
+    df = read_csv(spark, paths, schema, [name.alias("file_name")])
+    return df.select("file_name", F.col("index").alias("row_index"), "text", "target",
                      *[f.name for f in extra])
