@@ -53,6 +53,27 @@ def test_groups_equal_all_pairs(spark, monkeypatch):
     assert group_near_duplicates(rows.limit(0)).count() == 0
 
 
+def test_rows_grow_with_a_group_not_with_its_square(spark, monkeypatch):
+    # Documents that share about half of their shingles: many lists, and no link.
+    draw, sizes, kept = random.Random(4), [], near_duplicates.stored
+
+    def counted(df, purpose, codec="zstd"):
+        table = kept(df, purpose, codec)
+        sizes[-1] = max(sizes[-1], table.count())
+        return table
+
+    monkeypatch.setattr(near_duplicates, "stored", counted)
+    shared = [f"s{i}" for i in range(300)]
+    for group in (50, 100):
+        texts = [" ".join(word if draw.random() < 0.72 else f"d{doc}w{i}" for i, word in enumerate(shared))
+                 for doc in range(group)]
+        rows = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCUMENT)
+        sizes.append(0)
+        found = group_near_duplicates(rows, 1).collect()
+        assert {r.component_id for r in found} == set(range(group))
+    assert sizes[1] < 2.5 * sizes[0]
+
+
 def test_links_near_a_low_threshold(spark):
     # Pairs of 300 words each that share 204: a similarity of 51.5%.
     texts = [" ".join(f"p{pair}w{i}" for i in range(start, start + 300))

@@ -31,7 +31,8 @@ BLOCK_IDS = 1 << 18
 MOST_LANES = 512
 CHECKPOINT_STEPS = 128
 
-DEALT = ("part int, first long, doc_ids array<long>, sizes array<int>, ids binary")
+DEALT = ("part int, first long, doc_ids array<long>, sizes array<int>, ids binary, "
+         "used array<int>, counts array<long>")
 BLOCK = ("part int, first long, doc_ids array<long>, sizes array<int>, n_ids long, lanes int, "
          "words binary, states binary, places array<int>, checksum long")
 DOCUMENT = "doc_id long, start long, n_tokens long, ids_crc32 long"
@@ -103,28 +104,34 @@ class FrequencyTable:
 
 def _deal_blocks(vocabulary) -> callable:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, first = TaskContext.get().partitionId(), 0
+        part, first, counts = TaskContext.get().partitionId(), 0, np.zeros(0, np.int64)
         keys, runs, held = [], [], 0
         for key, ids in encoded_documents(batches, vocabulary.value):
             if runs and held + len(ids) > BLOCK_IDS:
-                yield block(part, first, keys, runs)
+                joined = np.concatenate(runs)
+                counts = _added(counts, joined)
+                yield block(part, first, keys, runs, joined)
                 first, keys, runs, held = first + held, [], [], 0
             keys.append(key)
             runs.append(ids.astype("<u4"))
             held += len(ids)
         if runs:
-            yield block(part, first, keys, runs)
+            joined = np.concatenate(runs)
+            yield block(part, first, keys, runs, joined, _added(counts, joined))
 
-    def block(part: int, first: int, keys: list, runs: list) -> pa.RecordBatch:
-        ids = np.concatenate(runs)
+    def block(part: int, first: int, keys: list, runs: list, ids: np.ndarray,
+              counts: np.ndarray | None = None) -> pa.RecordBatch:
+        """One block; the last of a task also has the counts of all the task's ids."""
         if ids.max() < 1 << 16:
             ids = ids.astype("<u2")
+        used = None if counts is None else np.flatnonzero(counts)
         return pa.RecordBatch.from_arrays(
             [pa.array([part], pa.int32()), pa.array([first], pa.int64()),
              pa.array([keys], pa.list_(pa.int64())),
              pa.array([[len(run) for run in runs]], pa.list_(pa.int32())),
-             pa.array([ids.tobytes()], pa.binary())],
-            ["part", "first", "doc_ids", "sizes", "ids"])
+             pa.array([ids.tobytes()], pa.binary()), pa.array([used], pa.list_(pa.int32())),
+             pa.array([None if used is None else counts[used]], pa.list_(pa.int64()))],
+            ["part", "first", "doc_ids", "sizes", "ids", "used", "counts"])
 
     return deal
 
@@ -134,15 +141,11 @@ def _block_ids(row: dict) -> np.ndarray:
     return np.frombuffer(row["ids"], "<u2" if narrow else "<u4")
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, np.int64)
-    for batch in batches:
-        for row in batch.to_pylist():
-            more = np.bincount(_block_ids(row), minlength=len(counts))
-            more[:len(counts)] += counts
-            counts = more
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["id", "n"])
+def _added(counts: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """`counts` of all ids so far, with those of one more block."""
+    more = np.bincount(ids, minlength=len(counts))
+    more[:len(counts)] += counts
+    return more
 
 
 def write_ids(documents: DataFrame, tokenizer_name: str = "byte_bpe_50k.json",
@@ -157,9 +160,9 @@ def write_ids(documents: DataFrame, tokenizer_name: str = "byte_bpe_50k.json",
         tokenizer_file(tokenizer_name, tokenizer_dir))
     ordered = (documents.select("doc_id", "text").repartitionByRange("doc_id")
                .sortWithinPartitions("doc_id", "text"))
-    dealt = stored(ordered.mapInArrow(_deal_blocks(vocabulary), DEALT), "token-ids")
-    counts = stored(dealt.select("ids", "sizes").mapInArrow(_count, "id long, n long")
-                    .groupBy("id").agg(F.sum("n").alias("n")), "token-counts")
+    dealt = stored(ordered.mapInArrow(_deal_blocks(vocabulary), DEALT), "token-ids", "lz4")
+    counted = dealt.select(F.inline(F.arrays_zip(F.col("used").alias("id"), F.col("counts").alias("n"))))
+    counts = stored(counted.groupBy("id").agg(F.sum("n").alias("n")), "token-counts")
     table = documents.sparkSession.sparkContext.broadcast(_dense(counts))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +178,8 @@ def write_ids(documents: DataFrame, tokenizer_name: str = "byte_bpe_50k.json",
                     "checksum": zlib.crc32(coded)}
                 yield pa.RecordBatch.from_pylist([row], _BLOCK_SCHEMA)
 
-    return stored(dealt.mapInArrow(encode, BLOCK), "id-blocks"), counts
+    blocks = dealt.drop("used", "counts").mapInArrow(encode, BLOCK)
+    return stored(blocks, "id-blocks"), counts
 
 
 _BLOCK_SCHEMA = pa.schema([

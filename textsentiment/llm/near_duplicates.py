@@ -7,9 +7,10 @@ of those values give the candidate pairs, the joined sketches estimate their sim
 the full sets decide.
 
 A list can hold thousands of near copies. Its members are first compared with one member
-only, which joins most of them into few components. Then only members of different
-components that share a list are compared: as pairs in short lists, and block by block in
-long ones. So no link is lost and no long list is expanded into its pairs.
+only, which joins most of them into few components. Then the members of different components
+that share a list are compared inside tasks, block by block: their sketches first, and the full
+sets of those that have a likely partner. Only links leave the tasks, so no link is lost and no
+list is expanded into its pairs.
 """
 
 from __future__ import annotations
@@ -124,30 +125,23 @@ def confirmed(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: i
 
 def open_lists(lists: DataFrame, found: DataFrame) -> DataFrame:
     """The lists whose members lie in several components: value, held (members), doc_id,
-    n_shingles, component, outside. Every pair across components has a member that is
-    outside the list's largest component."""
+    component, outside. Every pair across components has a member that is outside the list's
+    largest component. Of lists with the same members, told by two sums of hashes, one is enough."""
     members = lists.join(found, "doc_id", "left").select(
-        "value", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component"))
-    parts = members.groupBy("value", "component").agg(F.count("*").alias("n"))
+        "value", "doc_id", F.coalesce("component_id", "doc_id").alias("component"))
+    marks = [F.sum(F.xxhash64("doc_id", F.lit(i)).cast("decimal(38,0)")).alias(f"mark_{i}") for i in (0, 1)]
+    parts = members.groupBy("value", "component").agg(F.count("*").alias("n"), *marks)
     largest = parts.groupBy("value").agg(
         F.max(F.struct("n", "component"))["component"].alias("largest"),
-        F.sum("n").alias("held"), F.count("*").alias("parts")).where("parts > 1")
-    return stored(members.join(largest, "value").select(
-        "value", "held", "doc_id", "n_shingles", "component",
+        F.sum("n").alias("held"), F.count("*").alias("parts"),
+        F.sum("mark_0").alias("mark_0"), F.sum("mark_1").alias("mark_1")).where("parts > 1")
+    once = largest.groupBy("held", "mark_0", "mark_1").agg(
+        F.min(F.struct("value", "largest")).alias("first")).select("held", "first.*")
+    return stored(members.join(once, "value").select(
+        "value", "held", "doc_id", "component",
         (F.col("component") != F.col("largest")).alias("outside")), "open-lists")
 
 
-def pairs_across(short: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of members of one short list that lie in different components."""
-    one = short.where("outside").select("value", F.col("doc_id").alias("one"), F.col(
-        "n_shingles").alias("n_one"), F.col("component").alias("part"))
-    return one.join(short, "value").where(
-        (F.col("component") != F.col("part"))
-        & (~F.col("outside") | (F.col("doc_id") > F.col("one")))
-        & _sizes_fit(F.col("n_one"), F.col("n_shingles"), percent)
-    ).select(*_pair(F.col("one"), F.col("doc_id"))).distinct()
-
-
 def common_counts(one: list[np.ndarray], other: list[np.ndarray]) -> np.ndarray:
     """Sizes of the intersections of every set in `one` with every set in `other`."""
     sizes = np.fromiter(map(len, [*one, *other]), np.int64, len(one) + len(other))
@@ -164,44 +158,70 @@ def common_counts(one: list[np.ndarray], other: list[np.ndarray]) -> np.ndarray:
     return counts
 
 
-def links_in_blocks(long: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) across the components of long lists, decided on the full sets.
-
-    A list is dealt into blocks of about BLOCK members, and each task compares the outside
-    members of one block with all members of another. One link from a document to each
-    component is enough.
-    """
+def dealt_blocks(lists: DataFrame) -> DataFrame:
+    """Deal each list into blocks of about BLOCK members. One task compares the outside members of
+    block `one`, which ask, with all members of block `other`."""
     blocks = F.ceil(F.col("held") / BLOCK).cast("int")
     every = F.sequence(F.lit(0), blocks - 1)
-    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-    rows = long.withColumn("own", own)
-    dealt = rows.where("outside").select(
+    rows = lists.withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+    return rows.where("outside").select(
         "value", "doc_id", "component", F.lit(True).alias("asks"), F.col("own").alias("one"),
         F.explode(every).alias("other")).unionByName(rows.select(
             "value", "doc_id", "component", F.lit(False).alias("asks"), F.explode(every)
             .alias("one"), F.col("own").alias("other")))
 
+
+def _sides(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Places of the members that ask and of the others, all components and all sets."""
+    asks, parts = block.column("asks").to_numpy(), block.column("component").to_numpy()
+    held = block.column("held_values").combine_chunks()
+    held = np.split(held.flatten().to_numpy(), np.cumsum(held.value_lengths().to_numpy())[:-1])
+    return np.flatnonzero(asks), np.flatnonzero(~asks), parts, held
+
+
+def _pairs_of(block: pa.Table, similar) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Which members that ask (rows) are similar to which others (columns) in other components,
+    by the size of what they share and of both together."""
+    one, other, parts, held = _sides(block)
+    if not len(one) or not len(other):
+        return one, other, parts, np.zeros((len(one), len(other)), bool)
+    sizes = np.fromiter(map(len, held), np.int64, len(held))
+    both = common_counts([held[i] for i in one], [held[i] for i in other])
+    linked = similar(both, sizes[one][:, None] + sizes[other] - both)
+    return one, other, parts, linked & (parts[one][:, None] != parts[other])
+
+
+def links_in_blocks(lists: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) across the components of lists. One link from a document to each component
+    is enough."""
+    least = least_shared(percent)
+
+    def likely(block: pa.Table) -> pa.Table:
+        # What two sketches share is at least what they share of their joined sketch.
+        one, other, _, found = _pairs_of(block, lambda both, either: both >= least * np.minimum(
+            either, SKETCH))
+        kept = np.sort(np.concatenate([one[found.any(axis=1)], other[found.any(axis=0)]]))
+        return block.drop_columns(["held_values"]).take(pa.array(kept))
+
     def compare(block: pa.Table) -> pa.Table:
-        asks = block.column("asks").to_numpy()
-        ids, parts = block.column("doc_id").to_numpy(), block.column("component").to_numpy()
-        held = block.column("shingles").combine_chunks()
-        held = np.split(held.flatten().to_numpy(), np.cumsum(held.value_lengths().to_numpy())[:-1])
-        one, other = np.flatnonzero(asks), np.flatnonzero(~asks)
-        sizes = np.fromiter(map(len, held), np.int64, len(held))
-        found = []
-        if len(one) and len(other):
-            both = common_counts([held[i] for i in one], [held[i] for i in other])
-            linked = (100 + percent) * both >= percent * (sizes[one][:, None] + sizes[other])
-            linked &= parts[one][:, None] != parts[other]
-            for i in np.flatnonzero(linked.any(axis=1)):
-                hits = other[linked[i]]
-                for j in hits[np.unique(parts[hits], return_index=True)[1]]:
-                    found.append(sorted((int(ids[one[i]]), int(ids[j]))))
-        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()),
-                         "b": pa.array([b for _, b in found], pa.int64())})
-
-    return stored(dealt.join(sets, "doc_id").groupBy("value", "one", "other")
-                  .applyInArrow(compare, "a long, b long").distinct(), "links")
+        one, other, parts, found = _pairs_of(
+            block, lambda both, either: 100 * both >= percent * either)
+        ids, links = block.column("doc_id").to_numpy(), []
+        for i in np.flatnonzero(found.any(axis=1)):
+            hits = other[found[i]]
+            for j in hits[np.unique(parts[hits], return_index=True)[1]]:
+                links.append(sorted((int(ids[one[i]]), int(ids[j]))))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()),
+                         "b": pa.array([b for _, b in links], pa.int64())})
+
+    def in_blocks(members: DataFrame, values: DataFrame, column: str, work, schema) -> DataFrame:
+        held = values.select("doc_id", F.col(column).alias("held_values"))
+        return members.join(held, "doc_id").groupBy("value", "one", "other").applyInArrow(work, schema)
+
+    # The order of columns in which a join by doc_id leaves them.
+    dealt = dealt_blocks(lists).select("doc_id", "value", "component", "asks", "one", "other")
+    close = stored(in_blocks(dealt, sketches, "sketch", likely, dealt.schema), "likely-members")
+    return stored(in_blocks(close, sets, "shingles", compare, "a long, b long").distinct(), "links")
 
 
 def group_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
@@ -235,17 +255,13 @@ def group_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WOR
         & _sizes_fit(F.col("n_shingles"), F.col("hub.n_shingles"), percent)
     ).select(*_pair(F.col("doc_id"), F.col("hub.doc_id"))).distinct(), "star-pairs")
     links = confirmed(star, distinct, sets, percent)
-    unsettled = open_lists(lists, components(links))
-    rest = pairs_across(unsettled.where(F.col("held") <= BLOCK), percent).join(
-        star, ["a", "b"], "left_anti")
-    blocks = links_in_blocks(unsettled.where(F.col("held") > BLOCK), sets, percent)
+    blocks = links_in_blocks(open_lists(lists, components(links)), distinct, sets, percent)
     # Documents that share a doc_id, or a set, belong together whatever the sketches say.
     ids = filled.join(classes, same).where("doc_id > first").select(
         F.col("first").alias("a"), F.col("doc_id").alias("b"))
     repeated = ids.groupBy("b").agg(F.min("a").alias("a"), F.max("a").alias("last")).where(
         "a < last").select("a", F.col("last").alias("b"))
-    links = (links.unionByName(confirmed(rest, distinct, sets, percent)).unionByName(blocks)
-             .unionByName(repeated))
+    links = links.unionByName(blocks).unionByName(repeated)
 
     named = classes.join(components(links).withColumnRenamed("doc_id", "first"), "first", "left")
     named = named.select(*same, F.coalesce("component_id", "first").alias("component_id"))
