@@ -27,7 +27,8 @@ def shingles(text, size):
 
 
 def test_groups_equal_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    monkeypatch.setattr(near_duplicates, "BLOCK_VALUES", 1000)
+    monkeypatch.setattr(near_duplicates, "CELLS", 200)
     draw, words = random.Random(2), [f"w{i}" for i in range(3000)]
     texts = ["", None, "one", "ONE", "É one", "é one"]
     for _ in range(12):

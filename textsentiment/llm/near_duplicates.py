@@ -32,8 +32,9 @@ SKETCH = 64
 SIMILAR_PERCENT = 80
 SHINGLE_WORDS = 5
 SLICE = 1_000_000
-BLOCK = 512
-COLUMNS = 8192
+# Values of all sets that one task compares, and entries of one of its matrices.
+BLOCK_VALUES = 2_000_000
+CELLS = 4_000_000
 
 SKETCHED = "doc_id long, n_shingles long, set_sum long, set_mix long, sketch array<long>"
 
@@ -124,21 +125,23 @@ def confirmed(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: i
 
 
 def open_lists(lists: DataFrame, found: DataFrame) -> DataFrame:
-    """The lists whose members lie in several components: value, held (members), doc_id,
-    component, outside. Every pair across components has a member that is outside the list's
-    largest component. Of lists with the same members, told by two sums of hashes, one is enough."""
+    """The lists whose members lie in several components: value, blocks, doc_id, component,
+    outside. Every pair across components has a member that is outside the list's
+    largest component. Of lists with the same members, told by two sums of hashes, one is enough.
+    A list has one block for each BLOCK_VALUES shingles of its members, which is mostly one."""
     members = lists.join(found, "doc_id", "left").select(
-        "value", "doc_id", F.coalesce("component_id", "doc_id").alias("component"))
+        "value", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component"))
     marks = [F.sum(F.xxhash64("doc_id", F.lit(i)).cast("decimal(38,0)")).alias(f"mark_{i}") for i in (0, 1)]
-    parts = members.groupBy("value", "component").agg(F.count("*").alias("n"), *marks)
+    parts = members.groupBy("value", "component").agg(
+        F.count("*").alias("n"), F.sum("n_shingles").alias("size"), *marks)
     largest = parts.groupBy("value").agg(
         F.max(F.struct("n", "component"))["component"].alias("largest"),
-        F.sum("n").alias("held"), F.count("*").alias("parts"),
+        F.sum("n").alias("held"), F.sum("size").alias("size"), F.count("*").alias("parts"),
         F.sum("mark_0").alias("mark_0"), F.sum("mark_1").alias("mark_1")).where("parts > 1")
     once = largest.groupBy("held", "mark_0", "mark_1").agg(
-        F.min(F.struct("value", "largest")).alias("first")).select("held", "first.*")
+        F.min(F.struct("value", "largest", "size")).alias("first")).select("first.*")
     return stored(members.join(once, "value").select(
-        "value", "held", "doc_id", "component",
+        "value", F.ceil(F.col("size") / BLOCK_VALUES).cast("int").alias("blocks"), "doc_id", "component",
         (F.col("component") != F.col("largest")).alias("outside")), "open-lists")
 
 
@@ -150,20 +153,20 @@ def common_counts(one: list[np.ndarray], other: list[np.ndarray]) -> np.ndarray:
     row, shared = np.repeat(np.arange(len(sizes)), sizes), held[column] > 1
     row, column = row[shared], np.unique(column[shared], return_inverse=True)[1]
     counts = np.zeros((len(one), len(other)), np.float32)
-    for first in range(0, int(column.max(initial=-1)) + 1, COLUMNS):
-        here = (column >= first) & (column < first + COLUMNS)
-        held_by = np.zeros((len(sizes), COLUMNS), np.float32)
+    width = max(64, CELLS // len(sizes))
+    for first in range(0, int(column.max(initial=-1)) + 1, width):
+        here = (column >= first) & (column < first + width)
+        held_by = np.zeros((len(sizes), min(width, int(column.max()) + 1 - first)), np.float32)
         held_by[row[here], column[here] - first] = 1
         counts += held_by[:len(one)] @ held_by[len(one):].T
     return counts
 
 
 def dealt_blocks(lists: DataFrame) -> DataFrame:
-    """Deal each list into blocks of about BLOCK members. One task compares the outside members of
+    """Deal each list into its blocks. One task compares the outside members of
     block `one`, which ask, with all members of block `other`."""
-    blocks = F.ceil(F.col("held") / BLOCK).cast("int")
-    every = F.sequence(F.lit(0), blocks - 1)
-    rows = lists.withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    rows = lists.withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     return rows.where("outside").select(
         "value", "doc_id", "component", F.lit(True).alias("asks"), F.col("own").alias("one"),
         F.explode(every).alias("other")).unionByName(rows.select(
@@ -171,24 +174,23 @@ def dealt_blocks(lists: DataFrame) -> DataFrame:
             .alias("one"), F.col("own").alias("other")))
 
 
-def _sides(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Places of the members that ask and of the others, all components and all sets."""
+def _similar(block: pa.Table, similar) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Members that ask, all others, and which of these are similar to which and in another
+    component, for some of those that ask at a time. `similar` judges by the size of what two
+    sets share and of both together."""
     asks, parts = block.column("asks").to_numpy(), block.column("component").to_numpy()
     held = block.column("held_values").combine_chunks()
     held = np.split(held.flatten().to_numpy(), np.cumsum(held.value_lengths().to_numpy())[:-1])
-    return np.flatnonzero(asks), np.flatnonzero(~asks), parts, held
-
-
-def _pairs_of(block: pa.Table, similar) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Which members that ask (rows) are similar to which others (columns) in other components,
-    by the size of what they share and of both together."""
-    one, other, parts, held = _sides(block)
-    if not len(one) or not len(other):
-        return one, other, parts, np.zeros((len(one), len(other)), bool)
     sizes = np.fromiter(map(len, held), np.int64, len(held))
-    both = common_counts([held[i] for i in one], [held[i] for i in other])
-    linked = similar(both, sizes[one][:, None] + sizes[other] - both)
-    return one, other, parts, linked & (parts[one][:, None] != parts[other])
+    asking, other = np.flatnonzero(asks), np.flatnonzero(~asks)
+    if not len(other):
+        return
+    step, others = max(1, CELLS // len(other)), [held[i] for i in other]
+    for first in range(0, len(asking), step):
+        one = asking[first:first + step]
+        both = common_counts([held[i] for i in one], others)
+        found = similar(both, sizes[one][:, None] + sizes[other] - both)
+        yield one, other, found & (parts[one][:, None] != parts[other])
 
 
 def links_in_blocks(lists: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -198,19 +200,20 @@ def links_in_blocks(lists: DataFrame, sketches: DataFrame, sets: DataFrame, perc
 
     def likely(block: pa.Table) -> pa.Table:
         # What two sketches share is at least what they share of their joined sketch.
-        one, other, _, found = _pairs_of(block, lambda both, either: both >= least * np.minimum(
-            either, SKETCH))
-        kept = np.sort(np.concatenate([one[found.any(axis=1)], other[found.any(axis=0)]]))
-        return block.drop_columns(["held_values"]).take(pa.array(kept))
+        kept = np.zeros(len(block), bool)
+        for one, other, found in _similar(block, lambda both, either: both >= least * np.minimum(
+                either, SKETCH)):
+            kept[one[found.any(axis=1)]] = kept[other[found.any(axis=0)]] = True
+        return block.drop_columns(["held_values"]).filter(pa.array(kept))
 
     def compare(block: pa.Table) -> pa.Table:
-        one, other, parts, found = _pairs_of(
-            block, lambda both, either: 100 * both >= percent * either)
-        ids, links = block.column("doc_id").to_numpy(), []
-        for i in np.flatnonzero(found.any(axis=1)):
-            hits = other[found[i]]
-            for j in hits[np.unique(parts[hits], return_index=True)[1]]:
-                links.append(sorted((int(ids[one[i]]), int(ids[j]))))
+        ids, parts = block.column("doc_id").to_numpy(), block.column("component").to_numpy()
+        links = []
+        for one, other, found in _similar(block, lambda both, either: 100 * both >= percent * either):
+            for i in np.flatnonzero(found.any(axis=1)):
+                hits = other[found[i]]
+                for j in hits[np.unique(parts[hits], return_index=True)[1]]:
+                    links.append(sorted((int(ids[one[i]]), int(ids[j]))))
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()),
                          "b": pa.array([b for _, b in links], pa.int64())})
 
