@@ -8,6 +8,7 @@ before the model (training and scoring clean differently), not inside it.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -70,14 +71,13 @@ def fit_ngram_features(prepared: DataFrame, vocab_size: int = VOCABULARY_SIZE,
                        min_doc_freq: int = NGRAM_MIN_DOC_FREQ, orders=NGRAM_ORDERS,
                        text_col: str = "text", with_idf: bool = True
                        ) -> tuple[NgramFeatures, DataFrame]:
-    """Fit vocabularies and IDF on rows that already carry the NGram stages' arrays
-    (``prepared``, best persisted). Returns the fitted stages and the rows with their
-    count vectors in ``tf``; ``with_idf=False`` skips the IDF pass (``idf`` is None)."""
-    # The grams come from the cached NGram arrays, not formed again.
-    per_order = F.array(*[F.struct(F.lit(n).alias("n"), F.col(f"grams_{n}").alias("grams"))
-                          for n in orders])
-    grams = prepared.select(F.inline(per_order)).select("n", F.explode("grams").alias("gram"))
-    vocab = vocabulary_lists(top_grams(gram_totals(grams), vocab_size, orders), orders)
+    """Fit vocabularies and IDF on rows that carry the NGram stages' arrays (``prepared``).
+    Returns the fitted stages and the rows with their count vectors in ``tf``;
+    ``with_idf=False`` skips the IDF pass (``idf`` is None)."""
+    # Each order is counted on its own, so no task forms the grams of another one for it.
+    heads = [top_grams(gram_totals(prepared.select(
+        F.lit(n).alias("n"), F.explode(f"grams_{n}").alias("gram"))), vocab_size, (n,)) for n in orders]
+    vocab = vocabulary_lists(reduce(DataFrame.unionByName, heads), orders)
     vectorizers = [count_vectorizer(vocab[n], f"grams_{n}", f"tf_{n}")
                    for n in orders if vocab[n]]
     if not vectorizers:
@@ -105,23 +105,20 @@ def fit_ngram_model(train: DataFrame, text_col: str = "text", label_col: str = "
     is 0.0 or 4.0. IDF is fitted once over the concatenated count vectors, which gives
     the same weights as one IDF per order in a single pass.
     """
-    prepared = prepare_ngrams(train.select(text_col, label_col), text_col, orders).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    features = None
+    prepared = prepare_ngrams(train.select(text_col, label_col), text_col, orders)
+    fitted, counted = fit_ngram_features(prepared, vocab_size, min_doc_freq, orders, text_col,
+                                         with_idf=False)
+    # Texts become sparse count vectors once; all later passes read those. The classifier keeps
+    # its own copy of the weighted ones, so they are not cached here.
+    vectors = counted.select("tf", label_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fitted, counted = fit_ngram_features(prepared, vocab_size, min_doc_freq, orders,
-                                             text_col)
-        # Only the two columns the classifier reads are kept for its iterations.
-        features = fitted.idf.transform(counted).select("features", label_col).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        fitted.idf = fit_idf(vectors, "tf", "features", min_doc_freq)
         lr = LogisticRegression(labelCol=label_col, featuresCol="features",
                                 maxIter=MAX_ITER, regParam=reg_param)
-        classifier = lr.fit(features)
-        seen = {int(r[0]) for r in features.select(label_col).distinct().collect()}
+        classifier = lr.fit(fitted.idf.transform(vectors).select("features", label_col))
+        seen = {int(r[0]) for r in vectors.select(label_col).distinct().collect()}
     finally:
-        prepared.unpersist()
-        if features is not None:
-            features.unpersist()
+        vectors.unpersist()
     restrict_to_seen_labels(classifier, seen)
     model = PipelineModel(stages=[*fitted.stages, classifier])
     return NgramModelFit(model=model, vocabulary=fitted.vocabulary)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -50,11 +50,13 @@ def keyed_split(df: DataFrame, weights: Sequence[float], seed: int,
                 column: str = "split") -> DataFrame:
     """Add a ``split`` column naming each row's side.
 
-    Rows with equal keys are numbered from 1 and the number joins the draw. Which of them
-    gets which number is arbitrary, so name every column whose value matters as a key.
+    Rows that are equal in all columns are counted and then drawn one by one, as the number of
+    each copy joins the draw. Name every column whose value matters as a key.
     """
     names = list(names) if names is not None else [str(i) for i in range(len(weights))]
-    copy = F.row_number().over(Window.partitionBy(*keys).orderBy(F.lit(0)))
-    return (df.withColumn("_copy", copy)
-            .withColumn(column, split_label(weights, names, seed, [*keys, "_copy"]))
-            .drop("_copy"))
+    # Copies are counted before they are shuffled, so a row that is repeated a million times is
+    # shuffled once for each task.
+    counted = df.groupBy(*df.columns).agg(F.count("*").cast("int").alias("_copies"))
+    numbered = counted.select(*df.columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy"))
+    return numbered.withColumn(column, split_label(weights, names, seed, [*keys, "_copy"])) \
+        .drop("_copy")

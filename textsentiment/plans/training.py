@@ -22,7 +22,7 @@ from textsentiment.operators.models import (baseline_labels, class_probability,
                                             fit_hashed_model, fit_ngram_model)
 from textsentiment.operators.split import keyed_split
 from textsentiment.plans.corpus import SPLIT_SEED, TRAIN_TEST_WEIGHTS, split_keys
-from textsentiment.session import fresh_dir, input_identity, stable_dir
+from textsentiment.session import fresh_dir, input_identity, stable_dir, stored
 from textsentiment.sources.corpus import labelled_rows, read_labelled_csv
 from textsentiment.sources.models import load_model, model_exists, save_model
 from textsentiment.sources.tables import read_table, table_path
@@ -269,6 +269,7 @@ def fit_baseline(spark: SparkSession, tables_dir: str, refit: bool = False):
     path = baseline_model_path(spark, tables_dir)
     if not refit and model_exists(spark, path):
         return load_model(path), split
+    split = stored(split, "baseline-split")
     model = fit_hashed_model(split.where(F.col("split") == "train"))
     save_model(model, path)
     return model, split
@@ -320,7 +321,8 @@ def baseline_lr_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compare_baseline_and_ngram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both models fitted on the same 80% train rows, compared on the same test rows."""
-    split = training_split(spark, tables_dir).withColumn("text", F.coalesce("text", F.lit("")))
+    split = stored(training_split(spark, tables_dir), "training-split").withColumn(
+        "text", F.coalesce("text", F.lit("")))
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     counts = split.agg(F.count_if(F.col("split") == "train").alias("n_train"),

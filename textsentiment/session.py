@@ -7,7 +7,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job of this library runs well with; applied by ``recommended_session``
 # and documented in the README for cluster deployments.
@@ -61,6 +61,13 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write rows that several steps read to the shared folder, and read them from there."""
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stable_dir(spark: SparkSession, purpose: str, *identity: str) -> str:
     """A folder under the shared folder that is the same for the same identity.
 
