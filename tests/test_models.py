@@ -198,3 +198,27 @@ def test_exported_comments_are_scored_as_written(spark, small_tables_dir):
     found = {r.request_id: tuple(r)[1:] for r in
              scoring.score_exported_comments(spark, small_tables_dir).collect()}
     assert found and found == reported
+
+
+def test_contributions_add_up_to_the_log_odds(spark, small_tables_dir):
+    model = training.saved_ngram_model(spark, small_tables_dir, holdout=False)
+    comments = scoring.all_platform_comments(spark, small_tables_dir).where("request_id is not null")
+    odds = defaultdict(list)
+    for r in model.transform(comments.withColumn("text", scoring.clean_full("text"))).select(
+            "request_id", "rawPrediction").collect():
+        odds[r.request_id].append(r.rawPrediction[4] - r.rawPrediction[0])
+    start = model.stages[-1].interceptVector[4] - model.stages[-1].interceptVector[0]
+    parts = defaultdict(dict)
+    for r in scoring.request_contributions(spark, small_tables_dir).collect():
+        parts[r.request_id][r.n, r.gram] = r.contribution
+    assert parts
+    for request, own in parts.items():
+        assert start + sum(own.values()) == pytest.approx(sum(odds[request]) / len(odds[request]))
+    rows = scoring.explain_request_sentiment(spark, small_tables_dir).collect()
+    for request, own in parts.items():
+        for direction, sign in (("up", 1), ("down", -1)):
+            best = sorted((-sign * value, *gram) for gram, value in own.items() if sign * value > 0)[:10]
+            found = sorted((r.rank, r.n, r.gram, r.contribution) for r in rows
+                           if (r.request_id, r.direction) == (request, direction))
+            assert [rank for rank, *_ in found] == list(range(1, len(best) + 1))
+            assert [abs(value) for *_, value in found] == pytest.approx([-b[0] for b in best])

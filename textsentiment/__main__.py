@@ -34,7 +34,8 @@ REPORTS = {
     scoring: """score_comment_files export_predictions_csv comment_file_mean_sentiment
         top_positive_comments sentiment_by_request sentiment_by_video daily_sentiment_trend
         vocabulary_coverage sentiment_drift comment_scoring_accuracy
-        reply_sentiment_by_video model_drift_by_request score_exported_comments""",
+        reply_sentiment_by_video model_drift_by_request score_exported_comments
+        explain_request_sentiment""",
     ingestion: """extract_search_payload_texts extract_thread_payload_texts
         ingest_search_comments ingest_thread_comments ingest_all_platforms validate_payloads
         response_next_tokens request_fetch_summary comment_length_quantiles export_comments_csv

@@ -292,6 +292,53 @@ def reply_sentiment_by_video(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(opposed).alias("n_opposed"))
 
 
+REASONS = 10
+
+
+def gram_weights(spark: SparkSession, model: PipelineModel) -> DataFrame:
+    """What each vocabulary gram adds to the log-odds of a positive against a negative text, for
+    each unit of its TF-IDF value: feature, n, gram, weight. Model-sized."""
+    classifier = model.stages[-1]
+    matrix = classifier.coefficientMatrix.toArray()
+    grams = [(n, gram) for stage in model.stages if isinstance(stage, CountVectorizerModel)
+             for n, gram in ((int(stage.getInputCol().removeprefix("grams_")), gram)
+                             for gram in stage.vocabulary)]
+    weights = (matrix[POSITIVE] - matrix[0]).tolist()
+    return spark.createDataFrame([(i, n, gram, weight) for i, ((n, gram), weight) in enumerate(
+        zip(grams, weights, strict=True))], "feature int, n int, gram string, weight double")
+
+
+def request_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each gram adds to the log-odds of a request's comments on average: request_id, n, gram,
+    n_comments (that contain the gram), contribution."""
+    model = saved_ngram_model(spark, tables_dir, holdout=False)
+    requests = read_table(spark, tables_dir, "fetch_requests", ["request_id"])
+    comments = all_platform_comments(spark, tables_dir).join(requests, "request_id", "left_semi").select(
+        "request_id", clean_full("text").alias("text"))
+    # Entry -1 stands for the comment itself, so one aggregation also counts the comments.
+    entries = F.concat(F.array(F.struct(F.lit(-1).alias("index"), F.lit(0.0).alias("value"))),
+                       vector_entries("features"))
+    sums = PipelineModel(model.stages[:-1]).transform(comments).select(
+        "request_id", F.inline(entries).alias("feature", "value")).groupBy("request_id", "feature").agg(
+        F.count("*").alias("n_comments"), F.sum("value").alias("value"))
+    whole = F.max(F.when(F.col("feature") == -1, F.col("n_comments"))).over(Window.partitionBy("request_id"))
+    return sums.withColumn("whole", whole).join(gram_weights(spark, model), "feature").select(
+        "request_id", "n", "gram", "n_comments",
+        (F.col("value") * F.col("weight") / F.col("whole")).alias("contribution"))
+
+
+def explain_request_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words and phrases that push each request's sentiment up most, and the ten that push
+    it down: request_id, direction, rank, n, gram, n_comments, contribution."""
+    found = request_contributions(spark, tables_dir).where("contribution != 0").withColumn(
+        "direction", F.when(F.col("contribution") > 0, "up").otherwise("down"))
+    # A request has at most as many rows as the vocabulary has grams.
+    strongest = Window.partitionBy("request_id", "direction").orderBy(
+        F.desc(F.abs("contribution")), "n", "gram")
+    return found.withColumn("rank", F.row_number().over(strongest)).where(F.col("rank") <= REASONS).select(
+        "request_id", "direction", "rank", "n", "gram", "n_comments", "contribution")
+
+
 PREVIOUS_MODEL_BEFORE = datetime(2026, 8, 1, tzinfo=timezone.utc)
 
 
