@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from textsentiment.llm import code_search, near_duplicates
 from textsentiment.llm.chat import format_conversations, read_back
-from textsentiment.llm.code_search import binary_codes, nearest_rows
+from textsentiment.llm.code_search import binary_codes, nearest_rows, nearest_vectors
 from textsentiment.llm.license_scan import scan_licenses
 from textsentiment.llm.near_duplicates import group_near_duplicates, without_near_duplicates
 from textsentiment.llm.quality_model import fit_quality, good_documents
@@ -221,23 +221,34 @@ def test_code_search_is_exact(spark):
     assert len(found) == 8
 
 
-def test_near_copies_are_found_without_a_full_comparison(spark, monkeypatch):
+def test_a_search_ends_at_the_radius_that_covers_it():
     draw = np.random.default_rng(4)
-    centres = draw.normal(size=(4, 64))
-    vectors = [(i, (centres[i % 4] + draw.normal(size=64) * 0.02).tolist()) for i in range(80)]
-    codes = binary_codes(spark.createDataFrame(vectors, "vec_id long, embedding array<double>"))
-    looked_up = sorted(map(tuple, nearest_rows(codes, codes, 5).collect()))
-    monkeypatch.setattr(code_search, "MOST_MET", 0)
-    assert looked_up == sorted(map(tuple, nearest_rows(codes, codes, 5).collect()))
-    assert len(looked_up) == 400
-
-
-def test_nearest_codes_are_mostly_the_nearest_embeddings(spark):
+    codes = draw.integers(0, 1 << 16, (3000, code_search.SEGMENTS)).astype(np.uint16)
+    codes[1000:1020] = codes[0]
+    codes[1000:1020, 3] ^= (1 << np.arange(20) % 16).astype(np.uint16)
+    index, radii = code_search.SegmentIndex(codes), []
+    look_up = index.at_radius
+    index.at_radius = lambda code, radius: radii.append(radius) or look_up(code, radius)
+    for row, k in ((0, 21), (7, 40), (9, 5000)):
+        distance = np.bitwise_count(codes ^ codes[row]).sum(axis=1)
+        want = np.argsort(distance, kind="stable")[:k]
+        near, found = index.nearest(codes[row], k)
+        assert near.tolist() == want.tolist() and found.tolist() == distance[want].tolist()
+        if row == 0:
+            assert radii == [0]
+
+
+def test_nearest_vectors_are_mostly_the_nearest_by_cosine(spark):
     vectors = np.random.default_rng(9).normal(size=(1000, 64))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    codes = binary_codes(spark.createDataFrame(
-        list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>"))
-    found = nearest_rows(codes, codes.where("vec_id < 50")).collect()
-    near = np.argsort(-(vectors[:50] @ vectors.T), axis=1)[:, 1:11]
+    rows = list(enumerate(vectors.tolist()))
+    odd = [(2000, None), (2001, [0.0] * 64), (2002, [float("nan")] * 64), (2003, [1.0]),
+           (3, rows[3][1])]
+    table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
+    found = nearest_vectors(table, "vec_id < 50").collect()
+    cosine = vectors @ vectors.T
+    np.fill_diagonal(cosine, -2)
+    best = {(i, int(j)) for i in range(50) for j in np.argsort(-cosine[i])[:10]}
     assert len(found) == 500
-    assert sum(row.vec_id in near[row.query_id] for row in found) > 350
+    assert len(best & {(r.query_id, r.vec_id) for r in found}) >= 0.9 * len(best)
+    assert nearest_vectors(table.limit(0), "vec_id < 50").count() == 0

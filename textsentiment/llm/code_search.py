@@ -1,14 +1,14 @@
 """Exact nearest neighbours among binary codes of embeddings.
 
 A code is the signs of an embedding's products with fixed random directions. The angle between
-two embeddings shows in the share of bits that differ, and the more bits, the more closely.
+two embeddings shows in the share of bits that differ.
 
-Codes are indexed by segments. For a query, all values that differ from its own in one bit at
-most are looked up in every segment. A code not met by then differs in two bits or more of each
-segment, so every code within Hamming distance COVERED has been met, and a query ends there if
-that many bits hold its k neighbours. All other queries are compared with every code, block by
-block.
+Codes are indexed by segments of 16 bits. A query looks up its own segment values first, then all
+values one bit away, then two, and so on. After radius r, a code not met yet differs in more than
+r bits of every segment. So all codes within SEGMENTS * (r + 1) - 1 bits have been met, and a
+query ends once that many bits hold its k nearest codes.
 
+The nearest embeddings are the nearest CANDIDATES rows by code, put in order by their cosine.
 Rows with the same code are searched as one.
 """
 
@@ -23,14 +23,14 @@ from pyspark.sql import functions as F
 
 from textsentiment.llm.storage import read_corpus, stored
 
-SEGMENTS = 128
-SEGMENT_BITS = 32
+SEGMENTS = 32
+SEGMENT_BITS = 16
 BITS = SEGMENTS * SEGMENT_BITS
-COVERED = 2 * SEGMENTS - 1
-# A query whose values meet more segments than this is compared with every code instead.
-MOST_MET = 100 * SEGMENTS
-BLOCK = 4096
+# Queries and codes that one task takes.
+QUERY_BLOCK = 1024
+CODE_BLOCK = 1 << 17
 SLICE = 1024
+CANDIDATES = 200
 NEIGHBOURS = 10
 QUERY_EVERY = 20
 
@@ -46,59 +46,74 @@ def _directions(size: int) -> np.ndarray:
 
 def binary_codes(vectors: DataFrame) -> DataFrame:
     """(vec_id, code) for each row with an id and an embedding without nulls; others have no
-    code. A code is an array with an integer for each segment. Embeddings of any length can be
-    mixed."""
+    code. A code is BITS / 8 bytes. Embeddings of any length can be mixed."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         directions: dict[int, np.ndarray] = {}
         for batch in batches:
             lists = batch.column(1)
             values = lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
             sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-            ends, codes = np.cumsum(sizes), np.zeros((len(sizes), SEGMENTS), np.int32)
+            ends, codes = np.cumsum(sizes), np.zeros((len(sizes), BITS // 8), np.uint8)
             for size in np.unique(sizes):
                 if size not in directions:
                     directions[size] = _directions(size)
                 same = np.flatnonzero(sizes == size)
                 for rows in np.split(same, range(SLICE, len(same), SLICE)):
                     matrix = values[(ends[rows] - size)[:, None] + np.arange(size)]
-                    codes[rows] = np.packbits(matrix @ directions[size] > 0, axis=1).view(np.int32)
-            starts = pa.array(np.arange(len(sizes) + 1) * SEGMENTS, pa.int32())
+                    codes[rows] = np.packbits(matrix @ directions[size] > 0, axis=1)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(starts, pa.array(codes.ravel()))],
+                [batch.column(0), pa.array([code.tobytes() for code in codes], pa.binary())],
                 ["vec_id", "code"])
 
     whole = "vec_id is not null and embedding is not null and not exists(embedding, x -> x is null)"
     return vectors.where(whole).select("vec_id", "embedding").mapInArrow(
-        encode, "vec_id long, code array<int>")
-
-
-def _looked_up(asked: DataFrame, index: DataFrame) -> DataFrame:
-    """(query, number, first, held, distance) of all codes that have a segment within one bit of
-    the query's, for queries that meet at most MOST_MET segments."""
-    places = index.select("number", F.posexplode("code").alias("segment", "place"))
-    flips = np.append(0, 1 << np.arange(SEGMENT_BITS)).astype(np.uint32).view(np.int32)
-    flipped = F.explode(F.array(*[F.lit(int(flip)) for flip in flips]))
-    probes = asked.select("query", F.posexplode("code").alias("segment", "own")).select(
-        "query", "segment", "own", flipped.alias("flip")).select(
-        "query", "segment", F.col("own").bitwiseXOR(F.col("flip")).alias("place"))
-    sizes = places.groupBy("segment", "place").agg(F.count("*").alias("codes"))
-    met = stored(probes.join(sizes, ["segment", "place"]), "met-segments")
-    few = met.groupBy("query").agg(F.sum("codes").alias("codes")).where(
-        F.col("codes") <= MOST_MET).select("query")
-    pairs = met.drop("codes").join(few, "query", "left_semi").join(
-        places, ["segment", "place"]).select("query", "number").distinct()
-    # Spark widens a negative integer before it counts its bits.
-    differing = F.aggregate(F.zip_with("asked", "code", lambda a, b: F.bit_count(
-        a.bitwiseXOR(b).cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))), F.lit(0),
-        lambda total, bits: total + bits)
-    return pairs.join(asked.withColumnRenamed("code", "asked"), "query").join(
-        index, "number").select("query", "number", "first", "held", differing.alias("distance"))
-
-
-def _compared(asked: DataFrame, index: DataFrame, k: int) -> DataFrame:
-    """(query, number, first, distance) of the k nearest codes, and more, of every query. Codes
-    at one distance are ordered by `first`."""
-    ask_blocks, code_blocks = (max(1, -(-table.count() // BLOCK)) for table in (asked, index))
+        encode, "vec_id long, code binary")
+
+
+class SegmentIndex:
+    """Codes, one a row of 16-bit segments, listed by the value of each segment."""
+
+    def __init__(self, codes: np.ndarray):
+        self.size, self.words = len(codes), codes.view(np.uint64)
+        values = np.arange((1 << SEGMENT_BITS) + 1)
+        self.members = np.argsort(codes.T, axis=1, kind="stable").ravel()
+        self.starts = np.stack([np.searchsorted(np.sort(column), values) for column in codes.T])
+        flips = values[:-1].astype(np.uint16)
+        self.flips = [flips[np.bitwise_count(flips) == r] for r in range(SEGMENT_BITS + 1)]
+
+    def at_radius(self, code: np.ndarray, radius: int) -> np.ndarray:
+        """The codes that differ from `code` in exactly `radius` bits of some segment."""
+        values = code[:, None] ^ self.flips[radius]
+        segment = np.arange(SEGMENTS)[:, None]
+        first = self.starts[segment, values]
+        lengths = self.starts[segment, values.astype(np.int64) + 1] - first
+        filled = lengths > 0
+        first, lengths = (first + segment * self.size)[filled], lengths[filled]
+        before = np.cumsum(lengths) - lengths
+        return self.members[np.repeat(first - before, lengths) + np.arange(lengths.sum())]
+
+    def nearest(self, code: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The k nearest codes and their distances; codes at one distance in index order."""
+        unmet = BITS + 1
+        distance = np.full(self.size, unmet)
+        for radius in range(SEGMENT_BITS + 1):
+            met = np.zeros(self.size, bool)
+            met[self.at_radius(code, radius)] = True
+            new = np.flatnonzero(met & (distance == unmet))
+            distance[new] = np.bitwise_count(self.words[new] ^ code.view(np.uint64)).sum(axis=1)
+            covered = SEGMENTS * (radius + 1) - 1
+            if np.count_nonzero(distance <= covered) >= min(k, self.size):
+                break
+        near = np.flatnonzero(distance <= covered)
+        near = near[np.argsort(distance[near], kind="stable")][:k]
+        return near, distance[near]
+
+
+def _searched(asked: DataFrame, index: DataFrame, k: int) -> DataFrame:
+    """(query, number, first, distance) of the k nearest codes of every query in each block of
+    codes. Codes at one distance are ordered by `first`."""
+    ask_blocks, code_blocks = (max(1, -(-table.count() // size)) for table, size in (
+        (asked, QUERY_BLOCK), (index, CODE_BLOCK)))
 
     def dealt(number: str, blocks: int):
         return F.pmod(F.xxhash64(number), F.lit(blocks)).cast("int")
@@ -113,29 +128,25 @@ def _compared(asked: DataFrame, index: DataFrame, k: int) -> DataFrame:
             F.lit(False).alias("asks"), "number", "first", "code", every(ask_blocks).alias("one"),
             dealt("number", code_blocks).alias("other")))
 
-    def signs(codes: np.ndarray) -> np.ndarray:
-        return np.unpackbits(codes.view(np.uint8), axis=1).astype(np.float32) * 2 - 1
-
-    def compare(block: pa.Table) -> pa.Table:
+    def search(block: pa.Table) -> pa.Table:
         asks, number, first = (block.column(name).to_numpy() for name in (
             "asks", "number", "first"))
-        codes = block.column("code").combine_chunks().flatten().to_numpy().reshape(-1, SEGMENTS)
+        codes = np.frombuffer(b"".join(block.column("code").to_pylist()), np.uint16).reshape(
+            -1, SEGMENTS)
         one, other = np.flatnonzero(asks), np.flatnonzero(~asks)
         other = other[np.argsort(first[other], kind="stable")]
-        found, kept = [], min(k, len(other))
-        against = signs(codes[other]).T
-        for part in np.split(one, range(SLICE, len(one), SLICE)) if kept else []:
-            distance = ((BITS - signs(codes[part]) @ against) / 2).astype(np.int64)
-            order = distance * len(other) + np.arange(len(other))
-            order = np.partition(order, kept - 1, axis=1)[:, :kept].ravel()
-            near = other[order % len(other)]
-            found.append((np.repeat(number[part], kept), number[near], first[near],
-                          order // len(other)))
+        found = []
+        if len(one) and len(other):
+            held = SegmentIndex(codes[other])
+            for row in one:
+                near, distance = held.nearest(codes[row], k)
+                found.append((np.full(len(near), number[row]), number[other[near]],
+                              first[other[near]], distance))
         columns = [np.concatenate(c) for c in zip(*found)] or [np.zeros(0, np.int64)] * 4
         return pa.table(columns, ["query", "number", "first", "distance"])
 
     return rows.groupBy("one", "other").applyInArrow(
-        compare, "query long, number long, first long, distance long")
+        search, "query long, number long, first long, distance long")
 
 
 def nearest_rows(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
@@ -150,23 +161,18 @@ def nearest_rows(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> D
     members = stored(codes.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1),
                      "code-members")
     number = F.monotonically_increasing_id()
-    index = stored(members.groupBy("code").agg(
-        F.min("vec_id").alias("first"), F.max("n").alias("held")).withColumn("number", number),
-        "codes")
+    index = stored(members.groupBy("code").agg(F.min("vec_id").alias("first")).withColumn(
+        "number", number), "codes")
     asked = stored(queries.select("code").distinct().withColumn("query", number), "asked-codes")
 
-    met = stored(_looked_up(asked, index).where(F.col("distance") <= COVERED), "met-codes")
-    ended = met.groupBy("query").agg(F.sum("held").alias("rows")).where(
-        F.col("rows") > k).select("query")
-    columns = ["query", "number", "first", "distance"]
-    rest = stored(asked.join(ended, "query", "left_anti"), "open-queries")
-    found = met.join(ended, "query", "left_semi").select(*columns).unionByName(
-        _compared(rest, index, k + 1))
     # The first k + 1 codes in this order hold the first k + 1 rows.
     place = F.row_number().over(Window.partitionBy("query").orderBy("distance", "first"))
-    near = found.withColumn("place", place).where(F.col("place") <= k + 1)
+    near = _searched(asked, index, k + 1).withColumn("place", place).where(F.col("place") <= k + 1)
     rows = near.join(index.select("number", "code"), "number").join(members, "code").select(
         "query", "vec_id", F.col("distance").cast("int").alias("distance"))
+    # Only the first k + 1 rows of a query can be among the k of its own.
+    place = F.row_number().over(Window.partitionBy("query").orderBy("distance", "vec_id"))
+    rows = rows.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
     pairs = queries.join(asked, "code").select(F.col("vec_id").alias("query_id"), "query").join(
         rows, "query").where("query_id <> vec_id").groupBy("query_id", "vec_id").agg(
         F.min("distance").alias("distance"))
@@ -175,8 +181,39 @@ def nearest_rows(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> D
         F.col("rank") <= k)
 
 
+def nearest_vectors(vectors: DataFrame, asks: str, k: int = NEIGHBOURS,
+                    candidates: int = CANDIDATES) -> DataFrame:
+    """The k rows nearest by cosine among the `candidates` nearest by code, for each row that
+    meets the condition `asks`.
+
+    `vectors` has vec_id and embedding. Returned: query_id, rank from 1, vec_id, distance (bits of
+    the codes that differ), similarity (cosine), by similarity and then vec_id. Embeddings of
+    different lengths, of length zero or with entries that are not finite have no similarity and
+    come last. Rows without a code are neither asked for nor found.
+    """
+    codes = stored(binary_codes(vectors), "binary-codes")
+    near = stored(nearest_rows(codes, codes.where(asks), candidates).drop("rank"), "near-codes")
+
+    def product(one, other):
+        return F.aggregate(F.zip_with(one, other, lambda a, b: a * b), F.lit(0.0),
+                           lambda total, x: total + x)
+
+    wide = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("v"))
+    size = F.sqrt(product("v", "v"))
+    units = wide.select("vec_id", F.transform("v", lambda x: F.try_divide(x, size)).alias("unit"))
+    asked = units.where(asks).select(F.col("vec_id").alias("query_id"), F.col("unit").alias("own"))
+    cosine = product("own", "unit")
+    measured = near.join(asked, "query_id").join(units, "vec_id").select(
+        "query_id", "vec_id", "distance", F.when(~F.isnan(cosine), cosine).alias("similarity"))
+    best = measured.groupBy("query_id", "vec_id").agg(
+        F.min("distance").alias("distance"), F.max("similarity").alias("similarity"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(
+        F.desc_nulls_last("similarity"), "vec_id"))
+    return best.select("query_id", rank.alias("rank"), "vec_id", "distance", "similarity").where(
+        F.col("rank") <= k)
+
+
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 10 nearest rows, by binary code, of every embedding whose id is divisible by 20."""
-    codes = stored(binary_codes(read_corpus(spark, tables_dir, "embeddings", "vec_id",
-                                            "embedding")), "binary-codes")
-    return nearest_rows(codes, codes.where(F.col("vec_id") % QUERY_EVERY == 0))
+    """The 10 nearest rows of every embedding whose id is divisible by 20."""
+    return nearest_vectors(read_corpus(spark, tables_dir, "embeddings", "vec_id", "embedding"),
+                           f"vec_id % {QUERY_EVERY} = 0")
