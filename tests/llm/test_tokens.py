@@ -142,3 +142,18 @@ def test_counts_follow_edits(spark):
         "doc_id long, text string, edits array<struct<start:int,length:int,text:string>>")
     assert {r.doc_id: (r.n_edits, r.new_chars) for r in count_after_edits(rows).collect()} == {
         1: (1, 7), 2: (0, 0), None: (1, 1)}
+
+
+def test_repeated_insertions_at_one_place_stay_cheap():
+    model = TextEncoder(tokenizer_file("byte_bpe_50k.json"))
+    text = "some plain words of a long text " * 1000
+    state, encoded = EditedText(text, model), []
+    for _ in range(300):
+        before = state.encoded_chars
+        state.edit(16_000, 0, "eight more words that are put in here again ")
+        text = text[:16_000] + "eight more words that are put in here again " + text[16_000:]
+        encoded.append(state.encoded_chars - before)
+    ids = model.tokenizer.encode(text, add_special_tokens=False).ids
+    assert (state.chars, state.tokens) == (len(text), len(ids))
+    assert "".join(state.leaves) == text
+    assert max(encoded) < 6 * encoded[0]

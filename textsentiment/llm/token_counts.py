@@ -3,7 +3,8 @@
 A document is cut into leaves at places where pre-tokens always begin. A segment tree over the
 leaves holds characters and tokens of every range. An edit re-encodes the leaves it touches and
 one more on either side, as an edit can move the pre-token borders next to it; then the sums
-above those leaves are renewed. The rest of the text is neither read nor encoded again.
+above those leaves are renewed. The new text is cut into leaves again, so a place that is edited
+often doesn't grow one large leaf. The rest of the text is neither read nor encoded again.
 """
 
 from __future__ import annotations
@@ -43,17 +44,20 @@ class EditedText:
         self.leaves = [joined(parts[i:i + LEAF_CUTS]) for i in range(0, len(parts), LEAF_CUTS)]
         if cut_tokens is None:
             cut_tokens = model.lengths.held[model.numbers([text], end=False)[0]]
-        tokens = np.add.reduceat(cut_tokens, np.arange(0, len(parts), LEAF_CUTS))
+        self.grow([len(x) for x in self.leaves],
+                  np.add.reduceat(cut_tokens, np.arange(0, len(parts), LEAF_CUTS)))
+        self.encoded_chars = 0
+
+    def grow(self, chars: np.ndarray | list[int], tokens: np.ndarray) -> None:
+        """Build the tree over the characters and tokens of all leaves."""
         self.width = 1 << (len(self.leaves) - 1).bit_length()
         self.tree = np.zeros((2, 2 * self.width), np.int64)
-        self.tree[0, self.width:self.width + len(self.leaves)] = [len(x) for x in self.leaves]
-        self.tree[1, self.width:self.width + len(self.leaves)] = tokens
+        self.tree[:, self.width:self.width + len(self.leaves)] = chars, tokens
         first = self.width
         while first > 1:
             level = self.tree[:, first:2 * first]
             first //= 2
             self.tree[:, first:2 * first] = level[:, ::2] + level[:, 1::2]
-        self.encoded_chars = 0
 
     @property
     def chars(self) -> int:
@@ -89,6 +93,24 @@ class EditedText:
             self.tree[:, node] += change
             node //= 2
 
+    def replace(self, low: int, high: int, parts: list, cut_tokens: np.ndarray) -> None:
+        """Put new cuts in the place of the leaves from `low` to `high`."""
+        room, needed = high - low + 1, -(-len(parts) // LEAF_CUTS)
+        # Leaves may hold twice their cuts before the tree gets new ones.
+        count = needed if needed > 2 * room else min(needed, room)
+        bounds = np.linspace(0, len(parts), count + 1).astype(int)
+        texts = [joined(parts[a:b]) for a, b in zip(bounds, bounds[1:])]
+        tokens = np.add.reduceat(cut_tokens, bounds[:-1])
+        if count <= room:
+            texts += [""] * (room - count)
+            for leaf, text, size in zip(range(low, high + 1), texts, [*tokens, *[0] * room]):
+                self.put(leaf, text, int(size))
+            return
+        chars, held = self.tree[:, self.width:self.width + len(self.leaves)]
+        self.leaves[low:high + 1] = texts
+        self.grow(np.concatenate([chars[:low], [len(x) for x in texts], chars[high + 1:]]),
+                  np.concatenate([held[:low], tokens, held[high + 1:]]))
+
     def edit(self, start: int, length: int, text: str) -> None:
         """Replace `length` characters from `start`; places beyond the end mean the end."""
         start = min(max(start, 0), self.chars)
@@ -99,11 +121,8 @@ class EditedText:
         before -= sum(len(self.leaves[leaf]) for leaf in range(low, first))
         old = "".join(self.leaves[low:high + 1])
         new = old[:start - before] + text + old[end - before:]
-        for leaf in range(low + 1, high + 1):
-            if self.leaves[leaf]:
-                self.put(leaf, "", 0)
         numbers, _ = self.model.numbers([new], end=False)
-        self.put(low, new, int(self.model.lengths.held[numbers].sum()))
+        self.replace(low, high, cuts(new), self.model.lengths.held[numbers])
         self.encoded_chars += len(new)
 
 
