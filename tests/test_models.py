@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from textsentiment.operators.models import fit_hashed_model, fit_ngram_model
 from textsentiment.operators.split import keyed_split
 from textsentiment.plans import scoring, training
+from textsentiment.sources.models import load_model
 
 
 def test_score_comment_files_orders_each_file(spark, tables_dir):
@@ -222,3 +223,24 @@ def test_contributions_add_up_to_the_log_odds(spark, small_tables_dir):
                            if (r.request_id, r.direction) == (request, direction))
             assert [rank for rank, *_ in found] == list(range(1, len(best) + 1))
             assert [abs(value) for *_, value in found] == pytest.approx([-b[0] for b in best])
+
+
+def test_tuning_picks_the_order_that_the_phrases_need(spark, scratch_dir):
+    rows = _planted(spark)
+    settings = training.tune_on_rows(rows, f"{scratch_dir}/tuned").collect()
+    assert [(r["max_n"], r["reg"]) for r in settings] == [
+        (n, reg) for n in (1, 2, 3) for reg in (0.0, 0.01)]
+    sizes = [r["n_features"] for r in settings]
+    assert sizes[::2] == sizes[1::2] and sizes[0] < sizes[2] < sizes[4]
+    chosen, = (r for r in settings if r["chosen"])
+    best = max(settings, key=lambda r: (r["validation_accuracy"], -r["max_n"], r["reg"]))
+    assert chosen == best and chosen["max_n"] > 1
+    assert [r for r in settings if r["test_accuracy"] is not None] == [chosen]
+    # The saved model gives the reported accuracy on the test rows, whose words it never learned.
+    split = keyed_split(rows, training.TUNING_WEIGHTS, 2000, ["post_id", "polarity", "text"],
+                        ["train", "validation", "test"])
+    scored = load_model(f"{scratch_dir}/tuned").transform(split.where("split = 'test'"))
+    accuracy = scored.agg(F.avg((F.col("prediction") == F.col("target")).cast("double"))).first()[0]
+    assert accuracy == pytest.approx(chosen["test_accuracy"])
+    learned = {w for r in split.where("split = 'train'").collect() for w in r["text"].split()}
+    assert set(load_model(f"{scratch_dir}/tuned").stages[chosen["max_n"] + 1].vocabulary) <= learned

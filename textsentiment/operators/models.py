@@ -7,6 +7,7 @@ before the model (training and scoring clean differently), not inside it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -23,6 +24,7 @@ from textsentiment.operators.features import (HASHED_MIN_DOC_FREQ, NGRAM_MIN_DOC
                                               VOCABULARY_SIZE, count_vectorizer, fit_idf,
                                               gram_totals, hashing_tf, top_grams,
                                               vocabulary_lists)
+from textsentiment.operators.metrics import accuracy_expr
 
 MAX_ITER = 100
 
@@ -124,6 +126,61 @@ def fit_ngram_model(train: DataFrame, text_col: str = "text", label_col: str = "
     return NgramModelFit(model=model, vocabulary=fitted.vocabulary)
 
 
+@dataclass
+class NgramSetting:
+    """An n-gram model fitted with grams up to `max_n` words and a penalty, and how well it does."""
+    max_n: int
+    reg_param: float
+    n_features: int
+    accuracy: float | None
+    model: PipelineModel
+
+
+def fit_ngram_settings(train: DataFrame, validation: DataFrame, reg_params: Sequence[float],
+                       text_col: str = "text", label_col: str = "target",
+                       vocab_size: int = VOCABULARY_SIZE, min_doc_freq: int = NGRAM_MIN_DOC_FREQ,
+                       orders=NGRAM_ORDERS) -> list[NgramSetting]:
+    """Fit the n-gram model for every highest order and penalty, and measure each on `validation`.
+
+    Vocabularies, weights and classifiers come from `train` alone. An order's vocabulary does not
+    depend on the other orders, so the texts of both sides are counted once, and each setting
+    joins the counts of its orders.
+    """
+    fitted, counted = fit_ngram_features(
+        prepare_ngrams(train.select(text_col, label_col), text_col, orders), vocab_size,
+        min_doc_freq, orders, text_col, with_idf=False)
+    vectorizers = dict(zip(fitted.offsets(), fitted.vectorizers, strict=True))
+    columns = [label_col, *[v.getOutputCol() for v in fitted.vectorizers]]
+    sides = [rows.select(*columns).persist(StorageLevel.MEMORY_AND_DISK) for rows in (
+        counted, PipelineModel(stages=fitted.vectorizers).transform(
+            prepare_ngrams(validation.select(text_col, label_col), text_col, orders)))]
+    settings = []
+    try:
+        seen = {int(r[0]) for r in sides[0].select(label_col).distinct().collect()}
+        for max_n in orders:
+            used = {n: v for n, v in vectorizers.items() if n <= max_n}
+            assembler = VectorAssembler(inputCols=[v.getOutputCol() for v in used.values()],
+                                        outputCol="tf")
+            learned, checked = (assembler.transform(side).select("tf", label_col)
+                                for side in sides)
+            idf = fit_idf(learned, "tf", "features", min_doc_freq)
+            front = ngram_stages(text_col, [n for n in orders if n <= max_n])
+            for reg_param in reg_params:
+                classifier = LogisticRegression(
+                    labelCol=label_col, featuresCol="features", maxIter=MAX_ITER,
+                    regParam=reg_param).fit(idf.transform(learned).select("features", label_col))
+                restrict_to_seen_labels(classifier, seen)
+                accuracy = classifier.transform(idf.transform(checked)).agg(
+                    accuracy_expr(F.col(label_col), F.col("prediction"))).first()[0]
+                settings.append(NgramSetting(
+                    max_n, reg_param, sum(len(fitted.vocabulary[n]) for n in used), accuracy,
+                    PipelineModel(stages=[*front, *used.values(), assembler, idf, classifier])))
+    finally:
+        for side in sides:
+            side.unpersist()
+    return settings
+
+
 def fit_hashed_model(train: DataFrame, text_col: str = "text", label_col: str = "polarity",
                      num_features: int = NUM_HASHED_FEATURES,
                      min_doc_freq: int = HASHED_MIN_DOC_FREQ, reg_param: float = 0.0

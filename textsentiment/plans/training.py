@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 from textsentiment.functions.text import clean_full, clean_light
 from textsentiment.operators.metrics import accuracy_expr, roc_auc
 from textsentiment.operators.models import (baseline_labels, class_probability,
-                                            fit_hashed_model, fit_ngram_model)
+                                            fit_hashed_model, fit_ngram_model,
+                                            fit_ngram_settings)
 from textsentiment.operators.split import keyed_split
 from textsentiment.plans.corpus import SPLIT_SEED, TRAIN_TEST_WEIGHTS, split_keys
 from textsentiment.session import fresh_dir, input_identity, stable_dir, stored
@@ -30,6 +31,8 @@ from textsentiment.sources.tables import read_table, table_path
 BASELINE_WEIGHTS = (0.98, 0.01, 0.01)
 BASELINE_SIDES = ("train", "validation", "test")
 POSITIVE = 4
+TUNING_WEIGHTS = (0.8, 0.1, 0.1)
+TUNING_PENALTIES = (0.0, 0.01)
 # Part of a saved model's folder name; change it when the fitted stages change.
 MODEL_FORMAT = "ngram-lr-v2"
 
@@ -222,6 +225,38 @@ def train_ngram_all_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
         [(n_train, sizes.get(1, 0), sizes.get(2, 0), sizes.get(3, 0))], schema)
 
 
+def tuned_model_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where the n-gram model chosen on this corpus's validation rows is saved."""
+    return stable_dir(spark, "ngram-model-tuned", MODEL_FORMAT, _corpus_identity(spark, tables_dir))
+
+
+def tune_ngram_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Choose the n-gram model's highest gram order and its penalty on validation rows, test the
+    chosen model and save it: max_n, reg, n_features, validation_accuracy, chosen, test_accuracy.
+
+    Of equally accurate settings, the one with fewer orders and then the larger penalty is chosen.
+    """
+    return tune_on_rows(_cleaned(labelled_rows(spark, tables_dir)),
+                        tuned_model_path(spark, tables_dir))
+
+
+def tune_on_rows(rows: DataFrame, model_path: str) -> DataFrame:
+    """The same for any cleaned rows with post_id, polarity, text and target."""
+    split = stored(keyed_split(rows, TUNING_WEIGHTS, SPLIT_SEED, split_keys(),
+                               list(BASELINE_SIDES)), "tuning-split")
+    train, validation, test = (split.where(F.col("split") == side) for side in BASELINE_SIDES)
+    settings = fit_ngram_settings(train, validation, TUNING_PENALTIES)
+    best = max(settings, key=lambda s: (s.accuracy or 0.0, -s.max_n, s.reg_param))
+    save_model(best.model, model_path)
+    test_accuracy = best.model.transform(test).agg(
+        accuracy_expr(F.col("target"), F.col("prediction"))).first()[0]
+    return rows.sparkSession.createDataFrame(
+        [(s.max_n, s.reg_param, s.n_features, s.accuracy, s is best,
+          test_accuracy if s is best else None) for s in settings],
+        "max_n int, reg double, n_features long, validation_accuracy double, chosen boolean, "
+        "test_accuracy double")
+
+
 def ngram_lr_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The n-gram model's coefficient matrix in long form (non-zero entries) and the
     intercepts (feature null): class_label, feature, coefficient."""
