@@ -84,14 +84,18 @@ def test_links_near_a_low_threshold(spark):
     assert found == {i: i - i % 2 for i in range(40)}
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays(spark, scratch_dir):
     one, other = (" ".join(f"{name}{i}" for i in range(40)) for name in "ab")
     rows = spark.createDataFrame(
         [(5, one, None, None), (3, one, None, None), (3, one, None, None), (None, one, None, None),
          (None, other, None, None), (None, other, None, None), (7, "", None, None),
          (7, "", None, None)], DOCUMENT)
-    kept = [(r.doc_id, r.text) for r in without_near_duplicates(rows).collect()]
-    assert sorted(kept, key=str) == [(3, one), (7, ""), (7, ""), (None, other)]
+    rows.repartition(3).write.parquet(f"{scratch_dir}/rows")
+    files = spark.read.parquet(f"{scratch_dir}/rows").withColumnRenamed("source", "row")
+    for found in without_near_duplicates(rows), without_near_duplicates(files, from_files=True):
+        kept = [(r.doc_id, r.text) for r in found.collect()]
+        assert sorted(kept, key=str) == [(3, one), (7, ""), (7, ""), (None, other)]
+    assert found.columns == files.columns
 
 
 def test_rules_count_whole_texts(spark):

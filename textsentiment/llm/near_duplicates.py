@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from textsentiment.llm.components import components
 from textsentiment.llm.encoding import text_slices
 from textsentiment.llm.shingles import mixed, shingle_sets
-from textsentiment.llm.storage import free_name, read_corpus, same_columns, stored
+from textsentiment.llm.storage import (free_name, numbered_by_place, read_corpus, same_columns,
+                                       stored)
 
 SKETCH = 64
 SIMILAR_PERCENT = 80
@@ -274,15 +275,19 @@ def group_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WOR
                        F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
-def without_near_duplicates(documents: DataFrame) -> DataFrame:
+def without_near_duplicates(documents: DataFrame, from_files: bool = False) -> DataFrame:
     """The rows of `documents` with one row of each group, and all their columns.
 
     That is a row with the group's least doc_id; one with a null doc_id stays only if all of the
     group have none. Rows are told apart even if they share a doc_id. Rows without words stay.
+
+    Set `from_files` if `documents` was read from Parquet files and no row was multiplied since.
+    Rows are then told apart by their places in the files, and no copy of them is stored.
     """
     row = free_name(documents, "row")
-    # Stored, as the numbers could differ when the table is read again.
-    rows = stored(documents.withColumn(row, F.monotonically_increasing_id()), "numbered-rows")
+    # The numbers of rows that are not in files could differ at the next reading.
+    rows = numbered_by_place(documents, row) if from_files else stored(
+        documents.withColumn(row, F.monotonically_increasing_id()), "numbered-rows")
     groups = stored(group_near_duplicates(rows.select(F.col(row).alias("doc_id"), "text")).select(
         F.col("doc_id").alias("number"), "component_id"), "row-groups")
     named = groups.join(rows.select(F.col(row).alias("number"), "doc_id"), "number")

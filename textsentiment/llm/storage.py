@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from textsentiment.session import fresh_dir
 
@@ -48,6 +49,21 @@ def read_corpus(spark: SparkSession, tables_dir: str, name: str, *columns: str)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").select(*columns)
 
 
+def numbered_by_place(df: DataFrame, name: str) -> DataFrame:
+    """`df`, read from Parquet files, with a column that numbers its rows by file and by place in
+    the file. The numbers are the same at each reading, however the files are dealt to tasks.
+
+    The only table that is made holds one row for each file, as the file listing does.
+    """
+    place, path = df.metadataColumn("_metadata"), free_name(df, "file_path_of_row")
+    files = stored(df.select(place["file_path"].alias(path)).distinct().withColumn(
+        name, F.row_number().over(Window.orderBy(path)) - 1), "files")
+    at = free_name(df, "place_of_row")
+    placed = df.withColumns({path: place["file_path"], at: place["row_index"]})
+    return placed.join(files, path).withColumn(
+        name, F.shiftleft(F.col(name).cast("long"), 40) + F.col(at)).drop(path, at)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """`name`, with underscores added until the table has no such column."""
     taken = {column.lower() for column in df.columns}
