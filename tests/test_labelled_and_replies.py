@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from textsentiment.plans import scoring
+from textsentiment.plans import scoring, training
 from textsentiment.sources.models import last_two_models, record_model
 from textsentiment.sources.tables import SCHEMAS
 
@@ -61,7 +61,8 @@ def test_history_names_the_previous_model(spark, scratch_dir, monkeypatch):
     with pytest.raises(ValueError):
         last_two_models(spark, history)
     record_model(spark, history, "second")
-    record_model(spark, history, "third")
+    for _ in range(2):  # The second time, the newest model is saved again.
+        record_model(spark, history, "third")
     assert last_two_models(spark, history) == ("second", "third")
 
 
@@ -73,6 +74,25 @@ def test_drift_of_two_models(spark, small_tables_dir):
         assert (row.drift is None) == (row.n_comments == 0)
 
 
+def test_two_training_runs_can_be_compared(spark, scratch_dir):
+    # Invented posts: 'fine' is first a word of negative posts, then of positive ones.
+    payload = json.dumps({"data": [{"text": "fine"}, {"text": "awful"}]})
+    for name, rows in {"search_responses": [(1, 10, None, None, payload)], "thread_responses": [],
+                       "fetch_requests": [(10, "search", "q", 5, None, True)]}.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{scratch_dir}/{name}.parquet")
+    with pytest.raises(ValueError):
+        scoring.drift_since_last_training(spark, scratch_dir)
+    for fine, other in ((0, "great"), (4, "great day")):
+        posts = [(i, str(label), None, None, text) for i, (label, text) in enumerate(
+            [(fine, "fine"), (0, "awful"), (4, other)] * 10)]
+        spark.createDataFrame(posts, SCHEMAS["labelled_posts"]).write.mode("overwrite").parquet(
+            f"{scratch_dir}/labelled_posts.parquet")
+        training.train_ngram_all_rows(spark, scratch_dir)
+    row, = scoring.drift_since_last_training(spark, scratch_dir).collect()
+    assert (row.n_comments, row.n_positive_previous, row.n_positive_current, row.n_changed,
+            row.drift) == (2, 0, 1, 1, 2.0)
+
+
 def test_sentiment_of_requests_and_videos(spark, scratch_dir, by_first_word):
     # Invented responses: one landed twice, one without a request and one without comments.
     posts = json.dumps({"data": [{"text": "good"}, {"text": "bad"}]})

@@ -28,13 +28,15 @@ REPORTS = {
         hashed_term_counts hashed_tfidf_features hashed_slot_collisions approx_distinct_grams
         approx_top_grams""",
     training: """train_hashed_baseline baseline_validation_predictions baseline_lr_coefficients
-        train_ngram_holdout train_ngram_all_rows ngram_lr_coefficients predict_holdout_posts
+        train_ngram_holdout train_ngram_all_rows tune_ngram_classifier ngram_lr_coefficients
+        predict_holdout_posts
         holdout_correct_rows holdout_confusion_counts holdout_roc_auc approx_roc_auc_binned
         compare_baseline_and_ngram model_save_load_roundtrip""",
     scoring: """score_comment_files export_predictions_csv comment_file_mean_sentiment
         top_positive_comments sentiment_by_request sentiment_by_video daily_sentiment_trend
         vocabulary_coverage sentiment_drift comment_scoring_accuracy
-        reply_sentiment_by_video model_drift_by_request score_exported_comments
+        reply_sentiment_by_video model_drift_by_request drift_since_last_training
+        score_exported_comments
         explain_request_sentiment""",
     ingestion: """extract_search_payload_texts extract_thread_payload_texts
         ingest_search_comments ingest_thread_comments ingest_all_platforms validate_payloads

@@ -22,9 +22,9 @@ from textsentiment.operators.models import class_probability
 from textsentiment.operators.ranking import positional_index, top_k
 from textsentiment.plans.ingestion import (all_platform_comments, platform_comments, responses,
                                            write_comments_by_request)
-from textsentiment.plans.training import (POSITIVE, fit_ngram_before, ngram_model_path,
-                                          saved_ngram_model)
-from textsentiment.session import fresh_dir
+from textsentiment.plans.training import (NGRAM_ALL_ROWS, POSITIVE, fit_ngram_before,
+                                          model_history, ngram_model_path, saved_ngram_model)
+from textsentiment.session import fresh_dir, path_exists
 from textsentiment.sources.csv import read_comments_csv, read_csv, write_csv
 from textsentiment.sources.models import last_two_models, load_model, record_model
 from textsentiment.sources.responses import THREADS
@@ -352,8 +352,21 @@ def model_drift_by_request(spark: SparkSession, tables_dir: str,
     record_model(spark, history, fit_ngram_before(spark, tables_dir, before))
     saved_ngram_model(spark, tables_dir, holdout=False)
     record_model(spark, history, ngram_model_path(spark, tables_dir, holdout=False))
-    previous, current = last_two_models(spark, history)
+    return drift_between(spark, tables_dir, *last_two_models(spark, history))
 
+
+def drift_since_last_training(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same report for the last two models of all labelled posts that training jobs saved, to
+    see what the newest retrain changed. The posts must have changed between the two jobs."""
+    history = model_history(spark, tables_dir, NGRAM_ALL_ROWS)
+    if not path_exists(spark, history):
+        raise ValueError(f"no model was trained on {tables_dir}")
+    return drift_between(spark, tables_dir, *last_two_models(spark, history))
+
+
+def drift_between(spark: SparkSession, tables_dir: str, previous: PipelineModel,
+                  current: PipelineModel) -> DataFrame:
+    """Each fetch request's sentiment under two models."""
     comments = all_platform_comments(spark, tables_dir).where("request_id is not null").select(
         "request_id", clean_full("text").alias("text"))
     once = previous.transform(comments).select("request_id", "text", F.col("prediction").alias("old"))

@@ -2,7 +2,9 @@
 
 Models are saved under the shared folder (``spark.checkpoint.dir``) in a folder named
 for the input they were fitted on, so scoring jobs load the model the training job
-saved instead of fitting again.
+saved instead of fitting again. Each job also notes its model in a history that outlasts the
+session, one for each kind of model and corpus, so that a retrained model can be compared with
+the one before it.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from textsentiment.operators.split import keyed_split
 from textsentiment.plans.corpus import SPLIT_SEED, TRAIN_TEST_WEIGHTS, split_keys
 from textsentiment.session import fresh_dir, input_identity, stable_dir, stored
 from textsentiment.sources.corpus import labelled_rows, read_labelled_csv
-from textsentiment.sources.models import load_model, model_exists, save_model
+from textsentiment.sources.models import load_model, model_exists, record_model, save_model
 from textsentiment.sources.tables import read_table, table_path
 
 BASELINE_WEIGHTS = (0.98, 0.01, 0.01)
@@ -35,6 +37,9 @@ TUNING_WEIGHTS = (0.8, 0.1, 0.1)
 TUNING_PENALTIES = (0.0, 0.01)
 # Part of a saved model's folder name; change it when the fitted stages change.
 MODEL_FORMAT = "ngram-lr-v2"
+# Kinds of models, which name their folders and histories.
+NGRAM_HOLDOUT, NGRAM_ALL_ROWS = "ngram-model-holdout", "ngram-model-all-rows"
+NGRAM_TUNED, HASHED = "ngram-model-tuned", "hashed-model"
 
 
 def _corpus_identity(spark: SparkSession, tables_dir: str) -> str:
@@ -43,8 +48,19 @@ def _corpus_identity(spark: SparkSession, tables_dir: str) -> str:
 
 def ngram_model_path(spark: SparkSession, tables_dir: str, holdout: bool) -> str:
     """Where the n-gram model fitted on this corpus is saved."""
-    purpose = "ngram-model-holdout" if holdout else "ngram-model-all-rows"
-    return stable_dir(spark, purpose, MODEL_FORMAT, _corpus_identity(spark, tables_dir))
+    kind = NGRAM_HOLDOUT if holdout else NGRAM_ALL_ROWS
+    return stable_dir(spark, kind, MODEL_FORMAT, _corpus_identity(spark, tables_dir))
+
+
+def model_history(spark: SparkSession, tables_dir: str, kind: str) -> str:
+    """Where the models of one kind, fitted on this corpus as it changed, are noted."""
+    return stable_dir(spark, f"{kind}-history", table_path(tables_dir, "labelled_posts"))
+
+
+def _save_as_newest(spark: SparkSession, tables_dir: str, kind: str, model: PipelineModel,
+                    path: str) -> None:
+    save_model(model, path)
+    record_model(spark, model_history(spark, tables_dir, kind), path)
 
 
 def training_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +80,8 @@ def fit_ngram_holdout(spark: SparkSession, tables_dir: str, split: DataFrame | N
     """
     split = split if split is not None else cleaned_training_split(spark, tables_dir)
     fit = fit_ngram_model(split.where(F.col("split") == "train"))
-    save_model(fit.model, ngram_model_path(spark, tables_dir, holdout=True))
+    _save_as_newest(spark, tables_dir, NGRAM_HOLDOUT, fit.model,
+                    ngram_model_path(spark, tables_dir, holdout=True))
     return fit, split
 
 
@@ -83,7 +100,8 @@ def fit_ngram_all_rows(spark: SparkSession, tables_dir: str, with_count: bool =
         n_rows = rows.count() if with_count else None
     finally:
         rows.unpersist()
-    save_model(fit.model, ngram_model_path(spark, tables_dir, holdout=False))
+    _save_as_newest(spark, tables_dir, NGRAM_ALL_ROWS, fit.model,
+                    ngram_model_path(spark, tables_dir, holdout=False))
     return (fit, n_rows) if with_count else fit
 
 
@@ -98,8 +116,9 @@ def fit_ngram_before(spark: SparkSession, tables_dir: str, before: datetime) ->
 
 
 def train_from_csv(spark: SparkSession, csv_paths: str, train_share: float, test_share: float,
-                   model_path: str) -> DataFrame:
-    """Fit the n-gram model on headerless corpus CSV files and save it, overwriting.
+                   model_path: str, history_dir: str | None = None) -> DataFrame:
+    """Fit the n-gram model on headerless corpus CSV files and save it, overwriting. With a
+    history folder, the model is noted there as the newest.
 
     One row: train_share, n_rows (records), n_labelled, n_train, n_test and accuracy on the
     test rows, null without any. With no test share, all labelled records are trained on.
@@ -116,6 +135,8 @@ def train_from_csv(spark: SparkSession, csv_paths: str, train_share: float, test
     try:
         model = fit_ngram_model(rows.where(F.col("split") == "train")).model
         save_model(model, model_path)
+        if history_dir:
+            record_model(spark, history_dir, model_path)
         n_train = rows.where(F.col("split") == "train").count()
         n_test, accuracy = 0, None
         if test_share > 0:
@@ -227,7 +248,7 @@ def train_ngram_all_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tuned_model_path(spark: SparkSession, tables_dir: str) -> str:
     """Where the n-gram model chosen on this corpus's validation rows is saved."""
-    return stable_dir(spark, "ngram-model-tuned", MODEL_FORMAT, _corpus_identity(spark, tables_dir))
+    return stable_dir(spark, NGRAM_TUNED, MODEL_FORMAT, _corpus_identity(spark, tables_dir))
 
 
 def tune_ngram_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,8 +257,10 @@ def tune_ngram_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Of equally accurate settings, the one with fewer orders and then the larger penalty is chosen.
     """
-    return tune_on_rows(_cleaned(labelled_rows(spark, tables_dir)),
-                        tuned_model_path(spark, tables_dir))
+    path = tuned_model_path(spark, tables_dir)
+    settings = tune_on_rows(_cleaned(labelled_rows(spark, tables_dir)), path)
+    record_model(spark, model_history(spark, tables_dir, NGRAM_TUNED), path)
+    return settings
 
 
 def tune_on_rows(rows: DataFrame, model_path: str) -> DataFrame:
@@ -294,7 +317,7 @@ def _baseline_scored(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def baseline_model_path(spark: SparkSession, tables_dir: str) -> str:
     """Where the baseline fitted on this corpus's train side is saved."""
-    return stable_dir(spark, "hashed-model", MODEL_FORMAT, _corpus_identity(spark, tables_dir))
+    return stable_dir(spark, HASHED, MODEL_FORMAT, _corpus_identity(spark, tables_dir))
 
 
 def fit_baseline(spark: SparkSession, tables_dir: str, refit: bool = False):
@@ -306,7 +329,7 @@ def fit_baseline(spark: SparkSession, tables_dir: str, refit: bool = False):
         return load_model(path), split
     split = stored(split, "baseline-split")
     model = fit_hashed_model(split.where(F.col("split") == "train"))
-    save_model(model, path)
+    _save_as_newest(spark, tables_dir, HASHED, model, path)
     return model, split
 
 

@@ -24,12 +24,17 @@ def load_model(path: str) -> PipelineModel:
 def record_model(spark: SparkSession, history_dir: str, path: str) -> None:
     """Note a saved model as the newest of a history. Models noted before stay where they are.
 
-    The history is a small table: version (from 1), previous (null for the first), path.
+    The history is a small table: version (from 1), previous (null for the first), path. A model
+    saved again over the newest one replaced it, so nothing is noted.
     """
-    last = 0
+    newest = None
     if path_exists(spark, history_dir):
-        last = spark.read.parquet(history_dir).agg(F.max("version")).first()[0] or 0
-    spark.createDataFrame([(last + 1, last or None, path)], HISTORY_SCHEMA).write.mode(
+        newest = spark.read.schema(HISTORY_SCHEMA).parquet(history_dir).orderBy(
+            F.desc("version")).first()
+    if newest and newest["path"] == path:
+        return
+    last = newest["version"] if newest else None
+    spark.createDataFrame([((last or 0) + 1, last, path)], HISTORY_SCHEMA).write.mode(
         "append").parquet(history_dir)
 
 
