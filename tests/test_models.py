@@ -135,6 +135,15 @@ def test_hashed_model_learns_plain_phrases(spark, with_not):
     assert acc > 0.95
 
 
+@pytest.mark.parametrize("num_features", [4, 1 << 12])
+def test_coefficients_of_full_and_of_mostly_empty_slots(spark, num_features):
+    model = fit_hashed_model(_planted(spark, 200), num_features=num_features, min_doc_freq=1)
+    found = {r.slot: r.coefficient for r in training.hashed_coefficients(spark, model).collect()}
+    lr = model.stages[4]
+    assert found.pop(None) == lr.intercept
+    assert found == {i: v for i, v in enumerate(lr.coefficients.toArray()) if v}
+
+
 def test_saved_model_reloads_and_scores_equally(spark, tables_dir):
     row = training.model_save_load_roundtrip(spark, tables_dir).first()
     assert row["n_equal"] == row["n_scored"] and row["max_probability_diff"] == 0.0
