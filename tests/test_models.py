@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from textsentiment.operators.models import fit_hashed_model, fit_ngram_model
@@ -144,6 +145,20 @@ def test_coefficients_of_full_and_of_mostly_empty_slots(spark, num_features):
     assert found == {i: v for i, v in enumerate(lr.coefficients.toArray()) if v}
 
 
+def test_classifiers_read_a_small_corpus_in_few_parts(spark, monkeypatch):
+    parts, fit = [], LogisticRegression.fit
+
+    def counting_fit(self, rows):
+        parts.append(rows.rdd.getNumPartitions())
+        return fit(self, rows)
+
+    monkeypatch.setattr(LogisticRegression, "fit", counting_fit)
+    rows = _planted(spark, 400).repartition(60)
+    fit_ngram_model(rows, min_doc_freq=1)
+    fit_hashed_model(rows, num_features=1 << 10, min_doc_freq=1)
+    assert len(parts) == 2 and max(parts) <= 30
+
+
 def test_saved_model_reloads_and_scores_equally(spark, tables_dir):
     row = training.model_save_load_roundtrip(spark, tables_dir).first()
     assert row["n_equal"] == row["n_scored"] and row["max_probability_diff"] == 0.0
