@@ -1,12 +1,15 @@
 """Operators on small rows built here: splits, positions, top-k, payloads, metrics."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
+from textsentiment.operators.features import token_gram_totals
 from textsentiment.operators.metrics import roc_auc
 from textsentiment.operators.ranking import group_top_k, positional_index, top_k
 from textsentiment.operators.split import keyed_split
+from textsentiment.plans.features import count_vectorize_posts
 from textsentiment.sources.responses import SEARCH, THREADS, extract_texts, payload_failures
 
 
@@ -138,3 +141,19 @@ def test_comment_csv_columns_are_found_by_name(spark, scratch_dir):
     assert sorted(map(tuple, rows)) == [("more.csv", 1, "d\ne", 0), ("plain.csv", 0, "a, b", 0),
                                         ("turned [1].csv", 5, "c", 0)]
     assert read_comments_csv(spark, f"{scratch_dir}/empty.csv").count() == 0
+
+
+def test_grams_of_token_batches_are_counted_like_exploded_grams(spark):
+    rows = [(["a", "b", "a", "b"],), ([],), ([""],), (["b"],), (["a", "b", "c"],), (None,)]
+    df = spark.createDataFrame(rows, "tokens array<string>").coalesce(1)
+    for n in (1, 2, 3):
+        expected = Counter((n, " ".join(t[i:i + n])) for t, in rows if t for i in range(len(t) - n + 1))
+        found = token_gram_totals(df, "tokens", n).collect()
+        assert {(r["n"], r["gram"]): r["count"] for r in found} == expected
+
+
+def test_gram_arrays_are_not_cached(spark, small_tables_dir, monkeypatch):
+    cached = []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *_: cached.append(df.columns) or df)
+    assert count_vectorize_posts(spark, small_tables_dir).count() > 0
+    assert not cached

@@ -3,7 +3,6 @@ and approximate gram statistics used to size the vocabulary."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +15,7 @@ from textsentiment.operators.features import (HASHED_MIN_DOC_FREQ, VOCABULARY_SI
 from textsentiment.operators.models import fit_ngram_features, prepare_ngrams
 from textsentiment.plans.corpus import _INTEGER_LABEL, _TOKENS, TRAINING_GRAMS_SQL
 from textsentiment.plans.sqltext import CLEAN_FULL, sql
+from textsentiment.session import stored
 from textsentiment.sources.corpus import labelled_rows
 from textsentiment.sources.tables import read_table
 
@@ -32,26 +32,19 @@ def ngram_vocabulary_table(tokens: DataFrame, size: int = VOCABULARY_SIZE) -> Da
     return top_grams(gram_totals(gram_rows(tokens, "tokens")), size)
 
 
-def _prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Training rows (post_id, cleaned text) with the model's tokens and n-gram arrays."""
-    rows = labelled_rows(spark, tables_dir).select("post_id", clean_light("text").alias("text"))
-    return prepare_ngrams(rows)
-
-
 def ngram_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each order, the 6000 most frequent grams of the labelled training texts."""
     return ngram_vocabulary_table(training_tokens(spark, tables_dir))
 
 
 def _fit(spark: SparkSession, tables_dir: str, with_idf: bool = True):
-    """Fit the n-gram feature stages on the training rows. The prepared rows are cached
-    for the fitting passes only; the returned count rows are recomputed when used."""
-    prepared = _prepared(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fitted, counted = fit_ngram_features(prepared, with_idf=with_idf)
-    finally:
-        prepared.unpersist()
-    return fitted, counted
+    """Fit the n-gram feature stages on the training rows; returns them and the rows' counts.
+
+    The cleaned texts are stored for all passes. Their grams take many times the room, so each
+    pass forms them again.
+    """
+    rows = labelled_rows(spark, tables_dir).select("post_id", clean_light("text").alias("text"))
+    return fit_ngram_features(prepare_ngrams(stored(rows, "cleaned-posts")), with_idf=with_idf)
 
 
 def count_vectorize_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
