@@ -2,12 +2,14 @@
 planted corpus built here."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
+from textsentiment.operators import models
 from textsentiment.operators.models import fit_hashed_model, fit_ngram_model
 from textsentiment.operators.split import keyed_split
 from textsentiment.plans import scoring, training
@@ -145,6 +147,27 @@ def test_coefficients_of_full_and_of_mostly_empty_slots(spark, num_features):
     assert found == {i: v for i, v in enumerate(lr.coefficients.toArray()) if v}
 
 
+def test_the_fit_reads_each_text_once_and_counts_like_its_stages(spark, monkeypatch):
+    reads, vectors, fit_idf = spark.sparkContext.accumulator(0), [], models.fit_idf
+
+    def read(text):
+        reads.add(1)
+        return text
+
+    def kept(rows, *args):
+        vectors.extend(rows.select("tf").collect())
+        return fit_idf(rows, *args)
+
+    monkeypatch.setattr(models, "fit_idf", kept)
+    # Made up for the test: texts without words, with empty tokens and with unknown grams.
+    texts = ["", "a", "a b a b a", "b\t\tb c", "x y z", "a b c a b c"] * 5
+    rows = spark.createDataFrame([(t, 4 * (i % 2)) for i, t in enumerate(texts)], "text string, target int")
+    fit = fit_ngram_model(rows.withColumn("text", F.udf(read)("text")), vocab_size=4, min_doc_freq=1)
+    assert reads.value == len(texts)
+    expected = PipelineModel(fit.model.stages[:-2]).transform(rows).select("tf").collect()
+    assert Counter(tuple(v.tf.toArray()) for v in vectors) == Counter(tuple(v.tf.toArray()) for v in expected)
+
+
 def test_classifiers_read_a_small_corpus_in_few_parts(spark, monkeypatch):
     parts, fit = [], LogisticRegression.fit
 
