@@ -75,6 +75,18 @@ def test_rows_grow_with_a_group_not_with_its_square(spark, monkeypatch):
     assert sizes[1] < 2.5 * sizes[0]
 
 
+def test_links_of_a_block_only_join_its_components(spark):
+    # Forty components whose members are all similar: 780 pairs, of which 39 join them all.
+    every = list(range(40))
+    lists = spark.createDataFrame([(7, 1, i, i, i > 0) for i in every],
+                                  "value long, blocks int, doc_id long, component long, outside boolean")
+    values = spark.createDataFrame([(i, every, every) for i in every],
+                                   "doc_id long, sketch array<long>, shingles array<long>")
+    links = near_duplicates.links_in_blocks(lists, values, values, 80)
+    assert links.count() == 39
+    assert {r.component_id for r in near_duplicates.components(links).collect()} == {0}
+
+
 def test_links_near_a_low_threshold(spark):
     # Pairs of 300 words each that share 204: a similarity of 51.5%.
     texts = [" ".join(f"p{pair}w{i}" for i in range(start, start + 300))

@@ -195,8 +195,8 @@ def _similar(block: pa.Table, similar) -> Iterator[tuple[np.ndarray, np.ndarray,
 
 
 def links_in_blocks(lists: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) across the components of lists. One link from a document to each component
-    is enough."""
+    """Links (a, b) across the components of lists. A task keeps only links that join components
+    which its other links have not joined yet, so it has fewer links than components."""
     least = least_shared(percent)
 
     def likely(block: pa.Table) -> pa.Table:
@@ -208,13 +208,17 @@ def links_in_blocks(lists: DataFrame, sketches: DataFrame, sets: DataFrame, perc
         return block.drop_columns(["held_values"]).filter(pa.array(kept))
 
     def compare(block: pa.Table) -> pa.Table:
-        ids, parts = block.column("doc_id").to_numpy(), block.column("component").to_numpy()
+        ids = block.column("doc_id").to_numpy()
+        joined = np.unique(block.column("component").to_numpy(), return_inverse=True)[1]
         links = []
         for one, other, found in _similar(block, lambda both, either: 100 * both >= percent * either):
             for i in np.flatnonzero(found.any(axis=1)):
-                hits = other[found[i]]
-                for j in hits[np.unique(parts[hits], return_index=True)[1]]:
-                    links.append(sorted((int(ids[one[i]]), int(ids[j]))))
+                hits, own = other[found[i]], joined[one[i]]
+                hits = hits[joined[hits] != own]
+                parts, first = np.unique(joined[hits], return_index=True)
+                links += [sorted((int(ids[one[i]]), int(ids[j]))) for j in hits[first]]
+                if len(parts):
+                    joined[np.isin(joined, parts)] = own
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()),
                          "b": pa.array([b for _, b in links], pa.int64())})
 
