@@ -4,12 +4,14 @@ import random
 from collections import Counter
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from textsentiment.operators.features import token_gram_totals
 from textsentiment.operators.metrics import roc_auc
 from textsentiment.operators.ranking import group_top_k, positional_index, top_k
 from textsentiment.operators.split import keyed_split
 from textsentiment.plans.features import count_vectorize_posts
+from textsentiment.sources.csv import read_csv, write_csv
 from textsentiment.sources.responses import SEARCH, THREADS, extract_texts, payload_failures
 
 
@@ -157,3 +159,19 @@ def test_gram_arrays_are_not_cached(spark, small_tables_dir, monkeypatch):
     monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *_: cached.append(df.columns) or df)
     assert count_vectorize_posts(spark, small_tables_dir).count() > 0
     assert not cached
+
+
+def test_many_result_folders_are_listed_in_few_tasks(spark, scratch_dir):
+    tracker, most = spark.sparkContext.statusTracker(), 4 * spark.sparkContext.defaultParallelism
+    count = max(40, most + 5)
+    rows = spark.range(count).select(F.col("id").alias("name"), F.lit("a").alias("text"))
+    write_csv(rows.coalesce(1), f"{scratch_dir}/results", ["name"])
+    spark.sparkContext.setJobGroup("listing", "read many folders")
+    try:
+        found = read_csv(spark, f"{scratch_dir}/results", T.StructType.fromDDL("text string, name long"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup("listing")
+              for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages if stage) <= most
+    assert found.count() == count
