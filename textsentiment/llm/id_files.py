@@ -28,7 +28,7 @@ SCALE_BITS = 20
 LOWEST_STATE = np.uint64(1 << 31)
 WORD = np.uint64(32)
 BLOCK_IDS = 1 << 18
-MOST_LANES = 512
+MOST_LANES = 2048
 CHECKPOINT_STEPS = 128
 
 DEALT = ("part int, first long, doc_ids array<long>, sizes array<int>, ids binary, "
